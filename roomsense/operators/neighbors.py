@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsense.functions.timecols import epoch_micros
+from roomsense.session import work_dir
 
 SEGMENT_COL = "_seg"
 DAY_MICROS = 86_400_000_000
@@ -48,6 +49,7 @@ def with_neighbors(
     tiebreak: Sequence[str] = (),
     segment_micros: int = DAY_MICROS,
     prefix: str | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Adds ``{prefix}{i}_{v}``: the value of ``v`` in the i-th previous (or next)
     row of the same key, ordered by ``time_col`` then ``tiebreak``; null when the
@@ -55,6 +57,11 @@ def with_neighbors(
 
     Partitioning by ``keys + segment`` is kept, so later windows or aggregates on
     the same columns reuse it.
+
+    With ``materialize`` (the default) the input is first written as a reliable
+    checkpoint to the session's shared folder.  The rows and the per-segment
+    summary then both read that checkpoint - which keeps the input's partitioning
+    - instead of each recomputing the input's lineage from the scan.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
@@ -69,6 +76,9 @@ def with_neighbors(
         return F.col(c).asc_nulls_first() if forward else F.col(c).desc_nulls_last()
 
     timed = add_segment(df, time_col, segment_micros).where(F.col(time_col).isNotNull())
+    if materialize and not timed.isStreaming:
+        work_dir(timed.sparkSession)
+        timed = timed.checkpoint(eager=True).repartition(*keys, SEGMENT_COL)
     part = keys + [SEGMENT_COL]
     w = Window.partitionBy(*part).orderBy(*[ordered(c) for c in [time_col, *tiebreak]])
     in_seg = {f"_in{i}_{v}": F.lag(v, i).over(w) for i in range(1, n + 1) for v in values}
