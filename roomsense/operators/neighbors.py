@@ -107,3 +107,30 @@ def with_neighbors(
     if SEGMENT_COL not in df.columns:
         result = result.drop(SEGMENT_COL)
     return result
+
+
+def with_running_last(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    value_col: str,
+    out_col: str,
+    segment_micros: int = DAY_MICROS,
+) -> DataFrame:
+    """Adds ``out_col``: the last non-null ``value_col`` at or before each row of
+    the same key, in time order - a running "last" without a per-key window.
+
+    Inside a segment a running ``last`` over ``(key, segment)`` does the work;
+    rows before the segment's first value take the last value of the earlier
+    segments, from a summary with one row per key and segment.
+    """
+    keys = list(keys)
+    timed = add_segment(df, time_col, segment_micros)
+    part = keys + [SEGMENT_COL]
+    w = Window.partitionBy(*part).orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    staged = timed.withColumn("_run", F.last(value_col, ignorenulls=True).over(w))
+    seg_last = staged.groupBy(*part).agg(F.max_by(value_col, F.when(F.col(value_col).isNotNull(), F.col(time_col))).alias("_seg_last"))
+    ws = Window.partitionBy(*keys).orderBy(SEGMENT_COL).rowsBetween(Window.unboundedPreceding, -1)
+    carried = seg_last.select(*part, F.last("_seg_last", ignorenulls=True).over(ws).alias("_carry"))
+    out = staged.join(carried, part, "left").withColumn(out_col, F.coalesce("_run", "_carry")).drop("_run", "_carry")
+    return out if SEGMENT_COL in df.columns else out.drop(SEGMENT_COL)
