@@ -63,20 +63,24 @@ def exact_quantiles(
             brackets[(n, hi)] = [None, None, 0, 2.0 / accuracy]
     found: dict[tuple[str, int], float] = {}
     while brackets:
-        keys = list(brackets)
+        # Ranks of one column that share a bracket share its statistics.
+        spans = sorted({(n, b[0], b[1]) for (n, _), b in brackets.items()}, key=str)
         stats = vals.agg(
             *[
-                F.approx_count_distinct(F.when(_inside(F.col(n), *brackets[(n, r)][:2]), F.col(n))).alias(f"d{i}")
-                for i, (n, r) in enumerate(keys)
+                F.approx_count_distinct(F.when(_inside(F.col(n), lo, hi), F.col(n))).alias(f"d{i}")
+                for i, (n, lo, hi) in enumerate(spans)
             ],
-            *[F.count_if(_inside(F.col(n), *brackets[(n, r)][:2])).alias(f"m{i}") for i, (n, r) in enumerate(keys)],
+            *[F.count_if(_inside(F.col(n), lo, hi)).alias(f"m{i}") for i, (n, lo, hi) in enumerate(spans)],
         ).first()
-        small = [(i, key) for i, key in enumerate(keys) if stats[f"d{i}"] <= max_local]
-        wide = [(i, key) for i, key in enumerate(keys) if stats[f"d{i}"] > max_local]
+        span_stats = {span: (stats[f"d{i}"], stats[f"m{i}"]) for i, span in enumerate(spans)}
+        small, wide = [], []
+        for key, (lo, hi, _, _) in brackets.items():
+            d, m = span_stats[(key[0], lo, hi)]
+            (small if d <= max_local else wide).append((key, m))
         if small:
-            _resolve_locally(vals, small, brackets, found)
+            _resolve_locally(vals, [k for k, _ in small], brackets, found)
         if wide:
-            _narrow(vals, wide, brackets, stats, accuracy)
+            _narrow(vals, wide, brackets, accuracy)
     for n in names:
         if n in result:
             continue
@@ -88,26 +92,31 @@ def exact_quantiles(
     return result
 
 
-def _resolve_locally(vals: DataFrame, small, brackets, found) -> None:
-    """Reads the ranked value from the (value, count) groups of small brackets."""
-    parts = []
-    for i, (n, r) in small:
-        lo, hi, _, _ = brackets[(n, r)]
-        parts.append(
-            vals.where(_inside(F.col(n), lo, hi))
-            .groupBy(F.col(n).alias("v"))
-            .count()
-            .select(F.lit(i).alias("i"), "v", "count")
-        )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    local: dict[int, list[tuple[float, int]]] = {}
-    for row in union.collect():
-        local.setdefault(row["i"], []).append((row["v"], row["count"]))
-    for i, (n, r) in small:
-        pos = r - brackets[(n, r)][2]
-        for v, c in sorted(local.get(i, [])):
+def _resolve_locally(vals: DataFrame, keys, brackets, found) -> None:
+    """Reads the ranked values from the ``(value, count)`` groups of small
+    brackets, all columns in one pass; the groups fetched are bounded by the
+    distinct values inside the brackets."""
+    by_col: dict[str, list[tuple]] = {}
+    for n, r in keys:
+        by_col.setdefault(n, []).append(tuple(brackets[(n, r)][:2]))
+    items = []
+    for n, spans in by_col.items():
+        inside = F.lit(False)
+        for lo, hi in set(spans):
+            inside = inside | _inside(F.col(n), lo, hi)
+        items.append(F.when(inside, F.struct(F.lit(n).alias("c"), F.col(n).alias("v"))))
+    long = vals.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("x"))
+    local: dict[str, list[tuple[float, int]]] = {}
+    for row in long.groupBy("x.c", "x.v").count().collect():
+        local.setdefault(row["c"], []).append((row["v"], row["count"]))
+    for n in local:
+        local[n].sort()
+    for n, r in keys:
+        lo, hi, below, _ = brackets[(n, r)]
+        pos = r - below
+        for v, c in local.get(n, []):
+            if (lo is not None and v < lo) or (hi is not None and v > hi):
+                continue
             if pos < c:
                 found[(n, r)] = v
                 break
@@ -115,21 +124,19 @@ def _resolve_locally(vals: DataFrame, small, brackets, found) -> None:
         del brackets[(n, r)]
 
 
-def _narrow(vals: DataFrame, wide, brackets, stats, accuracy: int) -> None:
+def _narrow(vals: DataFrame, wide, brackets, accuracy: int) -> None:
     """Shrinks wide brackets with a sketch over their rows, checked by counting."""
-    exprs = []
-    for i, (n, r) in wide:
+    exprs, proposals, checks = [], {}, []
+    for i, ((n, r), m) in enumerate(wide):
         lo, hi, below, eps = brackets[(n, r)]
-        frac = (r - below) / stats[f"m{i}"]
+        frac = (r - below) / m
         ps = [max(0.0, frac - eps), min(1.0, frac + eps)]
         inside_val = F.when(_inside(F.col(n), lo, hi), F.col(n))
         exprs.append(F.percentile_approx(inside_val, ps, accuracy).alias(f"a{i}"))
     approx = vals.agg(*exprs).first()
-    proposals = {}
-    checks = []
-    for i, (n, r) in wide:
+    for i, ((n, r), m) in enumerate(wide):
         lo, hi, below, eps = brackets[(n, r)]
-        frac = (r - below) / stats[f"m{i}"]
+        frac = (r - below) / m
         new_lo, new_hi = approx[f"a{i}"]
         new_lo = lo if frac - eps <= 0 else new_lo
         new_hi = hi if frac + eps >= 1 else new_hi
@@ -137,7 +144,7 @@ def _narrow(vals: DataFrame, wide, brackets, stats, accuracy: int) -> None:
         checks.append(F.count_if(_below(F.col(n), new_lo)).alias(f"b{i}"))
         checks.append(F.count_if(_inside(F.col(n), new_lo, new_hi)).alias(f"c{i}"))
     counted = vals.agg(*checks).first()
-    for i, (n, r) in wide:
+    for i, ((n, r), _) in enumerate(wide):
         new_lo, new_hi = proposals[i]
         b, c = counted[f"b{i}"], counted[f"c{i}"]
         if b <= r < b + c:
