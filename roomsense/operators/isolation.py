@@ -67,10 +67,11 @@ def draw_samples(
 ) -> DataFrame:
     """``(tree, <features>)``: up to ``sample_size`` rows per tree, drawn by
     seeded hashes; a tree's sample has ``min(sample_size, rows)`` rows."""
-    key = _row_key(df)
     n = df.count()
     pool_rate = min(1.0, 2.0 * trees * sample_size / max(n, 1))
-    pool = df.where(_unit_hash(seed, *key) < F.lit(pool_rate)).select(*features, F.struct(*key).alias("_key"))
+    # One 64-bit hash of the whole row; per-tree draws hash that number only.
+    keyed = df.withColumn("_key", F.xxhash64(*_row_key(df)))
+    pool = keyed.where(_unit_hash(seed, F.col("_key")) < F.lit(pool_rate)).select(*features, "_key")
     pool_n = max(1.0, pool_rate * n)
     tree_rate = min(1.0, 2.0 * sample_size / pool_n)
     ids = F.filter(
@@ -152,26 +153,28 @@ class Forest:
             self.right[i, :k] = part["right"].to_numpy()
             self.size[i, :k] = part["size"].to_numpy()
         self.norm = average_path(sample_size)
+        self.max_depth = int(np.ceil(np.log2(max(sample_size, 2)))) + 1
         self.leaf_path = np.vectorize(average_path)(self.size)
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        """s in (0, 1] for each row of ``x`` (n_rows, n_features)."""
-        n = len(x)
-        total = np.zeros(n)
-        rows = np.arange(n)
-        for t in range(self.feature.shape[0]):
-            node = np.zeros(n, dtype=np.int64)
-            depth = np.zeros(n)
-            active = self.feature[t, node] >= 0
-            while active.any():
-                f = self.feature[t, node[active]]
-                go_left = x[rows[active], f] < self.threshold[t, node[active]]
-                nxt = np.where(go_left, self.left[t, node[active]], self.right[t, node[active]])
-                node[active] = nxt
-                depth[active] += 1
-                active = self.feature[t, node] >= 0
-            total += depth + self.leaf_path[t, node]
-        mean = total / self.feature.shape[0]
+        """s in (0, 1] for each row of ``x`` (n_rows, n_features); all trees are
+        walked together, one tree level per step."""
+        n, n_trees = len(x), self.feature.shape[0]
+        trees = np.arange(n_trees)[None, :]
+        rows = np.arange(n)[:, None]
+        node = np.zeros((n, n_trees), dtype=np.int64)
+        depth = np.zeros((n, n_trees))
+        for _ in range(self.max_depth):
+            feat = self.feature[trees, node]
+            inner = feat >= 0
+            if not inner.any():
+                break
+            value = x[rows, np.where(inner, feat, 0)]
+            go_left = value < self.threshold[trees, node]
+            nxt = np.where(go_left, self.left[trees, node], self.right[trees, node])
+            node = np.where(inner, nxt, node)
+            depth += inner
+        mean = (depth + self.leaf_path[trees, node]).mean(axis=1)
         return np.power(2.0, -mean / self.norm) if self.norm > 0 else np.ones(n)
 
 
@@ -196,7 +199,12 @@ def isolation_scores(
     the work folder and both the cut and the result read it."""
     nodes = fit_forest(df, features, trees, sample_size, seed)
     forest = Forest(nodes, min(sample_size, max(int(nodes.loc[nodes["node"] == 0, "size"].max()), 1)))
-    scored = write_table(df.withColumn("_s", score_column(forest, features, df.sparkSession)), "isolation_scores")
+    spark = df.sparkSession
+    # Scoring is the costly Python step: spread it when the input arrives in
+    # fewer partitions than there are cores.
+    cores = spark.sparkContext.defaultParallelism
+    source = df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    scored = write_table(source.withColumn("_s", score_column(forest, features, spark)), "isolation_scores")
     q = exact_quantiles(scored, {"s": F.col("_s")}, [1.0 - contamination])["s"][0]
     return scored.withColumn("anomaly_score", F.lit(q) - F.col("_s")).drop("_s")
 

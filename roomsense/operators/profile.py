@@ -19,36 +19,34 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
+def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column, v)``: one row per input row and column, values as doubles.
+    Grouping this by column keeps each aggregate small enough for generated code
+    however many columns are profiled, and the partial aggregation is map-side."""
+    items = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns]
+    return df.select(F.inline(F.array(*items)))
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, min, exact quartiles, max."""
     columns = list(columns or numeric_columns(df))
     qs = exact_quantiles(df, {c: F.col(c) for c in columns}, [0.25, 0.5, 0.75])
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(c).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    agg = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"{c}__count").alias("count"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__std").alias("std"),
-            F.col(f"{c}__min").alias("min"),
-            F.lit(qs[c][0]).cast("double").alias("q25"),
-            F.lit(qs[c][1]).cast("double").alias("q50"),
-            F.lit(qs[c][2]).cast("double").alias("q75"),
-            F.col(f"{c}__max").alias("max"),
-        )
-        for c in columns
-    ]
-    return agg.select(F.inline(F.array(*rows)))
+
+    def lookup(i: int) -> Column:
+        pairs = [x for c in columns for x in (F.lit(c), F.lit(qs[c][i]).cast("double"))]
+        return F.element_at(F.create_map(*pairs), F.col("column"))
+
+    stats = _long(df, columns).groupBy("column").agg(
+        F.count("v").alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    return stats.select(
+        "column", "count", "mean", "std", "min",
+        lookup(0).alias("q25"), lookup(1).alias("q50"), lookup(2).alias("q75"), "max",
+    )
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -80,17 +78,19 @@ def pearson(a: str | Column, b: str | Column) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every ordered pair of columns with its pairwise-complete correlation; each
-    unordered pair is computed once."""
+    """Every ordered pair of columns with its pairwise-complete correlation.
+
+    Each unordered pair is one group of a long table, so the work is one
+    partially aggregated group-by with three small aggregates, whatever the
+    number of columns."""
     columns = list(columns)
-    aggs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            aggs.append(pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}"))
-    agg = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            key = f"{a}__{b}" if i <= j else f"{b}__{a}"
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(key).alias("r")))
-    return agg.select(F.inline(F.array(*rows)))
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    items = [
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs
+    ]
+    r = df.select(F.inline(F.array(*items))).groupBy("a", "b").agg(pearson("x", "y").alias("r"))
+    same = F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r")
+    swapped = F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), "r")
+    both = F.when(F.col("a") == F.col("b"), F.array(same)).otherwise(F.array(same, swapped))
+    return r.select(F.inline(both))

@@ -46,24 +46,61 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """Exact quantiles ``probs`` of each named numeric expression (as double),
     over its non-null values.  Returns ``{name: [q for p in probs]}`` (``None``
-    for a column without values)."""
+    for a column without values).
+
+    Pass 1 counts values, estimates distinct values and sketches each column.
+    Columns with at most ``max_local`` distinct values then get Spark's exact
+    ``percentile``, whose per-task state is bounded by that distinct count; the
+    others are bracketed by the sketch, the brackets verified by counting in the
+    same pass, and resolved from their bounded ``(value, count)`` groups.
+    """
     names = list(columns)
+    probs = list(probs)
     vals = df.select(*[columns[n].cast("double").alias(n) for n in names])
-    counts = vals.agg(*[F.count(n).alias(n) for n in names]).first().asDict()
+    eps = 2.0 / accuracy
+    fracs = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
+    first = vals.agg(
+        *[F.count(n).alias(f"k_{n}") for n in names],
+        *[F.approx_count_distinct(n).alias(f"d_{n}") for n in names],
+        *[F.percentile_approx(n, fracs, accuracy).alias(f"a_{n}") for n in names],
+    ).first()
     result: dict[str, list[float | None]] = {}
+    small_cols = []
     # (name, rank) -> [lower bound, upper bound, rows below the lower bound, margin]
-    brackets: dict[tuple[str, int], list] = {}
+    proposed: dict[tuple[str, int], list] = {}
+    counts = {n: first[f"k_{n}"] for n in names}
     for n in names:
-        k = counts[n]
-        if not k:
+        if not counts[n]:
             result[n] = [None] * len(probs)
-            continue
-        for _, lo, hi, _ in _ranks(k, probs):
-            brackets[(n, lo)] = [None, None, 0, 2.0 / accuracy]
-            brackets[(n, hi)] = [None, None, 0, 2.0 / accuracy]
+        elif first[f"d_{n}"] <= max_local:
+            small_cols.append(n)
+        else:
+            sketch = dict(zip(fracs, first[f"a_{n}"]))
+            for p, lo, hi, _ in _ranks(counts[n], probs):
+                a, b = min(1.0, max(0.0, p - eps)), min(1.0, max(0.0, p + eps))
+                for r in (lo, hi):
+                    proposed[(n, r)] = [None if a <= 0 else sketch[a], None if b >= 1 else sketch[b], None, eps]
+    keys = list(proposed)
+    second = vals.agg(
+        F.lit(0).alias("_"),
+        *[F.percentile(n, probs).alias(f"p_{n}") for n in small_cols],
+        *[F.count_if(_below(F.col(n), proposed[(n, r)][0])).alias(f"b{i}") for i, (n, r) in enumerate(keys)],
+        *[F.count_if(_inside(F.col(n), *proposed[(n, r)][:2])).alias(f"c{i}") for i, (n, r) in enumerate(keys)],
+    ).first()
+    for n in small_cols:
+        result[n] = [float(v) for v in second[f"p_{n}"]]
+    brackets: dict[tuple[str, int], list] = {}
+    for i, (n, r) in enumerate(keys):
+        lo, hi, _, e = proposed[(n, r)]
+        b, c = second[f"b{i}"], second[f"c{i}"]
+        # A sketch bracket that misses its rank is reopened with a wider margin.
+        brackets[(n, r)] = [lo, hi, b, e] if b <= r < b + c else [None, None, 0, e * 4]
     found: dict[tuple[str, int], float] = {}
+    # Brackets already known to hold at most max_local rows need no further pass.
+    ready = [k for i, k in enumerate(keys) if brackets[k][0:2] == proposed[k][0:2] and second[f"c{i}"] <= max_local]
+    if ready:
+        _resolve_locally(vals, ready, brackets, found)
     while brackets:
-        # Ranks of one column that share a bracket share its statistics.
         spans = sorted({(n, b[0], b[1]) for (n, _), b in brackets.items()}, key=str)
         stats = vals.agg(
             *[
