@@ -10,6 +10,7 @@ from roomsense.functions.measures import parse_decimal, snr_is_bad
 from roomsense.functions.rooms import building_name, floor_label, room_number
 from roomsense.functions.timecols import hour_start, seconds_between
 from roomsense.operators import outliers, resample
+from roomsense.operators.episodes import co2_episodes, latest_readings
 from roomsense.plans.cleaning import VALID_READINGS_CTE, PREPROCESS_READINGS_SQL, preprocess_readings_job, valid
 from roomsense.schema import POOLED_MEASURES, READING_COLUMNS, ZSCORE_MEASURES
 from roomsense.sources.store import write_table
@@ -177,6 +178,14 @@ def metric_series_job(spark: SparkSession, data_dir: str, label: str = "Temperat
     return metric_series(hourly_overview(valid(spark, data_dir)), label)
 
 
+def co2_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of blinking-red CO2 per room: start, end, readings and peak."""
+    df = _with_room(read_readings(spark, data_dir)).where(
+        F.col("date_time").isNotNull() & F.col("CO2").isNotNull()
+    )
+    return co2_episodes(latest_readings(df))
+
+
 def history_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the hourly temperature history per room and returns it."""
     clean = preprocess_readings_job(spark, data_dir)
@@ -301,3 +310,22 @@ METRIC_SERIES_SQL = f"""WITH {VALID_READINGS_CTE}
 SELECT date_trunc('hour', date_time) AS date_time, avg(tmp) AS value FROM v GROUP BY 1"""
 
 HISTORY_TABLE_SQL = f"SELECT room_number, date_time, tmp FROM ({PREPROCESS_READINGS_SQL})"
+
+CO2_EPISODES_SQL = """
+WITH r AS (
+  SELECT split_part(device_id, '-', -1) AS room_number, date_time, CO2 FROM air_readings
+  WHERE date_time IS NOT NULL AND CO2 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY split_part(device_id, '-', -1), date_time ORDER BY src_file, src_line) = 1
+),
+p AS (
+  SELECT *, CO2 >= 1600 AS high, lag(CO2 >= 1600) OVER w AS prev_high, lag(date_time) OVER w AS prev_t
+  FROM r WINDOW w AS (PARTITION BY room_number ORDER BY date_time)
+),
+s AS (
+  SELECT *, CASE WHEN coalesce(prev_high AND epoch(date_time) - epoch(prev_t) < 1800, false) THEN 0 ELSE 1 END AS is_start
+  FROM p WHERE high
+),
+e AS (SELECT *, sum(is_start) OVER (PARTITION BY room_number ORDER BY date_time) AS episode FROM s)
+SELECT room_number, min(date_time) AS start, max(date_time) AS "end", count(*) AS readings, max(CO2) AS max_co2
+FROM e GROUP BY room_number, episode
+"""

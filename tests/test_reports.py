@@ -23,6 +23,7 @@ CASES = [
     (R.hourly_overview_job, R.HOURLY_OVERVIEW_SQL),
     (R.metric_series_job, R.METRIC_SERIES_SQL),
     (R.history_table_job, R.HISTORY_TABLE_SQL),
+    (R.co2_episodes_job, R.CO2_EPISODES_SQL),
     (P.describe_numeric_job, P.DESCRIBE_NUMERIC_SQL),
     (P.null_counts_job, P.NULL_COUNTS_SQL),
     (P.table_profile_job, P.TABLE_PROFILE_SQL),
