@@ -51,6 +51,33 @@ def clean_hourly(valid_rows: DataFrame, compat: bool = False) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
+def preprocess(
+    raw: DataFrame,
+    roll: bool = True,
+    rolling_hours: int = 1,
+    forest: bool = False,
+    contamination: float = 0.075,
+    compat: bool = False,
+) -> DataFrame:
+    """The cleaning job with its options: optional isolation-forest filtering
+    before deduplication, hourly averaging (``roll``) with an optional trailing
+    rolling mean over ``rolling_hours``, or reading-level output without it."""
+    from roomsense.operators.isolation import isolation_filter
+
+    rows = cleaning.complete_readings(raw, compat)
+    if forest:
+        rows = isolation_filter(rows, contamination).drop("anomaly_score")
+    valid_rows = cleaning.valid_readings(cleaning.dedupe_readings(cleaning.partition_by_room_day(rows)))
+    if not roll:
+        out = series.add_calendar_and_color(series.reading_deltas(valid_rows, compat=compat))
+        return out.select(*UNROLLED_COLUMNS)
+    hourly = hourly_room_means(valid_rows)
+    if rolling_hours > 1:
+        hourly = series.rolling_mean(hourly, HOURLY_MEASURES, rolling_hours)
+    out = series.add_calendar_and_color(series.hourly_deltas(hourly, compat=compat))
+    return out.select(*CLEAN_COLUMNS)
+
+
 def complete_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete(spark, data_dir).select(*COMPLETE_COLUMNS)
 

@@ -25,3 +25,13 @@ CASES = [
 def test_cleaning_jobs_match_sql(spark, data_root, scale, job, sql):
     data_dir = os.path.join(data_root, scale)
     assert assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-9) > 0
+
+
+def test_preprocess_options_agree_with_jobs(spark, sf_tiny):
+    raw = spark.read.parquet(os.path.join(sf_tiny, "air_readings.parquet"))
+    hourly = C.preprocess(raw)
+    assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, C.preprocess_readings_job(spark, sf_tiny).collect()))
+    unrolled = C.preprocess(raw, roll=False)
+    assert unrolled.count() == C.preprocess_unrolled_job(spark, sf_tiny).count()
+    rolled = C.preprocess(raw, rolling_hours=3)
+    assert rolled.count() == hourly.count()
