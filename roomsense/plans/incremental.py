@@ -3,9 +3,9 @@
 * :func:`upsert_readings` merges a batch of newly landed readings into the
   deduplicated readings store, partitioned by day; only the days a batch
   touches are rewritten.
-* :func:`refresh_clean_hourly` also recomputes the clean hourly rows of the rooms
-  a batch touches and replaces them in the stored clean table, partitioned by a
-  hash bucket of the room.
+* ``roomsense.plans.live`` keeps the validity state, clean hourly table and CO2
+  episodes current from the same store, recomputing only from each touched
+  room's change day on.
 * :func:`ingest_new_files` ingests landed files not yet recorded in a ledger; a
   run's readings become visible only once its ledger entry is written, so a run
   stopped midway leaves nothing visible and its files are taken again next run.
@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense.operators import cleaning
-from roomsense.plans.cleaning import CLEAN_COLUMNS, COMPLETE_COLUMNS, clean_hourly
+from roomsense.plans.cleaning import COMPLETE_COLUMNS
 from roomsense.plans.ingest import ingest
 from roomsense.schema import READING_COLUMNS
-from roomsense.sources.merge import bucket_of, merge_upsert, replace_groups, table_exists
+from roomsense.sources.merge import merge_upsert, table_exists
 
 DAY_COL = "day"
-BUCKET_COL = "bucket"
 
 
 def upsert_readings(spark: SparkSession, store_path: str, batch: DataFrame) -> DataFrame:
@@ -43,22 +42,6 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.parquet(store_path).select(*COMPLETE_COLUMNS)
 
 
-def refresh_clean_hourly(spark: SparkSession, store_path: str, clean_path: str, batch: DataFrame) -> None:
-    """Upserts ``batch`` and replaces the clean hourly rows of every room it
-    touched with rows recomputed from that room's stored readings - so changed
-    hours and the deltas of the hours after them are current."""
-    rows = upsert_readings(spark, store_path, batch)
-    rooms = rows.select("room_number").distinct().withColumn(BUCKET_COL, bucket_of("room_number"))
-    stored = spark.read.parquet(store_path).join(rooms.select("room_number"), "room_number")
-    fresh = clean_hourly(cleaning.valid_readings(stored.select(*COMPLETE_COLUMNS)))
-    fresh = fresh.withColumn(BUCKET_COL, bucket_of("room_number"))
-    replace_groups(spark, clean_path, fresh, rooms, ["room_number"], BUCKET_COL)
-
-
-def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
-
-
 def ingest_new_files(spark: SparkSession, landed: DataFrame, state_dir: str) -> int:
     """One ingest run over the landing area ``landed``: parses the files whose
     path is not in the ledger, writes their readings to a new run folder, then

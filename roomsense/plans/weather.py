@@ -21,8 +21,8 @@ WEATHER_VALUES = ["out_tmp", "out_hum", "precip_mm", "wind_kmh", "pressure_hpa"]
 
 def weather_window(weather: DataFrame, location: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Rows of one site with ``start <= time <= end``; pushed into the scan."""
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
     return weather.where((F.col("location") == location) & F.col("time").between(lo, hi)).select(*WEATHER_COLUMNS)
 
 

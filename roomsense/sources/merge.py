@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from roomsense.session import work_dir
 
 BUCKETS = 64
+# Files written per partition value by a merge (each file is one write task).
+FILES_PER_PARTITION = 1
 
 
 def bucket_of(*cols: str, buckets: int = BUCKETS) -> Column:
@@ -38,9 +40,13 @@ def _touched(updates: DataFrame, partition_col: str) -> list:
     return [r[0] for r in updates.select(partition_col).distinct().collect()]
 
 
-def _write(merged: DataFrame, path: str, partition_col: str) -> None:
+def _write(merged: DataFrame, path: str, partition_col: str, files: int = FILES_PER_PARTITION) -> None:
     work_dir(merged.sparkSession)
     merged = merged.checkpoint(eager=True)
+    # Group rows by partition value so each rewritten partition gets ``files``
+    # files instead of one per upstream task.
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in merged.columns if c != partition_col]), F.lit(files))
+    merged = merged.repartition(F.col(partition_col), spread)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -86,3 +92,36 @@ def replace_groups(
     stored = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
     kept = stored.join(groups.select(*group_cols), list(group_cols), "left_anti")
     _write(kept.unionByName(new_rows.select(*stored.columns)), path, partition_col)
+
+
+def replace_from(
+    spark: SparkSession, path: str, new_rows: DataFrame, starts: DataFrame, key: str, time_col: str,
+    partition_col: str, look_from,
+) -> None:
+    """For every key in ``starts`` (``key``, ``_from``), replaces the stored rows
+    with ``time_col >= _from`` by ``new_rows``; earlier rows and other keys stay.
+
+    The table is partitioned by ``partition_col`` (a day); only days holding
+    replaced or new rows are rewritten.  ``look_from`` is a lower bound of every
+    ``_from`` day, used to prune the scan.  A rewritten day left without rows
+    keeps one placeholder row (all values null) so that its old files are
+    replaced; readers drop rows with a null key.
+    """
+    if not table_exists(spark, path):
+        _write(new_rows, path, partition_col)
+        return
+    stored = spark.read.parquet(path).where(F.col(partition_col) >= F.lit(look_from))
+    marked = stored.join(starts.select(key, "_from"), key, "left")
+    replaced = F.col("_from").isNotNull() & (F.col(time_col) >= F.col("_from"))
+    old_days = marked.where(replaced).select(partition_col)
+    touched = [r[0] for r in old_days.unionByName(new_rows.select(partition_col)).distinct().collect()]
+    if not touched:
+        return
+    kept = marked.where(F.col(partition_col).isin(touched) & ~replaced).drop("_from")
+    merged = kept.unionByName(new_rows.select(*kept.columns))
+    placeholders = spark.createDataFrame([(d,) for d in touched], f"`{partition_col}` date").join(
+        merged.select(partition_col).distinct(), partition_col, "left_anti"
+    )
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in merged.schema.fields if f.name != partition_col]
+    merged = merged.unionByName(placeholders.select(*nulls, partition_col))
+    _write(merged, path, partition_col)

@@ -17,12 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from roomsense.functions.measures import co2_band
 from roomsense.functions.rooms import room_number
 from roomsense.functions.timecols import hour_start
-from roomsense.operators import cleaning
 from roomsense.operators.bands import band_counts
-from roomsense.operators.episodes import co2_episodes, latest_readings
-from roomsense.plans.incremental import DAY_COL, upsert_readings
-from roomsense.schema import READINGS_SCHEMA, VALID_COLUMNS
-from roomsense.sources.merge import bucket_of, merge_upsert, replace_groups
+from roomsense.operators.episodes import latest_readings
+from roomsense.plans import live
+from roomsense.plans.incremental import DAY_COL
+from roomsense.schema import READINGS_SCHEMA
+from roomsense.sources.merge import bucket_of, merge_upsert
 
 # Readings landing later than this after the end of their clock hour are late.
 ON_TIME_HOURS = 48
@@ -136,44 +136,33 @@ def read_hourly_room_means(spark: SparkSession, out_path: str) -> DataFrame:
 
 def start_co2_episodes(stream: DataFrame, store_path: str, out_path: str, checkpoint: str, **kw) -> StreamingQuery:
     """Blinking-red CO2 episodes per room.  Each batch's readings are merged into
-    a per-room store; the episodes of every room the batch touched are then
-    recomputed from the store and replace that room's stored episodes, so a
-    late reading that splits or joins episodes revises them."""
+    a per-room store and the episodes they can affect are recomputed and replace
+    the stored ones, so a late reading that splits or joins episodes revises
+    them (see ``roomsense.plans.live``)."""
     rows = stream.where(F.col("date_time").isNotNull() & F.col("CO2").isNotNull()).select(
         room_number("device_id").alias("room_number"), "date_time", "CO2", "src_file", "src_line"
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = latest_readings(batch).withColumn(DAY_COL, F.to_date("date_time"))
-        merge_upsert(spark, store_path, updates, ["room_number", "date_time"], DAY_COL, [F.col("src_file"), F.col("src_line")])
-        rooms = batch.select("room_number").distinct().withColumn(BUCKET_COL, bucket_of("room_number"))
-        stored = spark.read.parquet(store_path).join(rooms.select("room_number"), "room_number")
-        fresh = co2_episodes(stored).withColumn(BUCKET_COL, bucket_of("room_number"))
-        replace_groups(spark, out_path, fresh, rooms, ["room_number"], BUCKET_COL)
+        live.refresh_episodes(batch.sparkSession, store_path, out_path, latest_readings(batch))
 
     return _start(rows, "co2_episodes", checkpoint, sink, mode="append", **kw)
 
 
 def read_co2_episodes(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select("room_number", "start", "end", "readings", "max_co2")
+    return live.read_episodes(spark, out_path)
 
 
-def start_valid_readings(stream: DataFrame, store_path: str, out_path: str, checkpoint: str, **kw) -> StreamingQuery:
+def start_valid_readings(stream: DataFrame, store_path: str, state_path: str, checkpoint: str, **kw) -> StreamingQuery:
     """Clean readings kept current: each batch is merged into the deduplicated
-    store and the valid rows of every room it touched are recomputed and replace
-    that room's earlier output, late rows and their successors included."""
+    store and the validity state of every room it touched is recomputed from
+    that room's change day on, so late rows and their successors are revised."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = upsert_readings(spark, store_path, batch)
-        rooms = rows.select("room_number").distinct().withColumn(BUCKET_COL, bucket_of("room_number"))
-        stored = spark.read.parquet(store_path).join(rooms.select("room_number"), "room_number")
-        fresh = cleaning.valid_readings(stored.drop(DAY_COL)).withColumn(BUCKET_COL, bucket_of("room_number"))
-        replace_groups(spark, out_path, fresh, rooms, ["room_number"], BUCKET_COL)
+        live.refresh_valid_state(batch.sparkSession, store_path, state_path, batch)
 
     return _start(stream, "valid_readings", checkpoint, sink, mode="append", **kw)
 
 
-def read_valid_readings(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(*VALID_COLUMNS)
+def read_valid_readings(spark: SparkSession, state_path: str) -> DataFrame:
+    return live.read_valid(spark, state_path)
