@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 ARCHIVE_SUFFIXES = {".zip": None, ".tar": "r:", ".tar.gz": "r:gz", ".tgz": "r:gz", ".tar.bz2": "r:bz2"}
 
 MEMBER_SCHEMA = "archive_path string, member string, content binary, size bigint, error string"
+MEMBER_SCHEMA_LANDED = MEMBER_SCHEMA + ", landed_at timestamp_ntz"
 
 
 def is_archive(path: str | Column = "path") -> Column:
@@ -60,19 +61,28 @@ def read_members(path: str, data: bytes) -> list[tuple[str, bytes]]:
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["archive_path", "member", "content", "size", "error"]
     for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
+        extra = [c for c in pdf.columns if c not in ("path", "content")]
+        for i, (path, content) in enumerate(zip(pdf["path"], pdf["content"])):
             try:
                 rows = [(path, name, data, len(data), None) for name, data in read_members(path, bytes(content))]
             except Exception as exc:  # any failure means the archive is unreadable
                 msg = f"{type(exc).__name__}: {exc}".strip() or "unreadable archive"
                 rows = [(path, None, None, None, msg)]
             if rows:
-                yield pd.DataFrame(rows, columns=cols)
+                out = pd.DataFrame(rows, columns=cols)
+                for c in extra:
+                    out[c] = pdf[c].iloc[i]
+                yield out
 
 
-def unpack_archives(landed: DataFrame) -> DataFrame:
+def unpack_archives(landed: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """One row per regular member of every archive in ``landed`` (``path``,
     ``content``): archive path, member path, bytes, size and a null error; or one
-    error row per unreadable archive.  Non-archive files give no rows."""
+    error row per unreadable archive.  Non-archive files give no rows.  With
+    ``keep_landed_at`` each row also carries its archive's ``landed_at``, so no
+    join has to bring it back to the (large) member rows."""
+    if keep_landed_at:
+        archives = landed.where(is_archive("path")).select("path", "content", "landed_at")
+        return archives.mapInPandas(_unpack, MEMBER_SCHEMA_LANDED)
     archives = landed.where(is_archive("path")).select("path", "content")
     return archives.mapInPandas(_unpack, MEMBER_SCHEMA)

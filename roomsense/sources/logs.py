@@ -25,9 +25,7 @@ def log_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     files and archive members named ``<archive>!<member>`` - and the archives
     that could not be read ``(archive_path, error, landed_at)``."""
     loose = landed.where(~is_archive("path")).select(F.col("path").alias("src_file"), "content", "landed_at")
-    members = unpack_archives(landed).join(
-        landed.where(is_archive("path")).select(F.col("path").alias("archive_path"), "landed_at"), "archive_path"
-    )
+    members = unpack_archives(landed, keep_landed_at=True)
     good = members.where(F.col("error").isNull()).select(
         F.concat_ws(MEMBER_SEPARATOR, "archive_path", "member").alias("src_file"), "content", "landed_at"
     )
