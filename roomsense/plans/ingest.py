@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,20 +26,27 @@ def unpack_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_archives(read_landed_files(spark, data_dir))
 
 
-def ingest(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest(landed: DataFrame, members: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed readings of every log in ``landed`` and the unreadable archives."""
-    logs, bad = log_files(landed)
+    logs, bad = log_files(landed, members)
     return parse_logs(logs), bad
 
 
 def ingest_sensor_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses all landed logs, reports unreadable archives (written beside the
-    table and logged) and writes the readings table as Parquet."""
-    readings, bad = ingest(read_landed_files(spark, data_dir))
-    errors = write_table(bad, "ingest_errors")
-    for row in errors.limit(20).collect():
-        log.warning("skipped unreadable archive %s: %s", row["archive_path"], row["error"])
-    return write_table(readings, "readings")
+    table and logged) and writes the readings table as Parquet.  Archives are
+    unpacked once: the member table is persisted (spilling to disk) for the two
+    writes and released after them."""
+    landed = read_landed_files(spark, data_dir)
+    members = unpack_archives(landed, keep_landed_at=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        readings, bad = ingest(landed, members)
+        errors = write_table(bad, "ingest_errors")
+        for row in errors.limit(20).collect():
+            log.warning("skipped unreadable archive %s: %s", row["archive_path"], row["error"])
+        return write_table(readings, "readings")
+    finally:
+        members.unpersist()
 
 
 def ingest_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

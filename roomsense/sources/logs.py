@@ -20,12 +20,14 @@ MEMBER_SEPARATOR = "!"
 DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def log_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def log_files(landed: DataFrame, members: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Splits landed files into logs ``(src_file, content, landed_at)`` - loose
     files and archive members named ``<archive>!<member>`` - and the archives
-    that could not be read ``(archive_path, error, landed_at)``."""
+    that could not be read ``(archive_path, error, landed_at)``.  ``members`` may
+    pass in an already unpacked (and persisted) member table."""
     loose = landed.where(~is_archive("path")).select(F.col("path").alias("src_file"), "content", "landed_at")
-    members = unpack_archives(landed, keep_landed_at=True)
+    if members is None:
+        members = unpack_archives(landed, keep_landed_at=True)
     good = members.where(F.col("error").isNull()).select(
         F.concat_ws(MEMBER_SEPARATOR, "archive_path", "member").alias("src_file"), "content", "landed_at"
     )
