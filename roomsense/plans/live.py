@@ -37,6 +37,7 @@ from roomsense.operators.resample import hourly_room_means
 from roomsense.plans.cleaning import CLEAN_COLUMNS
 from roomsense.plans.incremental import DAY_COL, upsert_readings
 from roomsense.schema import VALID_COLUMNS
+from roomsense.session import work_dir
 from roomsense.sources.merge import merge_upsert, replace_from, table_exists
 
 LOOK_BACK_DAYS = 7
@@ -54,8 +55,11 @@ STATE_COLUMNS = VALID_COLUMNS + ["spike", "nonzero", "frozen"]
 
 
 def change_starts(rows: DataFrame) -> DataFrame:
-    """Per room of a batch: ``_from``, midnight of its earliest reading's day."""
-    return rows.groupBy("room_number").agg(day_start(F.min("date_time")).alias("_from"))
+    """Per room of a batch: ``_from``, midnight of its earliest reading's day.
+    The table (one row per touched room) is checkpointed: it is read several
+    times, and a cache would stay pinned for the life of a stream."""
+    work_dir(rows.sparkSession)
+    return rows.groupBy("room_number").agg(day_start(F.min("date_time")).alias("_from")).checkpoint(eager=True)
 
 
 def _bounds(starts: DataFrame) -> tuple[dt.date, dt.date] | None:
@@ -85,7 +89,7 @@ def last_before(
     near_from = lo_day - dt.timedelta(days=LOOK_BACK_DAYS)
     if partition_col == MONTH_COL:
         near_from = _month_start(near_from)
-    near = pick(table.where(F.col(partition_col).between(F.lit(near_from), F.lit(hi_day)))).cache()
+    near = pick(table.where(F.col(partition_col).between(F.lit(near_from), F.lit(hi_day))))
     missing = starts.join(near.select("room_number"), "room_number", "left_anti")
     if missing.limit(1).count() == 0:
         return near
@@ -97,7 +101,7 @@ def refresh_valid_state(spark: SparkSession, store_path: str, state_path: str, b
     """Upserts ``batch`` into the readings store and recomputes the validity state
     of the rooms it touches from their change day on.  Returns the change starts."""
     rows = upsert_readings(spark, store_path, batch)
-    starts = change_starts(rows).cache()
+    starts = change_starts(rows)
     bounds = _bounds(starts)
     if bounds is None:
         return None
@@ -182,7 +186,7 @@ def refresh_episodes(spark: SparkSession, store_path: str, episodes_path: str, u
         starts = starts.join(open_eps, "room_number", "left").select(
             "room_number", F.least("_from", F.coalesce("_ep", "_from")).alias("_from")
         )
-    starts = starts.cache()
+    starts = starts.checkpoint(eager=True)
     bounds = _bounds(starts)
     if bounds is None:
         return
