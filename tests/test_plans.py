@@ -46,3 +46,16 @@ def test_adding_a_room_leaves_other_rooms_alone(spark, sf_tiny):
     alone = C.clean_hourly(cleaning.clean_readings(one))
     together = C.clean_hourly(cleaning.clean_readings(raw)).where(F.col("room_number") == "e1001")
     assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, together.collect()))
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_tiny):
+    jobs = [C.preprocess_readings_job, reports.resample_weekly_job, reports.late_arrival_report_job]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for tz in ("UTC", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results[tz] = [sorted(map(tuple, job(spark, sf_tiny).collect()), key=str) for job in jobs]
+        assert results["UTC"] == results["Europe/Berlin"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
