@@ -22,7 +22,7 @@ from roomsense.sources.store import scratch_table
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_COPIES = 3.0
 SEED = 20240229
-RANK_BINS = 1 << 16
+RANK_BINS = 1 << 12
 
 
 def word_count(text: Column) -> Column:

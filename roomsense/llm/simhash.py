@@ -123,6 +123,7 @@ def near_duplicate_classes(
     roots = linked.groupBy("root").agg(F.min("least").alias("component"))
     classes = distinct.join(linked.join(roots, "root").select("node", "component"), F.col("fingerprint") == F.col("node"), "left")
     classes = classes.select(F.col("fingerprint").alias("of"), F.coalesce("component", "least").alias("component_id"))
+    classes = scratch_table(classes, "simhash-classes")  # so that Spark can split a large group of copies in the join
     return hashed.join(classes, F.col("fingerprint") == F.col("of")).select("doc_id", "fingerprint", "component_id")
 
 
