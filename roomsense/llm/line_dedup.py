@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from roomsense.llm.text import documents
 from roomsense.sources.store import scratch_table
@@ -81,7 +82,7 @@ def _blocks_column(anchors: Column, min_words: int) -> Column:
     return of(anchors)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_lines(texts: pd.Series, places: pd.Series) -> pd.Series:
     def cut(text, gone):
         if text is None or gone is None:

@@ -127,7 +127,7 @@ def similar_fingerprints(found: DataFrame, least: float = MIN_LIKENESS) -> DataF
     are partitioned by length so that only neighbouring partitions can hold a match.  Two
     sets that are alike share one of their rarest signatures, so only those are joined.
     """
-    spots = F.expr("transform(sequence(0, length(fingerprint) / 8 - 1), i -> substring(fingerprint, int(i * 8 + 1), 8))")
+    spots = F.expr("transform(sequence(0L, length(fingerprint) div 8 - 1), i -> substring(fingerprint, int(i * 8 + 1), 8))")
     sets = found.where("fingerprint <> ''").select("fingerprint").distinct().select("fingerprint", spots.alias("spots"))
     sets = sets.withColumn("n", F.size("spots"))
     each = sets.select("fingerprint", "n", F.explode("spots").alias("spot"))
