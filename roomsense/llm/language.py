@@ -24,10 +24,10 @@ from roomsense.llm.text import documents, fold, unit_hash
 
 UNKNOWN = "und"
 #: The sample a language is learned from: this many texts, one passage of each.
-SAMPLE_TEXTS = 60
+SAMPLE_TEXTS = 200
 PASSAGE_CHARS = 2_000
 BLOCK_BYTES = 8_000
-LEVEL = 12
+LEVEL = 6
 #: The relative saving over the runner-up below which a text is rejected.
 MIN_MARGIN = 0.01
 SEED = 7
@@ -46,7 +46,7 @@ def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
 
     Rows without text or language are ignored.  Every language gives a sample of at most
     ``SAMPLE_TEXTS`` texts, drawn by a hash of their ids, with ``PASSAGE_CHARS`` characters
-    from a random place in each: 120 KB a language, which the driver collects.
+    from a random place in each: 400 KB a language, which the driver collects.
     """
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     rates = known.groupBy(F.col("lang").alias("of")).agg((F.lit(4.0 * SAMPLE_TEXTS) / F.count("*")).alias("rate"))
