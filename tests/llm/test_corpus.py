@@ -146,18 +146,18 @@ def test_repeated_passages_go_from_later_documents(spark, docs, none):
 def test_spot_signatures(spark, docs, none):
     found = spotsigs.fingerprints(docs)
     assert found.count() == docs.count() and spotsigs.fingerprints(none).count() == 0
-    assert found.groupBy("fingerprint").count().where("count > 1").count() == 2  # copies; texts without words
+    assert found.groupBy("fingerprint").count().where("count > 1").count() == 3  # two texts with copies; texts without words
     a = "the cat sat on the mat and the dog ran to the old barn"
     assert spotsigs.likeness(spotsigs.signatures(a), spotsigs.signatures(a.upper() + "!")) == 1.0
     assert spotsigs.likeness(frozenset(range(3)), frozenset(range(9)), 0.8) == 0.0
 
 
 def test_personal_data(spark, docs, none):
-    text = "x a.b@c.org %d@e.fr 1.2.3.400 10.0.0.1 4111 1111 1111 1111 4111111111111112 +49 (30) 1234-567 é +1 2"  # made up
+    text = "x a.b@c.org %d@e.fr 1.2.3.400 10.0.0.1, 4111 1111 1111 1111, 4111111111111112, +49 (30) 1234-567 é +1 2"  # made up
     found = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     found = found.select("doc_id", personal_data.checked_spans(F.coalesce("text", F.lit(""))).alias("spans")).collect()
     spans = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in found}
-    assert spans[1] == [("email", "a.b@c.org"), ("email", "%d@e.fr"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+49 (30) 1234-567")] or spans[1][0] == ("email", "a.b@c.org")
+    assert spans[1] == [("email", "a.b@c.org"), ("email", "%d@e.fr"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+49 (30) 1234-567")]
     assert all(text[s.start : s.end] == s.value for r in found if r.doc_id == 1 for s in r.spans)
     assert spans[2] == spans[3] == []
     judge = personal_data.SpanJudge(docs)
