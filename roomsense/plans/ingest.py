@@ -42,8 +42,9 @@ def ingest_sensor_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         readings, bad = ingest(landed, members)
         errors = write_table(bad, "ingest_errors")
-        for row in errors.limit(20).collect():
-            log.warning("skipped unreadable archive %s: %s", row["archive_path"], row["error"])
+        skipped = errors.count()
+        if skipped:
+            log.warning("skipped %d unreadable archives, listed in %s", skipped, errors.inputFiles()[0].rpartition("/")[0])
         return write_table(readings, "readings")
     finally:
         members.unpersist()

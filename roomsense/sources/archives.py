@@ -55,6 +55,9 @@ def read_members(path: str, data: bytes) -> list[tuple[str, bytes]]:
             if m.isfile():
                 f = t.extractfile(m)
                 members.append((m.name, f.read() if f is not None else b""))
+        t.fileobj.seek(t.offset)  # iteration also stops, without an error, at a damaged or missing header
+        if t.fileobj.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):
+            raise tarfile.ReadError("damaged or incomplete after the last readable member")
     return members
 
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+#: What the reader puts in place of a quoted empty field, which it would else take for null.
+EMPTY_MARK = "\x00"
+
 # Writer and reader agree on every option that affects a value's text.
 CSV_OPTIONS = {
     "header": "true",
@@ -30,4 +34,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a folder written by :func:`write_csv` with the given schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    options = CSV_OPTIONS | {"emptyValue": EMPTY_MARK, "multiLine": "true"}
+    df = spark.read.schema(schema).options(**options).csv(path)
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({name: F.when(df[name] == EMPTY_MARK, "").otherwise(df[name]) for name in texts})

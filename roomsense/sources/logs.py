@@ -35,6 +35,10 @@ def log_files(landed: DataFrame, members: DataFrame | None = None) -> tuple[Data
     return loose.unionByName(good), bad
 
 
+#: Numbers as logs write them; Spark would also take "NaN", "Infinity" and "12f".
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
 def _lines(content: Column) -> Column:
     """The text's lines, split at LF with a trailing CR dropped."""
     text = F.decode(content, "ISO-8859-1")
@@ -42,7 +46,7 @@ def _lines(content: Column) -> Column:
 
 
 def _blank(line: Column) -> Column:
-    return F.trim(line) == ""
+    return ~line.rlike(r"\S")
 
 
 def _typed(raw: Column, name: str, dtype: T.DataType) -> Column:
@@ -50,7 +54,7 @@ def _typed(raw: Column, name: str, dtype: T.DataType) -> Column:
         return F.when(raw.rlike(DATE_TIME_PATTERN), raw.try_cast("timestamp_ntz"))
     if isinstance(dtype, T.StringType):
         return raw
-    return raw.try_cast(dtype)
+    return F.when(raw.rlike(NUMBER_PATTERN), F.trim(raw).try_cast(dtype))
 
 
 def with_lines(logs: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from roomsense.plans import ingest as I
 from roomsense.schema import LOG_FIELDS
+from roomsense.sources.archives import read_members
+from roomsense.sources.export import read_csv, write_csv
 from roomsense.sources.logs import audit_logs, log_files, parse_logs
 from tests.oracle import assert_same_rows
 
@@ -179,3 +181,27 @@ def test_csv_export_round_trip(spark, data_root, scale):
 
 def test_split_by_floor_prefix_matches_sql(spark, sf_small):
     assert assert_same_rows(I.split_by_floor_prefix_job(spark, sf_small), I.SPLIT_BY_FLOOR_PREFIX_SQL, sf_small) > 0
+
+
+def test_damaged_tar_is_an_error():
+    whole = _tar([("a.dat", b"x" * 600), ("b.dat", b"y" * 600), ("c.dat", b"z" * 600)], "w")
+    assert len(read_members("ok.tar", whole)) == 3
+    second = 512 + 1024
+    damaged = whole[:second] + b"#" * 512 + whole[second + 512 :]  # made-up damage
+    for data in (whole[:second], whole[: second + 100], damaged):
+        with pytest.raises(tarfile.ReadError):
+            read_members("cut.tar", data)
+
+
+def test_odd_lines_and_numbers(spark):
+    text = b"made up\ndate_time;device_id;tmp;CO2\n2024-01-01 00:00:00;a;21.5d;NaN\n\t\n2024-01-01 00:01:00;a;2.1e1;12f\n"
+    log = spark.createDataFrame([("x.dat", bytearray(text), dt.datetime(2024, 1, 2))], "src_file string, content binary, landed_at timestamp_ntz")
+    rows = parse_logs(log).orderBy("src_line").collect()
+    assert [(r.src_line, r.tmp, r.CO2) for r in rows] == [(3, None, None), (5, 21.0, None)]
+
+
+def test_csv_keeps_empty_strings_and_nulls(spark, tmp_path):
+    df = spark.createDataFrame([("", 1), (None, 2), ('a "b", c', 3)], "s string, n int")
+    write_csv(df, str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv"), df.schema)
+    assert {r.n: r.s for r in back.collect()} == {1: "", 2: None, 3: 'a "b", c'}
