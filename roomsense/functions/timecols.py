@@ -43,6 +43,14 @@ def hour_start(t: str | Column) -> Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
+def step_start(t: str | Column, minutes: int) -> Column:
+    """Start of the step holding ``t``; steps of ``minutes`` are counted from midnight."""
+    if minutes == 60:
+        return hour_start(t)
+    us, day, step = epoch_micros(t), F.lit(86_400_000_000), F.lit(minutes * 60_000_000)
+    return micros_to_timestamp(us - F.pmod(F.pmod(us, day), step))
+
+
 def day_start(t: str | Column) -> Column:
     """Midnight of the calendar day holding ``t``."""
     return F.to_date(_col(t)).cast("timestamp_ntz")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomsense.functions.timecols import day_start, epoch_micros, hour_start, micros_to_timestamp, week_end
+from roomsense.functions.timecols import day_start, epoch_micros, hour_start, micros_to_timestamp, step_start, week_end
 from roomsense.schema import HOURLY_MEASURES, POOLED_MEASURES
 
 HOUR_MICROS = 3_600_000_000
@@ -22,15 +22,18 @@ def _stat(stat: str):
         raise ValueError(f"unknown statistic {stat!r}; use one of {sorted(_STATS)}") from None
 
 
-def hourly_room_means(valid: DataFrame, measures: Sequence[str] = HOURLY_MEASURES) -> DataFrame:
+def hourly_room_means(
+    valid: DataFrame, measures: Sequence[str] = HOURLY_MEASURES, step_minutes: int = 60
+) -> DataFrame:
     """Mean of each measure per room and clock hour ``[h, h + 1h)``, labelled ``h``;
     only hours holding readings.  ``building_name`` is the hour's earliest row's.
+    ``step_minutes`` gives other steps than hours, counted from midnight.
 
     A hash aggregate with map-side partial aggregation: a busy room costs no more
     than its number of hours after the partial step.
     """
     return (
-        valid.groupBy("room_number", hour_start("date_time").alias("date_time"))
+        valid.groupBy("room_number", step_start("date_time", step_minutes).alias("date_time"))
         .agg(
             F.min_by("building_name", "date_time").alias("building_name"),
             *[F.avg(m).alias(m) for m in measures],

@@ -72,11 +72,11 @@ def reading_deltas(readings: DataFrame, columns: Sequence[str] = ("tmp",), compa
 
 
 def rolling_mean(
-    hourly: DataFrame, measures: Sequence[str], width_hours: int = 3, room: str = "room_number"
+    hourly: DataFrame, measures: Sequence[str], width_hours: float = 3, room: str = "room_number"
 ) -> DataFrame:
     """Per room, the unweighted mean of each measure over rows with time in
     ``(t - width, t]``; one row is enough."""
-    width = width_hours * HOUR_MICROS
+    width = int(width_hours * HOUR_MICROS)
     w = Window.partitionBy(room).orderBy(epoch_micros("date_time")).rangeBetween(-(width - 1), 0)
     return hourly.withColumns({m: F.avg(m).over(w) for m in measures})
 

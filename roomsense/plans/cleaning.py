@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roomsense.functions.measures import parse_decimal
 from roomsense.functions.rooms import room_number
+from roomsense.functions.timecols import calendar_parts
 from roomsense.operators import cleaning, series
 from roomsense.operators.neighbors import SEGMENT_COL
 from roomsense.operators.resample import hourly_room_means
@@ -43,10 +44,17 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.valid_readings(deduped(spark, data_dir))
 
 
-def clean_hourly(valid_rows: DataFrame, compat: bool = False) -> DataFrame:
+def clean_hourly(
+    valid_rows: DataFrame, compat: bool = False, step_minutes: int = 60, window_hours: float = 0
+) -> DataFrame:
     """The clean hourly table from valid readings: hourly means, deltas, calendar
-    parts and CO2 colour; nothing filled or dropped."""
-    hourly = hourly_room_means(valid_rows)
+    parts and CO2 colour; nothing filled or dropped.
+
+    Other steps than an hour are possible, and ``window_hours`` smooths every measure
+    by its mean over the steps in that time up to each row."""
+    hourly = hourly_room_means(valid_rows, step_minutes=step_minutes)
+    if window_hours * 60 > step_minutes:
+        hourly = series.rolling_mean(hourly, HOURLY_MEASURES, window_hours)
     out = series.add_calendar_and_color(series.hourly_deltas(hourly, compat=compat))
     return out.select(*CLEAN_COLUMNS)
 
@@ -54,14 +62,16 @@ def clean_hourly(valid_rows: DataFrame, compat: bool = False) -> DataFrame:
 def preprocess(
     raw: DataFrame,
     roll: bool = True,
-    rolling_hours: int = 1,
+    rolling_hours: float = 1,
     forest: bool = False,
     contamination: float = 0.075,
     compat: bool = False,
+    step_minutes: int = 60,
 ) -> DataFrame:
     """The cleaning job with its options: optional isolation-forest filtering
-    before deduplication, hourly averaging (``roll``) with an optional trailing
-    rolling mean over ``rolling_hours``, or reading-level output without it."""
+    before deduplication, averaging by hour or ``step_minutes`` (``roll``) with an
+    optional trailing rolling mean over ``rolling_hours``, or reading-level output
+    without it."""
     from roomsense.operators.isolation import isolation_filter
 
     rows = cleaning.complete_readings(raw, compat)
@@ -71,11 +81,18 @@ def preprocess(
     if not roll:
         out = series.add_calendar_and_color(series.reading_deltas(valid_rows, compat=compat))
         return out.select(*UNROLLED_COLUMNS)
-    hourly = hourly_room_means(valid_rows)
-    if rolling_hours > 1:
-        hourly = series.rolling_mean(hourly, HOURLY_MEASURES, rolling_hours)
-    out = series.add_calendar_and_color(series.hourly_deltas(hourly, compat=compat))
-    return out.select(*CLEAN_COLUMNS)
+    return clean_hourly(valid_rows, compat, step_minutes, rolling_hours)
+
+
+def fill_missing_hours(clean: DataFrame) -> DataFrame:
+    """The clean hourly table with every hour between a room's first and last.
+
+    A missing hour is marked ``filled``, has no differences, and takes its measures and
+    colour from the room's next row."""
+    values = [c for c in CLEAN_COLUMNS if c not in ("date_time", "room_number")]
+    dense = series.dense_room_hourly(clean, values)
+    own = {c: F.when(F.col("filled"), 0).otherwise(F.col(c)) for c in ("time_diff_sec", "tmp_diff", "tmp_diff_per_sec")}
+    return dense.withColumns(own | calendar_parts("date_time")).select(*CLEAN_COLUMNS, "filled")
 
 
 def complete_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +120,16 @@ def preprocess_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(clean_hourly(valid(spark, data_dir)), "clean_hourly")
 
 
+def clean_hourly_filled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean hourly table without holes, for models that need regular series."""
+    return fill_missing_hours(preprocess_readings_job(spark, data_dir))
+
+
+def clean_smoothed_job(spark: SparkSession, data_dir: str, step_minutes: int = 15, window_hours: float = 1) -> DataFrame:
+    """The clean table in quarter hours, smoothed by a trailing mean over an hour."""
+    return clean_hourly(valid(spark, data_dir), step_minutes=step_minutes, window_hours=window_hours)
+
+
 def preprocess_unrolled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table at reading level: valid readings with deltas, calendar parts
     and colour, WIFI kept."""
@@ -256,6 +283,39 @@ SELECT date_time, room_number, building_name, tmp, hum, CO2, VOC, vis, IR, BLE,
 FROM dl
 """
 
+CLEAN_HOURLY_FILLED_SQL = f"""
+WITH c AS ({PREPROCESS_READINGS_SQL}),
+n AS (SELECT *, lag(date_time) OVER (PARTITION BY room_number ORDER BY date_time) AS before FROM c),
+g AS (
+  SELECT unnest(generate_series(coalesce(before + INTERVAL 1 HOUR, date_time), date_time, INTERVAL 1 HOUR)) AS t, * FROM n
+)
+SELECT t AS date_time, room_number, building_name, tmp, hum, CO2, VOC, vis, IR, BLE, rssi, snr,
+       CASE WHEN t = date_time THEN time_diff_sec ELSE 0 END AS time_diff_sec,
+       CASE WHEN t = date_time THEN tmp_diff ELSE 0 END AS tmp_diff,
+       CASE WHEN t = date_time THEN tmp_diff_per_sec ELSE 0 END AS tmp_diff_per_sec,
+       CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+       CAST(isodow(t) - 1 AS INTEGER) AS dayofweek, CAST(hour(t) AS INTEGER) AS hour, color, t <> date_time AS filled
+FROM g
+"""
+
+CLEAN_SMOOTHED_SQL = f"""
+WITH {VALID_READINGS_CTE},
+q AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, date_time) AS date_time, room_number, min(building_name) AS building_name,
+         {", ".join(f"avg({m}) AS {m}" for m in HOURLY_MEASURES)}
+  FROM v GROUP BY 1, 2
+),
+s AS (
+  SELECT date_time, room_number, building_name, {", ".join(f"avg({m}) OVER w AS {m}" for m in HOURLY_MEASURES)}
+  FROM q WINDOW w AS (PARTITION BY room_number ORDER BY date_time
+                      RANGE BETWEEN INTERVAL 45 MINUTE PRECEDING AND CURRENT ROW)
+),
+dl AS ({_DELTAS.format(src="s")})
+SELECT date_time, room_number, building_name, tmp, hum, CO2, VOC, vis, IR, BLE, rssi, snr,
+       time_diff_sec, tmp_diff, tmp_diff_per_sec, {_CALENDAR_AND_COLOR}
+FROM dl
+"""
+
 PREPROCESS_UNROLLED_SQL = f"""
 WITH {VALID_READINGS_CTE},
 dl AS ({_DELTAS.format(src="v")})

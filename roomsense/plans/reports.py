@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 
 from roomsense.functions.measures import parse_decimal, snr_is_bad
 from roomsense.functions.rooms import building_name, floor_label, room_number
-from roomsense.functions.timecols import hour_start, seconds_between
+from roomsense.functions.timecols import hour_start, seconds_between, week_end
 from roomsense.operators import outliers, resample
+from roomsense.operators.bands import band_counts
 from roomsense.operators.episodes import co2_episodes, latest_readings
-from roomsense.plans.cleaning import VALID_READINGS_CTE, PREPROCESS_READINGS_SQL, preprocess_readings_job, valid
+from roomsense.plans.cleaning import (
+    HOURLY_ROOM_MEANS_CTE,
+    PREPROCESS_READINGS_SQL,
+    VALID_READINGS_CTE,
+    hourly_room_means_job,
+    preprocess_readings_job,
+    valid,
+)
+from roomsense.plans.weather import room_sites
 from roomsense.schema import POOLED_MEASURES, READING_COLUMNS, ZSCORE_MEASURES
-from roomsense.sources.store import write_table
+from roomsense.sources.store import scratch_table, write_table
 from roomsense.sources.tables import read_readings
 
 # Readings that reach the dashboard later than this are "late".
@@ -48,11 +57,11 @@ def zscore_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def room_anomaly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_report(readings: DataFrame) -> DataFrame:
     """Per room: readings over three deviations from the room mean, per measure,
-    their total (a row may count up to four times) and total / rows."""
-    df = _with_room(read_readings(spark, data_dir)).select("room_number", *ZSCORE_MEASURES)
-    flagged = outliers.zscore_flags(df, ZSCORE_MEASURES)
+    their total (a row may count up to four times) and total / rows.  ``readings``
+    may be any table with ``room_number`` and the measures."""
+    flagged = outliers.zscore_flags(readings.select("room_number", *ZSCORE_MEASURES), ZSCORE_MEASURES)
     counts = [F.count_if(F.col(f"{m}_flag")).alias(f"{m}_anomaly") for m in ZSCORE_MEASURES]
     out = flagged.groupBy("room_number").agg(*counts, F.count(F.lit(1)).alias("count"))
     total = sum((F.col(f"{m}_anomaly") for m in ZSCORE_MEASURES[1:]), F.col(f"{ZSCORE_MEASURES[0]}_anomaly"))
@@ -61,7 +70,125 @@ def room_anomaly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return out.select(
         "room_number", *[f"{m}_anomaly" for m in ZSCORE_MEASURES], "count", "anomaly_rate", "anomaly_count"
-    ).orderBy(F.desc("anomaly_rate"), "room_number")
+    )
+
+
+def room_anomaly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rooms of the raw readings, those with the most anomalies first."""
+    report = anomaly_report(_with_room(read_readings(spark, data_dir)))
+    return report.orderBy(F.desc("anomaly_rate"), "room_number")
+
+
+def room_weekly_report(readings: DataFrame) -> DataFrame:
+    """Per room and week: readings, shares of the CO2 colours, anomaly rate and hours
+    without a reading.
+
+    Weeks run from the room's first reading to its last, empty ones included, and are
+    named by their Sunday.  A reading counts as an anomaly once per measure that is three
+    deviations from the room's mean.  Readings without a time only enter those means.
+    """
+    flagged = outliers.zscore_flags(_with_room(readings).select("room_number", "date_time", *ZSCORE_MEASURES), ZSCORE_MEASURES)
+    flags = sum((F.col(f"{m}_flag").cast("long") for m in ZSCORE_MEASURES), F.lit(0))
+    hourly = (
+        flagged.where("date_time is not null")
+        .groupBy("room_number", hour_start("date_time").alias("hour"))
+        .agg(*band_counts(), F.count(F.lit(1)).alias("readings"), F.sum(flags).alias("anomalies"))
+    )
+    sums = ["yellow", "red", "red_blinking", "n", "readings", "anomalies"]
+    found = hourly.groupBy(F.col("room_number").alias("room"), week_end("hour").alias("week")).agg(
+        *[F.sum(c).alias(c) for c in sums],
+        F.count(F.lit(1)).alias("hours"), F.min("hour").alias("first"), F.max("hour").alias("last"),
+    )
+    found = scratch_table(found, "room-weeks")
+    spans = found.groupBy(F.col("room").alias("room_number")).agg(F.min("first").alias("start"), F.max("last").alias("end"))
+    weeks = F.sequence(week_end("start"), week_end("end"), F.expr("interval 7 days"))
+    every = spans.select("*", F.explode(weeks).alias("week_end"))
+    opens = F.greatest("start", F.date_sub("week_end", 6).cast("timestamp_ntz"))
+    closes = F.least("end", F.timestamp_add("HOUR", F.lit(23), F.col("week_end").cast("timestamp_ntz")))
+    in_span = F.floor(seconds_between(opens, closes) / 3600) + 1
+    same = F.col("room_number").eqNullSafe(F.col("room")) & (F.col("week_end") == F.col("week"))
+    return every.join(found.drop("first", "last"), same, "left").select(
+        "room_number",
+        "week_end",
+        F.coalesce("readings", F.lit(0)).alias("readings"),
+        *[F.try_divide(F.col(b), F.col("n")).alias(f"{b}_rate") for b in ("yellow", "red", "red_blinking")],
+        F.try_divide(F.col("anomalies"), F.col("readings")).alias("anomaly_rate"),
+        (in_span - F.coalesce("hours", F.lit(0))).cast("long").alias("gap_hours"),
+    )
+
+
+def room_weekly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the weekly room report for the dashboard and returns it."""
+    return write_table(room_weekly_report(read_readings(spark, data_dir)), "room_weekly_report")
+
+
+def room_deviation(hourly: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per room, how far its hourly temperature, humidity and CO2 lie above the mean of
+    the other rooms of its building, on average over the hours they share.
+
+    ``sites`` names each room's site, since building names repeat between sites.  A
+    window holds one hour of one building.
+    """
+    measures = ["tmp", "hum", "CO2"]
+    here = Window.partitionBy("site", "building_name", "date_time")
+    others = F.count(F.lit(1)).over(here) - 1
+    above = {
+        f"{m}_above": F.when(others > 0, F.col(m) - F.try_divide(F.sum(m).over(here) - F.col(m), others)) for m in measures
+    }
+    return (
+        hourly.join(sites, "room_number", "left")
+        .withColumns(above | {"shared": others > 0})
+        .groupBy("room_number")
+        .agg(
+            F.min("building_name").alias("building_name"),
+            F.count_if("shared").alias("shared_hours"),
+            *[F.avg(c).alias(c) for c in above],
+        )
+    )
+
+
+def room_deviation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms that are warmer, damper or stuffier than their neighbours."""
+    return room_deviation(hourly_room_means_job(spark, data_dir), room_sites(read_readings(spark, data_dir)))
+
+
+def daily_weekly_ranges(valid_rows: DataFrame) -> DataFrame:
+    """Minimum, mean and maximum of every measure per day and per week, over all rooms.
+
+    Every day and week between the first and the last reading has a row per measure,
+    null where nothing was read.  Weeks are named by their Sunday.  The readings are read
+    once, into one row per day.
+    """
+    def parts(m: str) -> list:
+        return [F.min(m).alias(f"min_{m}"), F.max(m).alias(f"max_{m}"), F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]
+
+    days = valid_rows.groupBy(F.to_date("date_time").alias("day")).agg(*[p for m in POOLED_MEASURES for p in parts(m)])
+    days = scratch_table(days, "daily-ranges")
+    by_measure = F.array(*[
+        F.struct(F.lit(m).alias("measure"), *[F.col(f"{p}_{m}").alias(p) for p in ("min", "max", "sum", "n")])
+        for m in POOLED_MEASURES
+    ])
+
+    def period(step: str, day) -> F.Column:
+        return F.struct(F.lit(step).alias("step"), day.alias("period"))
+
+    found = (
+        days.select(F.explode(F.array(period("day", F.col("day")), period("week", week_end("day")))).alias("of"), by_measure.alias("all"))
+        .select("of.*", F.inline("all"))
+        .groupBy("step", "period", "measure")
+        .agg(F.min("min").alias("min"), F.try_divide(F.sum("sum"), F.sum("n")).alias("mean"), F.max("max").alias("max"))
+    )
+    span = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    every = F.concat(
+        F.transform(F.sequence("first", "last"), lambda d: period("day", d)),
+        F.transform(F.sequence(week_end("first"), week_end("last"), F.expr("interval 7 days")), lambda d: period("week", d)),
+    )
+    grid = span.select(F.inline(every)).select("*", F.explode(F.array(*map(F.lit, POOLED_MEASURES))).alias("measure"))
+    return grid.join(found, ["step", "period", "measure"], "left").select("step", "period", "measure", "min", "mean", "max")
+
+
+def daily_weekly_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_weekly_ranges(valid(spark, data_dir))
 
 
 def room_directory(readings: DataFrame) -> DataFrame:
@@ -329,3 +456,61 @@ e AS (SELECT *, sum(is_start) OVER (PARTITION BY room_number ORDER BY date_time)
 SELECT room_number, min(date_time) AS start, max(date_time) AS "end", count(*) AS readings, max(CO2) AS max_co2
 FROM e GROUP BY room_number, episode
 """
+
+ROOM_WEEKLY_REPORT_SQL = f"""{_ZSCORES.replace("r.room_number,", "r.room_number, r.CO2,")},
+k AS (
+  SELECT room_number, date_trunc('hour', date_time) AS hour, CO2,
+         CAST(tmp_flag AS INTEGER) + CAST(hum_flag AS INTEGER) + CAST(CO2_flag AS INTEGER) + CAST(VOC_flag AS INTEGER) AS flags
+  FROM f WHERE date_time IS NOT NULL
+),
+w AS (
+  SELECT room_number, CAST(hour AS DATE) + CAST(7 - isodow(hour) AS INTEGER) AS week_end, count(*) AS readings, count(CO2) AS n,
+         count(*) FILTER (WHERE CO2 >= 850 AND CO2 < 1200) AS yellow, count(*) FILTER (WHERE CO2 >= 1200 AND CO2 < 1600) AS red,
+         count(*) FILTER (WHERE CO2 >= 1600) AS red_blinking, sum(flags) AS flags
+  FROM k GROUP BY 1, 2
+),
+g AS (
+  SELECT room_number, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM k GROUP BY 1
+),
+h AS (
+  SELECT room_number, CAST(hour AS DATE) + CAST(7 - isodow(hour) AS INTEGER) AS week_end,
+         count(*) FILTER (WHERE NOT EXISTS (FROM k WHERE k.room_number = g.room_number AND k.hour = g.hour)) AS gap_hours
+  FROM g GROUP BY 1, 2
+)
+SELECT room_number, week_end, coalesce(readings, 0) AS readings, yellow / n AS yellow_rate, red / n AS red_rate,
+       red_blinking / n AS red_blinking_rate, flags / readings AS anomaly_rate, gap_hours
+FROM h LEFT JOIN w USING (room_number, week_end)
+"""
+
+ROOM_DEVIATION_REPORT_SQL = f"""
+WITH {HOURLY_ROOM_MEANS_CTE},
+s AS (SELECT split_part(device_id, '-', -1) AS room_number, min(split_part(device_id, '-', 1)) AS site FROM air_readings GROUP BY 1),
+r AS (SELECT h.*, site FROM h JOIN s USING (room_number)),
+o AS (
+  SELECT a.room_number, a.date_time, any_value(a.tmp) - avg(b.tmp) AS tmp, any_value(a.hum) - avg(b.hum) AS hum,
+         any_value(a.CO2) - avg(b.CO2) AS CO2
+  FROM r a JOIN r b ON a.site = b.site AND a.building_name = b.building_name AND a.date_time = b.date_time
+                    AND a.room_number <> b.room_number
+  GROUP BY 1, 2
+)
+SELECT r.room_number, min(r.building_name) AS building_name, count(o.date_time) AS shared_hours,
+       avg(o.tmp) AS tmp_above, avg(o.hum) AS hum_above, avg(o.CO2) AS CO2_above
+FROM r LEFT JOIN o USING (room_number, date_time) GROUP BY 1
+"""
+
+DAILY_WEEKLY_RANGES_SQL = f"""
+WITH {VALID_READINGS_CTE},
+long AS (UNPIVOT (SELECT date_time, {", ".join(POOLED_MEASURES)} FROM v) ON {", ".join(POOLED_MEASURES)} INTO NAME measure VALUE x),
+dated AS (
+  SELECT 'day' AS step, CAST(date_time AS DATE) AS period, measure, x FROM long
+  UNION ALL
+  SELECT 'week', CAST(date_time AS DATE) + CAST(7 - isodow(date_time) AS INTEGER), measure, x FROM long
+),
+g AS (
+  SELECT step, CAST(unnest(generate_series(min(period), max(period), CASE step WHEN 'day' THEN INTERVAL 1 DAY ELSE INTERVAL 7 DAY END)) AS DATE) AS period
+  FROM dated GROUP BY step
+),
+m AS (SELECT DISTINCT measure FROM dated)
+SELECT step, period, measure, min(x) AS min, avg(x) AS mean, max(x) AS max
+FROM g CROSS JOIN m LEFT JOIN dated USING (step, period, measure) GROUP BY 1, 2, 3
+"""

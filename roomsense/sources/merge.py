@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from roomsense.session import work_dir
 
 BUCKETS = 64
-# Files written per partition value by a merge (each file is one write task).
-FILES_PER_PARTITION = 1
 
 
 def bucket_of(*cols: str, buckets: int = BUCKETS) -> Column:
@@ -40,15 +38,14 @@ def _touched(updates: DataFrame, partition_col: str) -> list:
     return [r[0] for r in updates.select(partition_col).distinct().collect()]
 
 
-def _write(merged: DataFrame, path: str, partition_col: str, files: int = FILES_PER_PARTITION) -> None:
+def _write(merged: DataFrame, path: str, partition_col: str) -> None:
     work_dir(merged.sparkSession)
     merged = merged.checkpoint(eager=True)
-    # Group rows by partition value so each rewritten partition gets ``files``
-    # files instead of one per upstream task.
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in merged.columns if c != partition_col]), F.lit(files))
-    merged = merged.repartition(F.col(partition_col), spread)
+    # Rebalancing groups rows by partition value, so that a small partition is one file,
+    # and splits a large one over several tasks.
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", F.col(partition_col))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -76,24 +73,6 @@ def merge_upsert(
     _write(merged, path, partition_col)
 
 
-def replace_groups(
-    spark: SparkSession, path: str, new_rows: DataFrame, groups: DataFrame, group_cols: Sequence[str],
-    partition_col: str,
-) -> None:
-    """Replaces every stored row of the given groups by ``new_rows`` (which may
-    hold fewer rows, or none, for a group).  ``groups`` lists the groups with
-    their ``partition_col``; ``new_rows`` carries it too."""
-    if not table_exists(spark, path):
-        _write(new_rows, path, partition_col)
-        return
-    touched = _touched(groups, partition_col)
-    if not touched:
-        return
-    stored = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
-    kept = stored.join(groups.select(*group_cols), list(group_cols), "left_anti")
-    _write(kept.unionByName(new_rows.select(*stored.columns)), path, partition_col)
-
-
 def replace_from(
     spark: SparkSession, path: str, new_rows: DataFrame, starts: DataFrame, key: str, time_col: str,
     partition_col: str, look_from,

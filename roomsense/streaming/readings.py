@@ -26,8 +26,6 @@ from roomsense.sources.merge import bucket_of, merge_upsert
 
 # Readings landing later than this after the end of their clock hour are late.
 ON_TIME_HOURS = 48
-# How long aggregation state is kept after an hour's deadline.
-STATE_RETENTION = "7 days"
 BUCKET_COL = "bucket"
 
 
@@ -89,21 +87,20 @@ def start_hourly_room_means(
     readings; late and timeless rows go to a quarantine table.
 
     A row is late when it lands more than 48 hours after the end of its clock
-    hour.  Repeated ``(src_file, src_line)`` count once.  The aggregation keeps
-    state per room and hour until the watermark passes the hour's deadline;
-    each batch's updated hours are merged into the output by room and hour.
+    hour.  Repeated ``(src_file, src_line)`` count once.  On-time rows are merged into
+    a table by day, and the days that a batch touches are averaged anew.  There is no
+    watermark: a sensor with a wrong clock, or files read out of order, cannot make the
+    rows of others late.  As on-time rows are at most two days old when they land, a
+    batch touches few days besides its own.
     """
     hour = hour_start("date_time")
     deadline = F.timestamp_add("HOUR", F.lit(ON_TIME_HOURS + 1), hour)
     tagged = stream.withColumns({"room_number": room_number("device_id"), "_hour": hour, "_deadline": deadline})
-    # Watermarks need a zoned timestamp; the shift by the session zone is far
-    # smaller than the state retention.
-    tagged = tagged.withColumn("_wm", F.col("_deadline").cast("timestamp"))
     on_time = F.col("date_time").isNotNull() & (F.col("landed_at") <= F.col("_deadline"))
 
     quarantine = (
         tagged.where(~F.coalesce(on_time, F.lit(False)))
-        .drop("_hour", "_deadline", "_wm")
+        .drop("_hour", "_deadline")
         .writeStream.queryName("hourly_quarantine")
         .format("parquet")
         .option("path", quarantine_path)
@@ -111,22 +108,27 @@ def start_hourly_room_means(
     )
     quarantine = (quarantine.trigger(availableNow=True) if kw.get("available_now", True) else quarantine).start()
 
-    means = (
-        tagged.where(on_time)
-        .withWatermark("_wm", STATE_RETENTION)
-        .dropDuplicates(["src_file", "src_line", "_wm"])
-        .groupBy("room_number", "_hour", "_wm")
-        .agg(F.count(F.lit(1)).alias("readings"), F.avg("CO2").alias("mean_co2"), F.avg("tmp").alias("mean_tmp"))
+    rows_path = f"{checkpoint_dir}/on_time"
+    rows = tagged.where(on_time).select(
+        "src_file", "src_line", "room_number", F.col("_hour").alias("date_time"), "CO2", "tmp", F.to_date("_hour").alias(DAY_COL)
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(
-            "room_number", F.col("_hour").alias("date_time"), "readings", "mean_co2", "mean_tmp",
-            F.lit(batch_id).alias("_batch"), F.to_date("_hour").alias(DAY_COL),
+        spark = batch.sparkSession
+        days = [row[0] for row in batch.select(DAY_COL).distinct().collect()]
+        if not days:
+            return
+        merge_upsert(spark, rows_path, batch, ["src_file", "src_line"], DAY_COL, [F.col("date_time")])
+        means = (
+            spark.read.parquet(rows_path)
+            .where(F.col(DAY_COL).isin(days))
+            .groupBy("room_number", "date_time", DAY_COL)
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg("CO2").alias("mean_co2"), F.avg("tmp").alias("mean_tmp"))
+            .withColumn("_batch", F.lit(batch_id))
         )
-        merge_upsert(batch.sparkSession, out_path, updates, ["room_number", "date_time"], DAY_COL, [F.col("_batch").desc()])
+        merge_upsert(spark, out_path, means, ["room_number", "date_time"], DAY_COL, [F.col("_batch").desc()])
 
-    agg = _start(means, "hourly_room_means", f"{checkpoint_dir}/means", sink, mode="update", **kw)
+    agg = _start(rows, "hourly_room_means", f"{checkpoint_dir}/means", sink, mode="append", **kw)
     return [quarantine, agg]
 
 

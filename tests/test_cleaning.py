@@ -13,6 +13,8 @@ CASES = [
     (C.hourly_room_means_job, C.HOURLY_ROOM_MEANS_SQL),
     (C.preprocess_readings_job, C.PREPROCESS_READINGS_SQL),
     (C.preprocess_unrolled_job, C.PREPROCESS_UNROLLED_SQL),
+    (C.clean_hourly_filled_job, C.CLEAN_HOURLY_FILLED_SQL),
+    (C.clean_smoothed_job, C.CLEAN_SMOOTHED_SQL),
     (C.rolling_room_mean_job, C.ROLLING_ROOM_MEAN_SQL),
     (C.dense_room_hourly_job, C.DENSE_ROOM_HOURLY_SQL),
     (C.room_gap_report_job, C.ROOM_GAP_REPORT_SQL),

@@ -24,6 +24,9 @@ CASES = [
     (R.metric_series_job, R.METRIC_SERIES_SQL),
     (R.history_table_job, R.HISTORY_TABLE_SQL),
     (R.co2_episodes_job, R.CO2_EPISODES_SQL),
+    (R.room_weekly_report_job, R.ROOM_WEEKLY_REPORT_SQL),
+    (R.room_deviation_report_job, R.ROOM_DEVIATION_REPORT_SQL),
+    (R.daily_weekly_ranges_job, R.DAILY_WEEKLY_RANGES_SQL),
     (P.describe_numeric_job, P.DESCRIBE_NUMERIC_SQL),
     (P.null_counts_job, P.NULL_COUNTS_SQL),
     (P.table_profile_job, P.TABLE_PROFILE_SQL),
