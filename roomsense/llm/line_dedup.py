@@ -7,12 +7,16 @@ longest series of lines that both have in the same order, then what has moved.
 that follow each other line by line in both documents form a block, and blocks long
 enough to be a passage are deleted from the later document.
 
+A paragraph that stands on one line counts as a line per sentence, so that an edit in it
+hides only the sentence with the edit and not the paragraph.
+
 A long line is rare by itself.  Short lines such as headings occur everywhere and are not
 enough to make a passage, but are deleted inside a block.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -21,11 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from roomsense.llm.text import documents
+from roomsense.llm.text import documents, small
 from roomsense.sources.store import scratch_table
 
 #: Words from which an aligned block counts as a repeated passage.
 MIN_WORDS = 30
+#: Where a line ends: at a line break, or at the space after a sentence.
+LINE_END = "\\n|(?<=[.!?]) "
 
 
 def longest_increasing(values: list[int]) -> list[int]:
@@ -82,15 +88,24 @@ def _blocks_column(anchors: Column, min_words: int) -> Column:
     return of(anchors)
 
 
+def without_lines(text: str, places: set[int]) -> str:
+    """``text`` without the lines at ``places``.  What is left on either side of a cut
+    stays on lines of its own if a line break stood between."""
+    parts = re.split(f"({LINE_END})", text)  # lines, and their ends at odd positions
+    kept, end = [], ""
+    for i in range(0, len(parts), 2):
+        if i and end != "\n":
+            end = parts[i - 1]
+        if i // 2 not in places:
+            kept += [end, parts[i]] if kept else [parts[i]]
+            end = ""
+    return "".join(kept)
+
+
 @F.pandas_udf(StringType())
 def _without_lines(texts: pd.Series, places: pd.Series) -> pd.Series:
-    def cut(text, gone):
-        if text is None or gone is None:
-            return text
-        gone = set(gone)
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-
-    return pd.Series([cut(t, p) for t, p in zip(texts, places, strict=True)], dtype=object)
+    cut = [t if t is None or p is None else without_lines(t, set(p)) for t, p in zip(texts, places, strict=True)]
+    return pd.Series(cut, dtype=object)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -106,7 +121,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """
     version = F.xxhash64(F.coalesce("text", F.lit("")))
     filled = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("place"), F.trim(line).alias("content"))),
+        F.transform(F.split("text", LINE_END), lambda line, i: F.struct(i.alias("place"), F.trim(line).alias("content"))),
         lambda line: line["content"] != "",
     )
     lines = (
@@ -118,17 +133,19 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
             (F.length("of.content") - F.length(F.translate("of.content", " ", "")) + 1).alias("words"),
         )
     )
-    lines = scratch_table(lines.distinct(), "lines")
-    first = F.min(F.struct("doc", "line")).alias("first")
-    repeated = lines.groupBy("hash").agg(first, F.max("doc").alias("last")).where("first.doc <> last").select("hash", "first")
-    repeated = scratch_table(repeated, "lines-repeated")
+    lines = scratch_table(lines, "lines")
+    holder = F.xxhash64("doc.doc_id", "doc.version")
+    repeated = lines.groupBy("hash").agg(F.min(holder).alias("one"), F.max(holder).alias("other")).where("one <> other")
+    repeated = scratch_table(repeated.select("hash"), "lines-repeated")
+    shared = scratch_table(lines.join(small(repeated, repeated.count()), "hash"), "lines-shared")
+    first = shared.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"))
     anchor = F.struct("line", F.col("first.line").alias("first_line"), "words", "place")
     pairs = (
-        lines.join(repeated, "hash")
+        shared.join(scratch_table(first, "lines-first"), "hash")
         .where("doc <> first.doc")
         .groupBy("doc", F.col("first.doc").alias("earlier"))
-        .agg(F.sum("words").alias("shared"), F.collect_list(anchor).alias("anchors"))  # lines of one document
-        .where(F.col("shared") >= min_words)
+        .agg(F.collect_set(anchor).alias("anchors"))  # lines of one document, once if its row repeats
+        .where(F.aggregate("anchors", F.lit(0), lambda words, a: words + a["words"]) >= min_words)
     )
     gone = (
         pairs.select("doc", F.explode(_blocks_column(F.col("anchors"), min_words)).alias("place"))

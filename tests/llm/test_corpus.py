@@ -143,6 +143,14 @@ def test_repeated_passages_go_from_later_documents(spark, docs, none):
     assert line_dedup.remove_repeated_passages(none).count() == 0
 
 
+def test_an_edit_in_a_paragraph_hides_one_sentence(spark):
+    sentences = [_prose(i, 15) + "." for i in range(8)]
+    edited = [*sentences[:3], "An edited sentence.", *sentences[4:]]
+    rows = [(1, " ".join(sentences)), (2, "Head.\n" + " ".join(edited) + "\nTail.")]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "Head.\nAn edited sentence.\nTail."}
+
+
 def test_spot_signatures(spark, docs, none):
     found = spotsigs.fingerprints(docs)
     assert found.count() == docs.count() and spotsigs.fingerprints(none).count() == 0
