@@ -130,7 +130,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         .select(
             "doc", "line", "of.place",
             F.xxhash64("of.content", F.length("of.content")).alias("hash"),
-            (F.length("of.content") - F.length(F.translate("of.content", " ", "")) + 1).alias("words"),
+            (F.octet_length("of.content") - F.octet_length(F.replace("of.content", F.lit(" "), F.lit(""))) + 1).alias("words"),
         )
     )
     lines = scratch_table(lines, "lines")
