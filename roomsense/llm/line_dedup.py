@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from roomsense.llm.text import documents, small
+from roomsense.llm.text import documents
 from roomsense.sources.store import scratch_table
 
 #: Words from which an aligned block counts as a repeated passage.
@@ -54,57 +54,67 @@ def longest_increasing(values: list[int]) -> list[int]:
     return found[::-1]
 
 
-Anchor = tuple[int, int, int, int]
+Anchor = tuple[int, int, int]
 
 
 def common_blocks(anchors: list[Anchor], min_words: int) -> list[int]:
     """Lines of the later document in blocks of at least ``min_words`` words.
 
-    An anchor holds a line's number in the later and in the earlier document, its words,
-    and its place in the later text, which is what is returned.
+    An anchor holds a line's number in the later and in the earlier document, and its
+    words.
     """
     anchors = sorted(anchors)
     kept = longest_increasing([a[1] for a in anchors])
     chosen = set(kept)
     moved = sorted((a for i, a in enumerate(anchors) if i not in chosen), key=lambda a: (a[0] - a[1], a[0]))
-    places, block = [], []
+    found, block = [], []
     for anchor in (*(anchors[i] for i in kept), None, *moved, None):
         if block and (anchor is None or anchor[0] != block[-1][0] + 1 or anchor[1] != block[-1][1] + 1):
             if sum(a[2] for a in block) >= min_words:
-                places += [a[3] for a in block]
+                found += [a[0] for a in block]
             block = []
         if anchor:
             block.append(anchor)
-    return places
+    return found
 
 
 def _blocks_column(anchors: Column, min_words: int) -> Column:
     @F.pandas_udf("array<int>")
     def of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in parts:
-            found = ([(a["line"], a["first_line"], a["words"], a["place"]) for a in row] for row in part)
+            found = ([(a["line"], a["first_line"], a["words"]) for a in row] for row in part)
             yield pd.Series([common_blocks(anchors, min_words) for anchors in found], dtype=object)
 
     return of(anchors)
 
 
-def without_lines(text: str, places: set[int]) -> str:
-    """``text`` without the lines at ``places``.  What is left on either side of a cut
-    stays on lines of its own if a line break stood between."""
+def _lines(text: Column) -> Column:
+    """The lines of ``text`` that are not blank, in order."""
+    for mark in ".!?":
+        text = F.replace(text, F.lit(f"{mark} "), F.lit(f"{mark}\n"))
+    return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+
+
+def without_lines(text: str, gone: set[int]) -> str:
+    """``text`` without the lines numbered in ``gone``, where blank lines don't count.
+    What is left on either side of a cut stays on lines of its own if a line break stood
+    between."""
     parts = re.split(f"({LINE_END})", text)  # lines, and their ends at odd positions
-    kept, end = [], ""
+    kept, end, line = [], "", -1
     for i in range(0, len(parts), 2):
         if i and end != "\n":
             end = parts[i - 1]
-        if i // 2 not in places:
+        filled = bool(parts[i].strip(" "))
+        line += filled
+        if not (filled and line in gone):
             kept += [end, parts[i]] if kept else [parts[i]]
             end = ""
     return "".join(kept)
 
 
 @F.pandas_udf(StringType())
-def _without_lines(texts: pd.Series, places: pd.Series) -> pd.Series:
-    cut = [t if t is None or p is None else without_lines(t, set(p)) for t, p in zip(texts, places, strict=True)]
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    cut = [None if t is None else without_lines(t, set(lines)) for t, lines in zip(texts, gone, strict=True)]
     return pd.Series(cut, dtype=object)
 
 
@@ -116,48 +126,50 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     Earlier means a smaller id; rows without an id come first, and among equal ids a hash
     of the text decides.  Equal rows are one document and keep their lines.  Lines are
-    compared without white space at their ends; blank lines don't end a block.  Null
-    texts stay null.  What repeats only within one document stays.
+    compared without spaces at their ends; blank lines don't end a block.  Null texts stay
+    null.  What repeats only within one document stays.
     """
     version = F.xxhash64(F.coalesce("text", F.lit("")))
-    filled = F.filter(
-        F.transform(F.split("text", LINE_END), lambda line, i: F.struct(i.alias("place"), F.trim(line).alias("content"))),
-        lambda line: line["content"] != "",
-    )
     lines = (
         docs.where("text is not null")
-        .select(F.struct("doc_id", version.alias("version")).alias("doc"), F.posexplode(filled).alias("line", "of"))
+        .select("doc_id", version.alias("version"), F.posexplode(_lines(F.col("text"))).alias("line", "content"))
+        .withColumn("content", F.trim("content"))
         .select(
-            "doc", "line", "of.place",
-            F.xxhash64("of.content", F.length("of.content")).alias("hash"),
-            (F.octet_length("of.content") - F.octet_length(F.replace("of.content", F.lit(" "), F.lit(""))) + 1).alias("words"),
+            "doc_id", "version", "line",
+            F.xxhash64("content").alias("hash"),
+            (F.octet_length("content") - F.octet_length(F.replace("content", F.lit(" "), F.lit(""))) + 1).alias("words"),
         )
     )
     lines = scratch_table(lines, "lines")
-    holder = F.xxhash64("doc.doc_id", "doc.version")
-    repeated = lines.groupBy("hash").agg(F.min(holder).alias("one"), F.max(holder).alias("other")).where("one <> other")
-    repeated = scratch_table(repeated.select("hash"), "lines-repeated")
-    shared = scratch_table(lines.join(small(repeated, repeated.count()), "hash"), "lines-shared")
-    first = shared.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"))
-    anchor = F.struct("line", F.col("first.line").alias("first_line"), "words", "place")
+    first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "version", "line")).alias("first"), F.count("*").alias("n"))
+    first = first.where("n > 1").select(
+        "hash",
+        F.col("first.doc_id").alias("first_id"),
+        F.col("first.version").alias("first_version"),
+        F.col("first.line").alias("first_line"),
+    )
+    first = scratch_table(first, "lines-first")
+    earlier = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("version") == F.col("first_version"))
     pairs = (
-        shared.join(scratch_table(first, "lines-first"), "hash")
-        .where("doc <> first.doc")
-        .groupBy("doc", F.col("first.doc").alias("earlier"))
-        .agg(F.collect_set(anchor).alias("anchors"))  # lines of one document, once if its row repeats
+        lines.join(first.hint("merge"), "hash")  # repeated lines grow with the corpus: never broadcast them
+        .where(~earlier)
+        .groupBy("doc_id", "version", "first_id", "first_version")
+        .agg(F.collect_set(F.struct("line", "first_line", "words")).alias("anchors"))  # once if a row repeats
         .where(F.aggregate("anchors", F.lit(0), lambda words, a: words + a["words"]) >= min_words)
     )
     gone = (
-        pairs.select("doc", F.explode(_blocks_column(F.col("anchors"), min_words)).alias("place"))
-        .groupBy("doc")
-        .agg(F.collect_set("place").alias("places"))
+        pairs.select("doc_id", "version", F.explode(_blocks_column(F.col("anchors"), min_words)).alias("line"))
+        .groupBy(F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"))
+        .agg(F.collect_set("line").alias("gone"))
     )
-    gone = scratch_table(gone.select(F.col("doc.doc_id").alias("gone_id"), F.col("doc.version").alias("gone_version"), "places"), "lines-gone")
+    gone = scratch_table(gone, "lines-gone")
+    gone = gone.hint("shuffle_hash")  # grows with the corpus, one small row for a document
     same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (version == F.col("gone_version"))
+    cut = F.col("gone").isNotNull()
     return docs.select("doc_id", "text").join(gone, same, "left").select(
         "doc_id",
-        _without_lines("text", "places").alias("text"),
-        F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("n_deleted"),
+        F.when(cut, _without_lines(F.when(cut, F.col("text")), F.coalesce("gone", F.array().cast("array<int>")))).otherwise(F.col("text")).alias("text"),
+        F.when(cut, F.size("gone")).otherwise(0).alias("n_deleted"),
     )
 
 
