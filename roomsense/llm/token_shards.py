@@ -18,6 +18,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +28,23 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from roomsense.llm.text import documents
 from roomsense.session import fresh_path
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-#: Pieces of text whose ids a worker remembers before it starts afresh; about 100 MB.
-REMEMBERED = 500_000
+#: Pieces of text whose ids a worker remembers before it starts afresh; about 200 MB.
+REMEMBERED = 1_000_000
 NO_ID = -(1 << 63)
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 ENTRY, FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
 
-_SPACED = re.compile(r"\s | \s")
+_SPACED = re.compile(r" (?:\s|(?<=\s ))")
+_LINED = re.compile(r"\n(?:\s|(?<=\s\n))")
+_WORD = re.compile(r" ?\S+")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -49,7 +52,8 @@ class Encoder:
     """Encodes texts with a byte-level vocabulary, remembering the ids of each word.
 
     Such vocabularies never join a word to a space that follows it, so a text's ids are
-    those of its pieces when it is cut before single spaces between words.
+    those of its pieces when it is cut before single spaces and around single line breaks
+    between words.
     """
 
     def __init__(self, vocabulary: str):
@@ -57,6 +61,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.dtype = "<u4" if self.wide else "<u2"
+        self.line_break = self._ids(self.tokenizer.encode("\n", add_special_tokens=False))[-1]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -66,17 +71,33 @@ class Encoder:
             self.known.clear()
         new = list({piece for pieces in cut for piece in pieces}.difference(self.known))
         for start in range(0, len(new), 1000):
-            part = new[start : start + 1000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, dtype=self.dtype).tobytes()) for p, e in zip(part, found, strict=True))
+            self._learn(new[start : start + 1000])
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remembers the ids of ``pieces``.  Words are encoded together, one on a line,
+        and told apart by the line breaks' ids; all else is encoded piece by piece."""
+        words = [p for p in pieces if _WORD.fullmatch(p)]
+        ids = self._ids(self.tokenizer.encode_batch_fast(["\n".join([*words, ""])], add_special_tokens=False)[0])
+        ends = np.flatnonzero(ids == self.line_break)
+        if len(ends) == len(words):
+            data, width = ids.tobytes(), ids.itemsize
+            starts = [0, *((ends + 1) * width).tolist()]
+            self.known.update(zip(words, (data[a : b - width] for a, b in pairwise(starts)), strict=True))
+        others = [p for p in pieces if p not in self.known]
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((p, self._ids(e).tobytes()) for p, e in zip(others, found, strict=True))
+
+    def _ids(self, encoding: Encoding) -> np.ndarray:
+        return np.array(encoding.ids, dtype=self.dtype)
+
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        if _SPACED.search(text):
+        if _SPACED.search(text) or "\0" in text:
             return _BEFORE_WORD.split(text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + word for word in rest)]
+        if not _LINED.search(text):
+            text = text.replace("\n", "\0\n\0")
+        return text.replace(" ", "\0 ").split("\0")
 
 
 class ShardWriter:
