@@ -45,6 +45,8 @@ ENTRY, FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
 _SPACED = re.compile(r" (?:\s|(?<=\s ))")
 _LINED = re.compile(r"\n(?:\s|(?<=\s\n))")
 _WORD = re.compile(r" ?\S+")
+#: A word that ends in a letter or digit, and marks after it.  An apostrophe may join what follows.
+_MARKED = re.compile(r"( ?\S*[0-9A-Za-zÀ-ÖØ-öø-ɏ])([!-&(-/:-@\[-`{-~]+)")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -53,7 +55,7 @@ class Encoder:
 
     Such vocabularies never join a word to a space that follows it, so a text's ids are
     those of its pieces when it is cut before single spaces and around single line breaks
-    between words.
+    between words.  Marks after a word have ids of their own.
     """
 
     def __init__(self, vocabulary: str):
@@ -69,9 +71,12 @@ class Encoder:
         cut = [self._pieces(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({piece for pieces in cut for piece in pieces}.difference(self.known))
+        new = {piece for pieces in cut for piece in pieces}.difference(self.known)
+        marked = {piece: found.groups() for piece in new if (found := _MARKED.fullmatch(piece))}
+        new = list(new.difference(marked).union(*marked.values()).difference(self.known))
         for start in range(0, len(new), 1000):
             self._learn(new[start : start + 1000])
+        self.known.update((piece, self.known[word] + self.known[marks]) for piece, (word, marks) in marked.items())
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def _learn(self, pieces: list[str]) -> None:
