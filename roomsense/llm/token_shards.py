@@ -18,7 +18,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ from roomsense.session import fresh_path
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-#: Pieces of text whose ids a worker remembers before it starts afresh; about 200 MB.
+#: Pieces of text whose ids a worker remembers before it forgets the newer half; about 200 MB.
 REMEMBERED = 1_000_000
 NO_ID = -(1 << 63)
 
@@ -70,7 +70,7 @@ class Encoder:
         """The ids of each text as bytes of ``dtype``."""
         cut = [self._pieces(text) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))  # common words were met first
         new = {piece for pieces in cut for piece in pieces}.difference(self.known)
         marked = {piece: found.groups() for piece in new if (found := _MARKED.fullmatch(piece))}
         new = list(new.difference(marked).union(*marked.values()).difference(self.known))
