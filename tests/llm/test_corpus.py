@@ -151,6 +151,20 @@ def test_an_edit_in_a_paragraph_hides_one_sentence(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "Head.\nAn edited sentence.\nTail."}
 
 
+def test_passages_within_sentences_and_from_several_documents_go(spark):
+    passage = _prose(1, 200).split()
+    rows = [(1, " ".join([_prose(2, 40), *passage[:120], _prose(3, 40)])), (2, "\n".join([_prose(4, 9) + ".", " ".join(passage), _prose(5, 9)]))]
+    rows += [(3, " ".join([_prose(6, 30), *passage[60:180], _prose(7, 30)])), (4, " ".join([_prose(8, 30), *passage[100:151], _prose(9, 30)]))]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    left, seen = {r.doc_id: r for r in found.collect()}, set()
+    runs = lambda text: {tuple(text.split()[i : i + 51]) for i in range(len(text.split()) - 50)}
+    for doc_id, text in rows:
+        assert runs(left[doc_id].text).isdisjoint(seen)
+        assert set(text.split()) - set(passage) <= set(left[doc_id].text.split())
+        seen |= runs(text)
+    assert left[1].text == rows[0][1] and all(left[i].n_deleted == 1 for i in (2, 3, 4))
+
+
 def test_spot_signatures(spark, docs, none):
     found = spotsigs.fingerprints(docs)
     assert found.count() == docs.count() and spotsigs.fingerprints(none).count() == 0
