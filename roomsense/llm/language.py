@@ -139,6 +139,8 @@ def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_recognised(docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
-    """The rows of ``docs`` whose language is accepted, with all their columns."""
+    """The rows of ``docs`` whose language is accepted, with all their columns.  A missing
+    ``lang`` is filled with the language found."""
     found = identify_languages(docs.select(F.struct("*").alias("row"), "text"), learn_from_documents(docs), min_margin)
-    return found.where("language.accepted").select("row.*")
+    filled = F.col("row").withField("lang", F.coalesce("row.lang", "language.lang"))
+    return found.where("language.accepted").select(filled.alias("row")).select("row.*")

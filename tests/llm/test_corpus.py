@@ -112,6 +112,10 @@ def test_languages(spark, docs, none):
     odd = language.identify_languages(docs.where("doc_id in (21, 22, 24)"), known)
     assert {r.language.lang for r in odd.collect()} == {"und"}
     assert language.keep_recognised(none).count() == 0
+    gaps = table.withColumn("lang", F.when(F.col("doc_id") % 8 > 1, F.col("lang")))
+    filled = language.keep_recognised(gaps)
+    assert filled.columns == gaps.columns
+    assert sorted((r.doc_id, r.lang) for r in filled.collect()) == [(i, lang) for i, _, lang in rows]
 
 
 def test_simhash_classes_match_brute_force(spark, docs, none):
