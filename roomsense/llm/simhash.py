@@ -108,7 +108,13 @@ def near_duplicate_classes(
     without words have fingerprint 0 and link like any other.  A class whose documents
     all lack an id has a null ``component_id``.
     """
-    hashed = scratch_table(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
+    return _classified(docs.select("doc_id", "text"), shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _classified(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``docs`` with ``fingerprint``, ``component_id`` and ``class`` in place of ``text``.  Unlike
+    the smallest id, ``class`` tells classes apart whose ids are missing or repeat."""
+    hashed = scratch_table(docs.select("*", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).drop("text"), "simhash")
     distinct = scratch_table(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "simhash-distinct")
     home, sent = _anchors(distinct.select("fingerprint"), max_bits)
     links = (
@@ -121,10 +127,10 @@ def near_duplicate_classes(
     linked = joined.unionByName(joined.select(F.col("root").alias("node"), "root").distinct())
     linked = linked.join(distinct, F.col("node") == F.col("fingerprint")).select("node", "root", "least")
     roots = linked.groupBy("root").agg(F.min("least").alias("component"))
-    classes = distinct.join(linked.join(roots, "root").select("node", "component"), F.col("fingerprint") == F.col("node"), "left")
-    classes = classes.select(F.col("fingerprint").alias("of"), F.coalesce("component", "least").alias("component_id"))
+    classes = distinct.join(linked.join(roots, "root").select("node", "component", F.col("root").alias("of_root")), F.col("fingerprint") == F.col("node"), "left")
+    classes = classes.select(F.col("fingerprint").alias("of"), F.coalesce("component", "least").alias("component_id"), F.coalesce("of_root", "fingerprint").alias("class"))
     classes = scratch_table(classes, "simhash-classes")  # so that Spark can split a large group of copies in the join
-    return hashed.join(classes, F.col("fingerprint") == F.col("of")).select("doc_id", "fingerprint", "component_id")
+    return hashed.join(classes, F.col("fingerprint") == F.col("of")).drop("of")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +142,13 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_representatives(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of ``docs`` per near-duplicate class: that of its smallest id.
 
-    Rows without an id cannot be told apart and are all kept.  Of rows with the same id
-    one stays.
+    Rows without an id stay only for classes without any id.  Among rows with the same id,
+    or without one, a hash of the text decides.
     """
-    classes = near_duplicate_classes(docs, shingle_words, max_bits)
-    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    chosen = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.where("doc_id is null"))
+    version = F.xxhash64(F.coalesce("text", F.lit("")))
+    classes = _classified(docs.select("doc_id", "text", version.alias("version")), shingle_words, max_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version"))
+    kept = classes.groupBy("class").agg(first.alias("kept")).select("kept")
+    same = F.col("row.doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("version") == F.col("kept.version"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), version.alias("version"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "version"]).select("row.*")

@@ -138,6 +138,13 @@ def test_simhash_classes_match_brute_force(spark, docs, none):
     assert simhash.near_duplicate_classes(none).count() == 0
 
 
+def test_one_representative_without_or_with_repeated_ids(spark):
+    a, b, c, d = (_prose(i) for i in range(4))
+    rows = [(None, a), (None, a), (None, b), (5, c), (5, d), (6, c), (5, c), (None, d)]
+    kept = simhash.keep_representatives(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, a), (None, b), (5, c), (5, d)]))
+
+
 def test_repeated_passages_go_from_later_documents(spark, docs, none):
     one, two, own = _prose(1, 40), _prose(2, 60), _prose(3, 50)
     rows = [(1, f"{one}\n\n{two}"), (2, f"head\n{two}\n{own}\n{one}"), (3, f"head\n{_prose(4, 9)}"), (4, None), (1, f"{one}\n\n{two}")]
