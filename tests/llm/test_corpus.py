@@ -198,6 +198,24 @@ def test_personal_data(spark, docs, none):
     assert personal_data.find_personal_data(none, judge).columns == [*docs.columns, "checked", "added"]
 
 
+def test_personal_data_without_a_fixed_form_is_added(spark):
+    rng = random.Random(3)  # all numbers and keys are made up
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    key = lambda: "".join(rng.choice("0123456789abcdefghijklmnop") for _ in range(40))
+    rows, planted = [], {}
+    for i in range(300):
+        local, bare, account = f"({digits(3)}) 555-{digits(4)}", key(), digits(10)
+        text = f'{_prose(i, 9)} +1 ({digits(3)}) 555-{digits(4)} {_prose(i, 5)} token = "{key()}" on 2021-03-{10 + i % 20} or {digits(16)} so'
+        if i % 3 == 0:
+            planted[i] = {local, bare, account}
+            text += f" {_prose(i, 3)} {local} and {bare} of account {account} now"
+        rows.append((i, text))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(table, personal_data.SpanJudge(table)).select("doc_id", "added.value").collect()
+    assert all(planted.get(r.doc_id, set()) <= set(r.value) for r in found)
+    assert not any(re.fullmatch("2021-.*|[0-9]{16}", v) for r in found for v in r.value)
+
+
 def test_quality_rules(spark, docs):
     rows = [(i, _prose(i) if i % 2 else re.sub(" ", " ### ", _prose(i)), float(i % 2)) for i in range(120)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label double")
