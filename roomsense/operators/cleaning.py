@@ -2,9 +2,10 @@
 
 The chain is ``complete_readings -> dedupe_readings -> valid_readings``.  Rows are
 hash-partitioned once by ``(room_number, day segment)``; the duplicate window and
-both previous-row rules of the validity chain reuse that partitioning, so the
-whole chain costs one shuffle of the readings and none of its tasks holds more
-than one room-day.
+both previous-row rules of the validity chain reuse that partitioning, so no task
+needs more than one room-day at a time.  What a room's first rows of a day must know
+of the days before comes from one summary row per room and day.  That summary scans
+and shuffles the few columns it needs a second time; nothing is stored in between.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ MIN_TEMPERATURE, MAX_TEMPERATURE = 10.0, 50.0
 MAX_VOC_RATIO = 10.0
 # A rise of this much CO2 or VOC within less than SPIKE_SECONDS is a spike.
 SPIKE_RISE, SPIKE_SECONDS = 1000.0, 60
-# CO2 above this level with VOC, BLE and tmp unchanged marks a frozen sensor.
+# CO2 above this level with these measures unchanged marks a frozen sensor.
 FROZEN_CO2 = 20000.0
+FROZEN_MEASURES = ["VOC", "BLE", "tmp"]
 # Measures that must not be exactly zero.
 NONZERO_MEASURES = ("CO2", "VOC", "tmp", "hum")
 
@@ -107,17 +109,20 @@ def nonzero() -> Column:
     return cond
 
 
-def spike(prev: str = "prev1_") -> Column:
-    """CO2 or VOC rose by at least 1000 in under 60 s since the previous row."""
-    rise = (F.col("CO2") - F.col(f"{prev}CO2") >= SPIKE_RISE) | (F.col("VOC") - F.col(f"{prev}VOC") >= SPIKE_RISE)
-    quick = seconds_between(F.col(f"{prev}date_time"), F.col("date_time")) < SPIKE_SECONDS
+def spike(prev: str = "prev1_", row: str = "") -> Column:
+    """CO2 or VOC rose by at least 1000 in under 60 s since the previous row.  ``prev``
+    and ``row`` are what stands before the names of each row's columns."""
+    rise = F.lit(False)
+    for c in ("CO2", "VOC"):
+        rise = rise | (F.col(f"{row}{c}") - F.col(f"{prev}{c}") >= SPIKE_RISE)
+    quick = seconds_between(F.col(f"{prev}date_time"), F.col(f"{row}date_time")) < SPIKE_SECONDS
     return F.coalesce(rise & quick, F.lit(False))
 
 
 def frozen(prev: str = "prev1_") -> Column:
     """CO2 above 20000 with VOC, BLE and tmp equal to the previous row's."""
     same = F.lit(True)
-    for c in ("VOC", "BLE", "tmp"):
+    for c in FROZEN_MEASURES:
         same = same & (F.col(c) == F.col(f"{prev}{c}"))
     return F.coalesce((F.col("CO2") > FROZEN_CO2) & same, F.lit(False))
 
@@ -136,19 +141,55 @@ def drop_spikes(df: DataFrame) -> DataFrame:
 
 def drop_frozen(df: DataFrame) -> DataFrame:
     """Drops rows of a frozen sensor (CO2 > 20000, VOC/BLE/tmp repeated)."""
-    cols = ["VOC", "BLE", "tmp"]
-    marked = _previous(df, cols)
-    return marked.where(~frozen()).drop(*[f"prev1_{c}" for c in cols])
+    marked = _previous(df, FROZEN_MEASURES)
+    return marked.where(~frozen()).drop(*[f"prev1_{c}" for c in FROZEN_MEASURES])
 
 
 def valid_readings(deduped: DataFrame) -> DataFrame:
     """Applies the five validity rules in order; each previous-row rule sees only
-    the rows that survived the earlier steps."""
+    the rows that survived the earlier steps.
+
+    All rows but a room's first of a day are judged within their day.  Whether that
+    first row is a spike, and what a frozen sensor showed before it, is read from the
+    summaries of the room's earlier days (:func:`_days_before`).
+    """
     df = deduped if SEGMENT_COL in deduped.columns else partition_by_room_day(deduped)
-    df = df.where(in_range()).where(voc_ratio_ok())
-    df = drop_spikes(df).where(nonzero())
-    df = drop_frozen(df)
-    return df.select(*VALID_COLUMNS)
+    day = Window.partitionBy("room_number", SEGMENT_COL).orderBy("date_time")
+    later = F.col("_prev").isNotNull()
+    marked = (
+        df.where(in_range())
+        .where(voc_ratio_ok())
+        .withColumn("_prev", F.lag(F.struct("date_time", "CO2", "VOC")).over(day))
+        .withColumn("_kept", nonzero() & ~spike("_prev."))
+        .withColumn("_shown", F.when(later & F.col("_kept"), F.struct(*FROZEN_MEASURES)))
+        .withColumn("_last", F.last("_shown", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    joined = marked.join(_days_before(marked), ["room_number", SEGMENT_COL], "left")  # each row has one
+    last = F.coalesce("_last", F.when(later, F.col("_first_shown")), "_carried")
+    kept = F.when(later, F.col("_kept")).otherwise(F.col("_first_shown").isNotNull())
+    return joined.withColumn("_last", last).where(kept & ~frozen("_last.")).select(*VALID_COLUMNS)
+
+
+def _days_before(marked: DataFrame) -> DataFrame:
+    """One row per room and day of the rows that :func:`valid_readings` has marked.
+
+    ``_first_shown`` holds the measures of the day's first row if the spike and zero rules
+    keep it; ``_carried`` those of the last row they keep on the days before."""
+    row = F.struct("date_time", "CO2", "VOC", "BLE", "tmp", "_kept")
+    days = marked.groupBy("room_number", SEGMENT_COL).agg(
+        F.min_by(row, "date_time").alias("start"),
+        F.max_by(row, "date_time").alias("end"),
+        F.max_by("_shown", F.when(F.col("_shown").isNotNull(), F.col("date_time"))).alias("shown"),
+    )
+    order = Window.partitionBy("room_number").orderBy(SEGMENT_COL)  # one row a day
+    first = F.when(F.col("start._kept") & ~spike("before.", "start."), F.struct(*[f"start.{c}" for c in FROZEN_MEASURES]))
+    return (
+        days.withColumn("before", F.lag("end").over(order))
+        .withColumn("_first_shown", first)
+        .withColumn("shown", F.coalesce("shown", "_first_shown"))
+        .withColumn("_carried", F.last("shown", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+        .select("room_number", SEGMENT_COL, "_first_shown", "_carried")
+    )
 
 
 def reading_fault_flags(deduped: DataFrame) -> DataFrame:
@@ -167,5 +208,5 @@ def reading_fault_flags(deduped: DataFrame) -> DataFrame:
 
 
 def clean_readings(raw: DataFrame, compat: bool = False) -> DataFrame:
-    """``complete -> dedupe -> valid`` in one plan with one shuffle."""
+    """``complete -> dedupe -> valid`` in one plan."""
     return valid_readings(dedupe_readings(partition_by_room_day(complete_readings(raw, compat))))

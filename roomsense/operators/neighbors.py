@@ -49,19 +49,16 @@ def with_neighbors(
     tiebreak: Sequence[str] = (),
     segment_micros: int = DAY_MICROS,
     prefix: str | None = None,
-    materialize: bool = True,
+    materialize: bool = False,
 ) -> DataFrame:
     """Adds ``{prefix}{i}_{v}``: the value of ``v`` in the i-th previous (or next)
     row of the same key, ordered by ``time_col`` then ``tiebreak``; null when the
     key has no such row.  Rows with a null time are left out.
 
-    Partitioning by ``keys + segment`` is kept, so later windows or aggregates on
-    the same columns reuse it.
-
-    With ``materialize`` (the default) the input is first written as a reliable
-    checkpoint to the session's shared folder.  The rows and the per-segment
-    summary then both read that checkpoint - which keeps the input's partitioning
-    - instead of each recomputing the input's lineage from the scan.
+    The rows and the per-segment summary each compute the input, the summary with
+    only the columns it needs.  For an input that is costly to compute, such as the
+    result of another window, ``materialize`` first writes it as a reliable checkpoint
+    to the session's shared folder, and both read that.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")

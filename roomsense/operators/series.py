@@ -67,7 +67,7 @@ def hourly_deltas(hourly: DataFrame, columns: Sequence[str] = ("tmp",), compat:
 
 def reading_deltas(readings: DataFrame, columns: Sequence[str] = ("tmp",), compat: bool = False) -> DataFrame:
     """:func:`add_deltas` over a reading-level table (one row per room and time)."""
-    prev = with_neighbors(readings, ["room_number"], "date_time", ["date_time", *columns])
+    prev = with_neighbors(readings, ["room_number"], "date_time", ["date_time", *columns], materialize=True)
     return add_deltas(prev, columns, compat)
 
 

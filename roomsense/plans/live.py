@@ -124,7 +124,7 @@ def refresh_valid_state(spark: SparkSession, store_path: str, state_path: str, b
         tagged = rows.withColumn("_ctx", F.lit(False))
         if ctx is not None:
             tagged = tagged.unionByName(ctx.select(*VALID_COLUMNS).withColumn("_ctx", F.lit(True)))
-        return with_neighbors(tagged, ["room_number"], "date_time", cols).where(~F.col("_ctx")).drop("_ctx")
+        return with_neighbors(tagged, ["room_number"], "date_time", cols, materialize=True).where(~F.col("_ctx")).drop("_ctx")
 
     spiked = with_context(fresh, ctx_spike, ["date_time", "CO2", "VOC"])
     spiked = spiked.withColumns({"spike": cleaning.spike(), "nonzero": cleaning.nonzero()})

@@ -21,6 +21,37 @@ def test_cleaning_has_no_global_window_or_python(spark, sf_small):
     assert "EvalPython" not in plan
 
 
+def test_cleaning_stores_nothing_and_shuffles_readings_once(spark, sf_small):
+    plan = _plan(C.valid_readings_job(spark, sf_small))
+    assert "ExistingRDD" not in plan and plan.count("FileScan") == 2
+    # The readings, the few columns for the daily summaries, and the summaries by room.
+    assert plan.count("Exchange hashpartitioning") == 3 and plan.count("REPARTITION_BY_COL") == 2
+
+
+def test_faults_at_midnight_are_judged_by_the_day_before(spark):
+    """Readings made up for the test: each room's first reading of a day depends on the days before."""
+    def reading(room, time, co2, voc=5.0, tmp=20.0, ble=1.0):
+        return (time, f"x-aq-{room}", tmp, 50.0, co2, voc, 1.0, 1.0, 0.0, ble, -90.0, -90.0, "1.0", "g", 1, 7, 125, 1, "f", 3, time)
+
+    rows = [
+        reading("e1", "2024-05-01 23:59:30", 500.0), reading("e1", "2024-05-02 00:00:10", 1600.0),  # a spike
+        reading("e1", "2024-05-02 00:00:50", 1700.0),
+        reading("e2", "2024-05-01 12:00:00", 21000.0), reading("e2", "2024-05-04 12:00:00", 22000.0),  # frozen over days
+        reading("e2", "2024-05-05 12:00:00", 22000.0, voc=6.0),
+        reading("e3", "2024-05-01 12:00:00", 21000.0), reading("e3", "2024-05-02 23:59:50", 21000.0, voc=0.0),  # zero: not kept
+        reading("e3", "2024-05-03 00:00:20", 21500.0),
+        reading("e4", "2024-05-01 23:59:59", 900.0, voc=7.0), reading("e4", "2024-05-02 00:00:01", 21000.0),  # a spike: not shown
+        reading("e4", "2024-05-02 00:00:02", 21000.0), reading("e4", "2024-05-02 00:00:03", 21000.0),
+    ]
+    names = "date_time device_id tmp hum CO2 VOC vis IR WIFI BLE rssi channel_rssi snr gateway channel_index spreading_factor bandwidth f_cnt src_file src_line landed_at"
+    raw = spark.createDataFrame(rows, names.split()).withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("date_time", "landed_at")})
+    kept = {(r.room_number, str(r.date_time)[8:]) for r in cleaning.clean_readings(raw).collect()}
+    assert kept == {
+        ("e1", "01 23:59:30"), ("e1", "02 00:00:50"), ("e2", "01 12:00:00"), ("e2", "05 12:00:00"), ("e3", "01 12:00:00"),
+        ("e4", "01 23:59:59"), ("e4", "02 00:00:02"),
+    }
+
+
 def test_band_report_reads_two_columns_with_pushed_filter(spark, sf_small):
     plan = _plan(bands.band_report_job(spark, sf_small))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
