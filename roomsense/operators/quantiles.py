@@ -1,16 +1,11 @@
-"""Exact, linearly interpolated quantiles without sorting a column in one task.
+"""Exact, linearly interpolated quantiles of columns of any size.
 
-``percentile`` keeps every distinct value of a group in memory, in one task for a
-table-wide quantile; that suits a few thousand quantised levels but not
-timestamps or counters over billions of rows.  :func:`exact_quantiles` finds the
-same values in a few distributed passes:
-
-1. ``percentile_approx`` brackets each needed rank between two values whose ranks
-   are guaranteed (by the sketch's error bound) to enclose it;
-2. one aggregate counts the rows below and inside each bracket;
-3. when a bracket holds at most ``max_local`` rows, their ``(value, count)``
-   groups are fetched - a bounded, size-checked result - and the ranked value is
-   read off; otherwise the bracket is narrowed with another sketch over its rows.
+Equal values are counted first, so that rows shrink to distinct values before they are
+shuffled.  Ranks are then searched among the counted values, all columns together: each
+round divides the span that holds a rank into parts, adds up the counts of each part, and
+goes on with the part that holds the rank, until that is a single value.  The source is
+read once.  Tasks and driver see at most ``PARTS`` sums for a rank, however many values
+there are.
 
 Quantiles use the linear rule: the p-quantile of k sorted values v_0..v_{k-1}
 is the value at position p*(k-1), interpolated between neighbours.
@@ -20,190 +15,93 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import groupby
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
-MAX_LOCAL = 100_000
-
-
-def _ranks(k: int, probs: Sequence[float]) -> list[tuple[float, int, int, float]]:
-    out = []
-    for p in probs:
-        pos = p * (k - 1)
-        lo = math.floor(pos)
-        out.append((p, lo, min(lo + 1, k - 1), pos - lo))
+#: Parts into which a round divides a span of values.
+PARTS = 10_000
+#: Parts for each factor of e in the first round, which knows nothing of the values.
+FIRST_PARTS = 50
+
+
+def value_counts(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``column``, ``v`` and ``n``: how often each named numeric expression has each of its
+    non-null values, as doubles."""
+    items = [F.struct(F.lit(name).alias("column"), c.cast("double").alias("v")) for name, c in columns.items()]
+    return df.select(F.inline(F.array(*items))).where("v is not null").groupBy("column", "v").agg(F.count("*").alias("n"))
+
+
+def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles ``probs`` of each named numeric expression, over its non-null values:
+    ``{name: [q for p in probs]}``, with ``None`` for a column without values."""
+    counted = value_counts(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Grows with the value, so that each part is a span of values.
+        part = F.floor(F.signum("v") * F.log1p(F.abs("v")) * FIRST_PARTS)
+        spans = _sums(counted.withColumn("span", F.lit(0)), part)
+        totals = {name: sum(s[3] for s in spans.get((name, 0), [])) for name in columns}
+        wanted = {(name, r): (name, 0, r) for name in columns for p in probs for r in _ranks(totals[name], p)}
+        found: dict[tuple[str, int], float] = {}
+        while wanted:
+            # The span that holds each rank, and the rank within it.
+            inside: dict[tuple[str, int], tuple[str, float, float, int]] = {}
+            for key, (name, span, rank) in wanted.items():
+                for _, low, high, n in spans[(name, span)]:
+                    if rank < n:
+                        break
+                    rank -= n
+                if low == high:
+                    found[key] = low
+                else:
+                    inside[key] = (name, low, high, rank)
+            numbers = {span: i for i, span in enumerate(sorted({span[:3] for span in inside.values()}))}
+            wanted = {key: (span[0], numbers[span[:3]], span[3]) for key, span in inside.items()}
+            if wanted:
+                spans = _sums(*_divided(counted, numbers))
+    finally:
+        counted.unpersist()
+    out: dict[str, list[float | None]] = {}
+    for name in columns:
+        out[name] = []
+        for p in probs if totals[name] else []:
+            low, high = (found[(name, r)] for r in _ranks(totals[name], p))
+            between = p * (totals[name] - 1) % 1
+            out[name].append(low + (high - low) * between if between else low)
+        out[name] = out[name] or [None] * len(probs)
     return out
 
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: dict[str, Column],
-    probs: Sequence[float],
-    max_local: int = MAX_LOCAL,
-    accuracy: int = ACCURACY,
-) -> dict[str, list[float | None]]:
-    """Exact quantiles ``probs`` of each named numeric expression (as double),
-    over its non-null values.  Returns ``{name: [q for p in probs]}`` (``None``
-    for a column without values).
-
-    Pass 1 counts values, estimates distinct values and sketches each column.
-    Columns with at most ``max_local`` distinct values then get Spark's exact
-    ``percentile``, whose per-task state is bounded by that distinct count; the
-    others are bracketed by the sketch, the brackets verified by counting in the
-    same pass, and resolved from their bounded ``(value, count)`` groups.
-    """
-    names = list(columns)
-    probs = list(probs)
-    vals = df.select(*[columns[n].cast("double").alias(n) for n in names])
-    eps = 2.0 / accuracy
-    fracs = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
-    first = vals.agg(
-        *[F.count(n).alias(f"k_{n}") for n in names],
-        *[F.approx_count_distinct(n).alias(f"d_{n}") for n in names],
-        *[F.percentile_approx(n, fracs, accuracy).alias(f"a_{n}") for n in names],
-    ).first()
-    result: dict[str, list[float | None]] = {}
-    small_cols = []
-    # (name, rank) -> [lower bound, upper bound, rows below the lower bound, margin]
-    proposed: dict[tuple[str, int], list] = {}
-    counts = {n: first[f"k_{n}"] for n in names}
-    for n in names:
-        if not counts[n]:
-            result[n] = [None] * len(probs)
-        elif first[f"d_{n}"] <= max_local:
-            small_cols.append(n)
-        else:
-            sketch = dict(zip(fracs, first[f"a_{n}"]))
-            for p, lo, hi, _ in _ranks(counts[n], probs):
-                a, b = min(1.0, max(0.0, p - eps)), min(1.0, max(0.0, p + eps))
-                for r in (lo, hi):
-                    proposed[(n, r)] = [None if a <= 0 else sketch[a], None if b >= 1 else sketch[b], None, eps]
-    keys = list(proposed)
-    second = vals.agg(
-        F.lit(0).alias("_"),
-        *[F.percentile(n, probs).alias(f"p_{n}") for n in small_cols],
-        *[F.count_if(_below(F.col(n), proposed[(n, r)][0])).alias(f"b{i}") for i, (n, r) in enumerate(keys)],
-        *[F.count_if(_inside(F.col(n), *proposed[(n, r)][:2])).alias(f"c{i}") for i, (n, r) in enumerate(keys)],
-    ).first()
-    for n in small_cols:
-        result[n] = [float(v) for v in second[f"p_{n}"]]
-    brackets: dict[tuple[str, int], list] = {}
-    for i, (n, r) in enumerate(keys):
-        lo, hi, _, e = proposed[(n, r)]
-        b, c = second[f"b{i}"], second[f"c{i}"]
-        # A sketch bracket that misses its rank is reopened with a wider margin.
-        brackets[(n, r)] = [lo, hi, b, e] if b <= r < b + c else [None, None, 0, e * 4]
-    found: dict[tuple[str, int], float] = {}
-    # Brackets already known to hold at most max_local rows need no further pass.
-    ready = [k for i, k in enumerate(keys) if brackets[k][0:2] == proposed[k][0:2] and second[f"c{i}"] <= max_local]
-    if ready:
-        _resolve_locally(vals, ready, brackets, found)
-    while brackets:
-        spans = sorted({(n, b[0], b[1]) for (n, _), b in brackets.items()}, key=str)
-        stats = vals.agg(
-            *[
-                F.approx_count_distinct(F.when(_inside(F.col(n), lo, hi), F.col(n))).alias(f"d{i}")
-                for i, (n, lo, hi) in enumerate(spans)
-            ],
-            *[F.count_if(_inside(F.col(n), lo, hi)).alias(f"m{i}") for i, (n, lo, hi) in enumerate(spans)],
-        ).first()
-        span_stats = {span: (stats[f"d{i}"], stats[f"m{i}"]) for i, span in enumerate(spans)}
-        small, wide = [], []
-        for key, (lo, hi, _, _) in brackets.items():
-            d, m = span_stats[(key[0], lo, hi)]
-            (small if d <= max_local else wide).append((key, m))
-        if small:
-            _resolve_locally(vals, [k for k, _ in small], brackets, found)
-        if wide:
-            _narrow(vals, wide, brackets, accuracy)
-    for n in names:
-        if n in result:
-            continue
-        row = []
-        for _, lo, hi, frac in _ranks(counts[n], probs):
-            a, b = found[(n, lo)], found[(n, hi)]
-            row.append(a + (b - a) * frac)
-        result[n] = row
-    return result
-
-
-def _resolve_locally(vals: DataFrame, keys, brackets, found) -> None:
-    """Reads the ranked values from the ``(value, count)`` groups of small
-    brackets, all columns in one pass; the groups fetched are bounded by the
-    distinct values inside the brackets."""
-    by_col: dict[str, list[tuple]] = {}
-    for n, r in keys:
-        by_col.setdefault(n, []).append(tuple(brackets[(n, r)][:2]))
-    items = []
-    for n, spans in by_col.items():
-        inside = F.lit(False)
-        for lo, hi in set(spans):
-            inside = inside | _inside(F.col(n), lo, hi)
-        items.append(F.when(inside, F.struct(F.lit(n).alias("c"), F.col(n).alias("v"))))
-    long = vals.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("x"))
-    local: dict[str, list[tuple[float, int]]] = {}
-    for row in long.groupBy("x.c", "x.v").count().collect():
-        local.setdefault(row["c"], []).append((row["v"], row["count"]))
-    for n in local:
-        local[n].sort()
-    for n, r in keys:
-        lo, hi, below, _ = brackets[(n, r)]
-        pos = r - below
-        for v, c in local.get(n, []):
-            if (lo is not None and v < lo) or (hi is not None and v > hi):
-                continue
-            if pos < c:
-                found[(n, r)] = v
-                break
-            pos -= c
-        del brackets[(n, r)]
-
-
-def _narrow(vals: DataFrame, wide, brackets, accuracy: int) -> None:
-    """Shrinks wide brackets with a sketch over their rows, checked by counting."""
-    exprs, proposals, checks = [], {}, []
-    for i, ((n, r), m) in enumerate(wide):
-        lo, hi, below, eps = brackets[(n, r)]
-        frac = (r - below) / m
-        ps = [max(0.0, frac - eps), min(1.0, frac + eps)]
-        inside_val = F.when(_inside(F.col(n), lo, hi), F.col(n))
-        exprs.append(F.percentile_approx(inside_val, ps, accuracy).alias(f"a{i}"))
-    approx = vals.agg(*exprs).first()
-    for i, ((n, r), m) in enumerate(wide):
-        lo, hi, below, eps = brackets[(n, r)]
-        frac = (r - below) / m
-        new_lo, new_hi = approx[f"a{i}"]
-        new_lo = lo if frac - eps <= 0 else new_lo
-        new_hi = hi if frac + eps >= 1 else new_hi
-        proposals[i] = (new_lo, new_hi)
-        checks.append(F.count_if(_below(F.col(n), new_lo)).alias(f"b{i}"))
-        checks.append(F.count_if(_inside(F.col(n), new_lo, new_hi)).alias(f"c{i}"))
-    counted = vals.agg(*checks).first()
-    for i, ((n, r), _) in enumerate(wide):
-        new_lo, new_hi = proposals[i]
-        b, c = counted[f"b{i}"], counted[f"c{i}"]
-        if b <= r < b + c:
-            brackets[(n, r)][:3] = [new_lo, new_hi, b]
-        else:
-            # The sketch missed the rank: retry with a wider margin.
-            brackets[(n, r)][3] = min(1.0, brackets[(n, r)][3] * 4)
-
-
-def _inside(c: Column, lo: float | None, hi: float | None) -> Column:
-    cond = c.isNotNull()
-    if lo is not None:
-        cond = cond & (c >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (c <= F.lit(hi))
-    return cond
-
-
-def _below(c: Column, lo: float | None) -> Column:
-    if lo is None:
-        return F.lit(False)
-    return c < F.lit(lo)
+def _ranks(k: int, p: float) -> list[int]:
+    """The ranks among ``k`` values between which the ``p``-quantile lies."""
+    below = math.floor(p * (k - 1))
+    return [below, min(below + 1, k - 1)] if k else []
+
+
+def _divided(counted: DataFrame, spans: dict[tuple[str, float, float], int]) -> tuple[DataFrame, Column]:
+    """The counted values inside ``spans``, with the number of their ``span``, and the part
+    of it that each falls in."""
+    of_column = F.lit(None)
+    for name, group in groupby(sorted(spans, key=lambda s: s[0]), lambda s: s[0]):
+        span = F.lit(None)
+        for _, low, high in group:
+            inside = F.struct(F.lit(spans[(name, low, high)]).alias("span"), F.lit(low).alias("low"), F.lit(high).alias("high"))
+            span = F.when(F.col("v").between(low, high), inside).otherwise(span)
+        of_column = F.when(F.col("column") == name, span).otherwise(of_column)
+    rows = counted.withColumn("in", of_column).where("in is not null").select("column", "v", "n", "in.*")
+    return rows, F.floor((F.col("v") - F.col("low")) / (F.col("high") - F.col("low")) * PARTS)
+
+
+def _sums(counted: DataFrame, part: Column) -> dict[tuple[str, int], list[tuple[int, float, float, int]]]:
+    """Per column and span its parts in order, each with its lowest and highest value and
+    the number of rows."""
+    rows = counted.groupBy("column", "span", part.alias("part")).agg(F.min("v").alias("low"), F.max("v").alias("high"), F.sum("n").alias("n"))
+    out: dict[tuple[str, int], list[tuple[int, float, float, int]]] = {}
+    for r in sorted(rows.collect()):
+        out.setdefault((r.column, r.span), []).append((r.part, r.low, r.high, r.n))
+    return out
 
 
 def fences(q1: float, q3: float, k: float = 1.5) -> tuple[float, float]:
