@@ -6,8 +6,10 @@ column with ``inline`` - no join, no driver-side loop over the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,20 +79,47 @@ def pearson(a: str | Column, b: str | Column) -> Column:
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every ordered pair of columns with its pairwise-complete correlation.
+SUMS = ["n", "x", "y", "xx", "yy", "xy"]
+
+
+def _pair_sums(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each pair of columns ``i <= j``, over the rows where both have a value: the
+    number of rows and the sums of ``x``, ``y``, their squares and product.
+
+    Values count from the column's lowest one, so that large ones lose no digits.  Tasks
+    add up products of whole batches of rows and return one row per pair."""
+    lows = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    low = np.array([np.nan if v is None else v for v in lows], dtype=float)
+    upper = np.triu_indices(len(columns))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(SUMS), len(columns), len(columns)))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float) - low
+            there = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x)
+            total += [there.T @ there, x.T @ there, there.T @ x, (x * x).T @ there, there.T @ (x * x), x.T @ x]
+        parts = [*upper, *(t[upper] for t in total)]
+        yield pa.RecordBatch.from_arrays([pa.array(p) for p in parts], names=["i", "j", *SUMS])
 
-    Each unordered pair is one group of a long table, so the work is one
-    partially aggregated group-by with three small aggregates, whatever the
-    number of columns."""
+    values = df.select(*[F.col(c).cast("double") for c in columns])
+    sums = values.mapInArrow(add, "i long, j long, " + ", ".join(f"{s} double" for s in SUMS))
+    return sums.groupBy("i", "j").agg(*[F.sum(s).alias(s) for s in SUMS])
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every ordered pair of columns with its pairwise-complete Pearson correlation, as
+    :func:`pearson` defines it."""
     columns = list(columns)
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    items = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs
-    ]
-    r = df.select(F.inline(F.array(*items))).groupBy("a", "b").agg(pearson("x", "y").alias("r"))
-    same = F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r")
-    swapped = F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), "r")
-    both = F.when(F.col("a") == F.col("b"), F.array(same)).otherwise(F.array(same, swapped))
-    return r.select(F.inline(both))
+    sums = _pair_sums(df, columns)
+
+    def spread(squares: str, a: str, b: str) -> Column:
+        found = F.col(squares) - F.try_divide(F.col(a) * F.col(b), F.col("n"))
+        return F.when(F.abs(found) > 1e-13 * F.col(squares), found).otherwise(0.0)  # the rest is rounding
+
+    sxx, syy, sxy = spread("xx", "x", "x"), spread("yy", "y", "y"), spread("xy", "x", "y")
+    r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    names = F.array(*[F.lit(c) for c in columns])
+    one = F.struct(F.get(names, F.col("i")).alias("col_a"), F.get(names, F.col("j")).alias("col_b"), r.alias("r"))
+    other = F.struct(F.get(names, F.col("j")).alias("col_a"), F.get(names, F.col("i")).alias("col_b"), r.alias("r"))
+    return sums.select(F.inline(F.when(F.col("i") == F.col("j"), F.array(one)).otherwise(F.array(one, other))))
