@@ -40,42 +40,43 @@ def _tar_mode(path: str) -> str | None:
     return None
 
 
-def read_members(path: str, data: bytes) -> list[tuple[str, bytes]]:
-    """Regular-file members of one archive as ``(member path, bytes)``; raises if
-    the archive cannot be read in full."""
-    members: list[tuple[str, bytes]] = []
+def read_members(path: str, data: bytes) -> Iterator[tuple[str, bytes]]:
+    """Regular-file members of one archive as ``(member path, bytes)``, one at a time;
+    raises where the archive cannot be read on."""
     if path.endswith(".zip"):
         with zipfile.ZipFile(io.BytesIO(data)) as z:
             for info in z.infolist():
                 if not info.is_dir():
-                    members.append((info.filename, z.read(info)))
-        return members
+                    yield info.filename, z.read(info)
+        return
     with tarfile.open(fileobj=io.BytesIO(data), mode=_tar_mode(path)) as t:
         for m in t:
             if m.isfile():
                 f = t.extractfile(m)
-                members.append((m.name, f.read() if f is not None else b""))
+                yield m.name, f.read() if f is not None else b""
         t.fileobj.seek(t.offset)  # iteration also stops, without an error, at a damaged or missing header
         if t.fileobj.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):
             raise tarfile.ReadError("damaged or incomplete after the last readable member")
-    return members
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive_path", "member", "content", "size", "error"]
+    """Reads each archive twice: once to see that it can be read in full, and once to hand
+    out its members, so that only one of them is in memory."""
     for pdf in batches:
         extra = [c for c in pdf.columns if c not in ("path", "content")]
-        for i, (path, content) in enumerate(zip(pdf["path"], pdf["content"])):
+        for row in pdf.to_dict("records"):
+            path, data, own = row["path"], bytes(row["content"]), {c: row[c] for c in extra}
             try:
-                rows = [(path, name, data, len(data), None) for name, data in read_members(path, bytes(content))]
+                for _ in read_members(path, data):
+                    pass
             except Exception as exc:  # any failure means the archive is unreadable
-                msg = f"{type(exc).__name__}: {exc}".strip() or "unreadable archive"
-                rows = [(path, None, None, None, msg)]
-            if rows:
-                out = pd.DataFrame(rows, columns=cols)
-                for c in extra:
-                    out[c] = pdf[c].iloc[i]
-                yield out
+                message = f"{type(exc).__name__}: {exc}".strip() or "unreadable archive"
+                failed = {"archive_path": path, "member": None, "content": None, "size": None, "error": message}
+                yield pd.DataFrame([failed | own])
+                continue
+            for name, content in read_members(path, data):
+                member = {"archive_path": path, "member": name, "content": content, "size": len(content), "error": None}
+                yield pd.DataFrame([member | own])
 
 
 def unpack_archives(landed: DataFrame, keep_landed_at: bool = False) -> DataFrame:

@@ -185,12 +185,12 @@ def test_split_by_floor_prefix_matches_sql(spark, sf_small):
 
 def test_damaged_tar_is_an_error():
     whole = _tar([("a.dat", b"x" * 600), ("b.dat", b"y" * 600), ("c.dat", b"z" * 600)], "w")
-    assert len(read_members("ok.tar", whole)) == 3
+    assert len(list(read_members("ok.tar", whole))) == 3
     second = 512 + 1024
     damaged = whole[:second] + b"#" * 512 + whole[second + 512 :]  # made-up damage
     for data in (whole[:second], whole[: second + 100], damaged):
         with pytest.raises(tarfile.ReadError):
-            read_members("cut.tar", data)
+            list(read_members("cut.tar", data))
 
 
 def test_odd_lines_and_numbers(spark):
