@@ -22,7 +22,7 @@ from roomsense.operators import cleaning
 from roomsense.plans.cleaning import COMPLETE_COLUMNS
 from roomsense.plans.ingest import ingest
 from roomsense.schema import READING_COLUMNS
-from roomsense.sources.merge import merge_upsert, table_exists
+from roomsense.sources.merge import complete_tables, merge_upsert, read_merged
 
 DAY_COL = "day"
 
@@ -39,35 +39,37 @@ def upsert_readings(spark: SparkSession, store_path: str, batch: DataFrame) -> D
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*COMPLETE_COLUMNS)
+    return read_merged(spark, store_path).select(*COMPLETE_COLUMNS)
 
 
 def ingest_new_files(spark: SparkSession, landed: DataFrame, state_dir: str) -> int:
     """One ingest run over the landing area ``landed``: parses the files whose
-    path is not in the ledger, writes their readings to a new run folder, then
-    records the paths.  Returns the number of files taken."""
-    ledger = f"{state_dir}/ledger"
-    taken = landed
-    if table_exists(spark, ledger):
-        done = spark.read.parquet(ledger).select("path")
-        taken = landed.join(done, "path", "left_anti")
-    taken = taken.cache()
+    path no completed run has taken, writes their readings, and then their paths.
+    Returns the number of files taken.
+
+    A run counts once its list of paths is written to the end; that is one step, so a
+    run stopped before it leaves nothing visible, and one stopped after it is complete.
+    Archives that could not be read are in the list with their ``error``."""
+    done = _completed(spark, state_dir, "paths")
+    taken = landed.join(done.select("path"), "path", "left_anti") if done else landed
     n = taken.count()
     if n == 0:
-        taken.unpersist()
         return 0
     run = uuid.uuid4().hex
-    readings, _ = ingest(taken)
-    readings.write.mode("errorifexists").parquet(f"{state_dir}/readings/run={run}")
-    taken.select("path", F.lit(run).alias("run")).write.mode("append").parquet(ledger)
-    taken.unpersist()
+    readings, failed = ingest(taken)
+    readings.write.parquet(f"{state_dir}/readings/{run}")
+    errors = failed.groupBy(F.col("archive_path").alias("path")).agg(F.first("error").alias("error"))
+    taken.select("path").join(errors, "path", "left").write.parquet(f"{state_dir}/paths/{run}")
     return n
 
 
+def _completed(spark: SparkSession, state_dir: str, table: str) -> DataFrame | None:
+    """What completed runs have written to ``table``: ``readings`` or ``paths``."""
+    runs = complete_tables(spark, f"{state_dir}/paths")
+    return spark.read.parquet(*[f"{state_dir}/{table}/{run}" for run in runs]) if runs else None
+
+
 def read_ingested(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The readings of completed runs only."""
-    ledger = f"{state_dir}/ledger"
-    if not table_exists(spark, ledger):
-        return spark.createDataFrame([], spark.read.parquet(f"{state_dir}/readings").schema).select(*READING_COLUMNS)
-    runs = [r[0] for r in spark.read.parquet(ledger).select("run").distinct().collect()]
-    return spark.read.parquet(f"{state_dir}/readings").where(F.col("run").isin(runs)).select(*READING_COLUMNS)
+    """The readings of completed runs; None before the first."""
+    found = _completed(spark, state_dir, "readings")
+    return found.select(*READING_COLUMNS) if found else None

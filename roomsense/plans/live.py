@@ -38,7 +38,7 @@ from roomsense.plans.cleaning import CLEAN_COLUMNS
 from roomsense.plans.incremental import DAY_COL, upsert_readings
 from roomsense.schema import VALID_COLUMNS
 from roomsense.session import work_dir
-from roomsense.sources.merge import merge_upsert, replace_from, table_exists
+from roomsense.sources.merge import merge_upsert, merged_exists, read_merged, replace_from
 
 LOOK_BACK_DAYS = 7
 # Hourly and episode tables are small per day, so they are partitioned by month.
@@ -75,7 +75,7 @@ def last_before(
 ) -> DataFrame:
     """Per room of ``starts``, its last stored row with time before ``_from``
     (optionally among rows meeting ``where``)."""
-    if not table_exists(spark, path):
+    if not merged_exists(spark, path):
         return None
 
     def pick(stored: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def last_before(
         w = Window.partitionBy("room_number").orderBy(F.desc("date_time"))
         return cand.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_from")
 
-    table = spark.read.parquet(path).where(F.col("room_number").isNotNull())
+    table = read_merged(spark, path)
     near_from = lo_day - dt.timedelta(days=LOOK_BACK_DAYS)
     if partition_col == MONTH_COL:
         near_from = _month_start(near_from)
@@ -106,7 +106,7 @@ def refresh_valid_state(spark: SparkSession, store_path: str, state_path: str, b
     if bounds is None:
         return None
     lo_day, hi_day = bounds
-    stored = spark.read.parquet(store_path).where(F.col(DAY_COL) >= F.lit(lo_day))
+    stored = read_merged(spark, store_path).where(F.col(DAY_COL) >= F.lit(lo_day))
     fresh = (
         stored.join(starts, "room_number")
         .where(F.col("date_time") >= F.col("_from"))
@@ -139,7 +139,7 @@ def refresh_valid_state(spark: SparkSession, store_path: str, state_path: str, b
 
 
 def read_valid(spark: SparkSession, state_path: str) -> DataFrame:
-    state = spark.read.parquet(state_path).where(F.col("room_number").isNotNull())
+    state = read_merged(spark, state_path)
     return state.where(~F.col("spike") & F.col("nonzero") & ~F.coalesce(F.col("frozen"), F.lit(False))).select(
         *VALID_COLUMNS
     )
@@ -167,7 +167,7 @@ def refresh_clean_hourly(
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.parquet(clean_path).where(F.col("room_number").isNotNull()).select(*CLEAN_COLUMNS)
+    return read_merged(spark, clean_path).select(*CLEAN_COLUMNS)
 
 
 def refresh_episodes(spark: SparkSession, store_path: str, episodes_path: str, updates: DataFrame) -> None:
@@ -177,10 +177,10 @@ def refresh_episodes(spark: SparkSession, store_path: str, episodes_path: str, u
     rows = updates.withColumn(DAY_COL, F.to_date("date_time"))
     merge_upsert(spark, store_path, rows, ["room_number", "date_time"], DAY_COL, [F.col("src_file"), F.col("src_line")])
     starts = change_starts(rows)
-    if table_exists(spark, episodes_path):
+    if merged_exists(spark, episodes_path):
         # An episode still running within the gap of the change day can be
         # extended or split: recompute from its start.
-        open_eps = spark.read.parquet(episodes_path).where(F.col("room_number").isNotNull()).join(starts, "room_number")
+        open_eps = read_merged(spark, episodes_path).join(starts, "room_number")
         reach = F.timestamp_add("SECOND", F.lit(EPISODE_GAP_SECONDS), F.col("end"))
         open_eps = open_eps.where(reach >= F.col("_from")).groupBy("room_number").agg(F.min("start").alias("_ep"))
         starts = starts.join(open_eps, "room_number", "left").select(
@@ -191,13 +191,13 @@ def refresh_episodes(spark: SparkSession, store_path: str, episodes_path: str, u
     if bounds is None:
         return
     lo_day, _ = bounds
-    stored = spark.read.parquet(store_path).where(F.col(DAY_COL) >= F.lit(lo_day))
+    stored = read_merged(spark, store_path).where(F.col(DAY_COL) >= F.lit(lo_day))
     fresh = stored.join(starts, "room_number").where(F.col("date_time") >= F.col("_from")).drop("_from")
     eps = co2_episodes(fresh).withColumn(MONTH_COL, month_of("start"))
     replace_from(spark, episodes_path, eps, starts, "room_number", "start", MONTH_COL, _month_start(lo_day))
 
 
 def read_episodes(spark: SparkSession, episodes_path: str) -> DataFrame:
-    return spark.read.parquet(episodes_path).where(F.col("room_number").isNotNull()).select(
+    return read_merged(spark, episodes_path).select(
         "room_number", "start", "end", "readings", "max_co2"
     )

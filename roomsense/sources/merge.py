@@ -2,20 +2,24 @@
 
 A stored table is partitioned by a coarse column (a day, or a hash bucket of the
 key).  A merge reads only the partitions the new rows touch (partition pruning),
-decides the winners, cuts the lineage with a reliable checkpoint - the result may
-not depend on files it is about to replace - and rewrites just those partitions
-with dynamic partition overwrite.  Re-applying the same rows gives the same
-table, so a retried batch is harmless.
+decides the winners and writes just those partitions anew, beside the old ones.
+It then publishes a list that names the version of every partition, and readers
+follow the newest complete list.  A merge that is stopped at any point has changed
+nothing that readers see.  Re-applying the same rows gives the same table, so a
+retried batch is harmless.
+
+One merge at a time may write a table.  Replaced versions are not deleted.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from roomsense.session import work_dir
+from pyspark.sql.types import StructType
 
 BUCKETS = 64
 
@@ -25,31 +29,65 @@ def bucket_of(*cols: str, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-    )
+def _folder(spark: SparkSession, path: str) -> tuple:
+    """A folder's file system, its path there, and the names of what is in it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    place = hadoop.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, place, [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
+
+
+def complete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The tables in ``folder`` that were written to the end, in order of their names."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files, place, names = _folder(spark, folder)
+    return sorted(n for n in names if files.exists(hadoop.Path(hadoop.Path(place, n), "_SUCCESS")))
+
+
+def _current(spark: SparkSession, path: str):
+    """The newest complete list of the table's partitions: its ``name``, the ``version`` of
+    each partition and the table's ``columns``; None before the first merge."""
+    lists = complete_tables(spark, f"{path}/lists")
+    return spark.read.parquet(f"{path}/lists/{lists[-1]}").first() if lists else None
+
+
+def merged_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a merge into the table at ``path`` has been completed."""
+    return bool(complete_tables(spark, f"{path}/lists"))
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as the last completed merge left it."""
+    current = _current(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no completed merge at {path}")
+    schema = StructType.fromJson(json.loads(current.columns))
+    parts = [f"{path}/data/{version}/{part}" for part, version in current.versions.items()]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*parts).select(*schema.names)
 
 
 def _touched(updates: DataFrame, partition_col: str) -> list:
     return [r[0] for r in updates.select(partition_col).distinct().collect()]
 
 
-def _write(merged: DataFrame, path: str, partition_col: str) -> None:
-    work_dir(merged.sparkSession)
-    merged = merged.checkpoint(eager=True)
+def _write(merged: DataFrame, path: str, partition_col: str, touched: Sequence) -> None:
+    """Publishes ``merged`` in place of all rows in the ``touched`` partitions."""
+    spark = merged.sparkSession
+    current = _current(spark, path)
+    number = int(current.name.split("-")[0]) + 1 if current else 0
+    name = f"{number:09d}-{uuid.uuid4().hex[:8]}"
     # Rebalancing groups rows by partition value, so that a small partition is one file,
     # and splits a large one over several tasks.
-    (
-        merged.hint("rebalance", F.col(partition_col))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    rows = merged.hint("rebalance", F.col(partition_col))
+    rows.write.partitionBy(partition_col).parquet(f"{path}/data/version={name}")
+    gone = {f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in touched}
+    versions = {part: v for part, v in (current.versions.items() if current else ()) if part not in gone}
+    written = _folder(spark, f"{path}/data/version={name}")[2]
+    versions |= {part: f"version={name}" for part in written if part.startswith(f"{partition_col}=")}
+    listed = spark.createDataFrame([(name, versions, merged.schema.json())], "name string, versions map<string,string>, columns string")
+    listed.coalesce(1).write.parquet(f"{path}/lists/{name}")
 
 
 def merge_upsert(
@@ -58,19 +96,16 @@ def merge_upsert(
 ) -> None:
     """Keeps, per key, the first row by ``order`` among the stored rows and the
     updates.  ``updates`` must carry ``partition_col``, a function of the key."""
-    if not table_exists(spark, path):
-        w = Window.partitionBy(*keys).orderBy(*order)
-        first = updates.withColumn("_w", F.row_number().over(w)).where("_w = 1").drop("_w")
-        _write(first, path, partition_col)
-        return
-    touched = _touched(updates, partition_col)
-    if not touched:
-        return
-    stored = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
-    both = stored.unionByName(updates.select(*stored.columns))
+    both, touched = updates, []
+    if merged_exists(spark, path):
+        touched = _touched(updates, partition_col)
+        if not touched:
+            return
+        stored = read_merged(spark, path).where(F.col(partition_col).isin(touched))
+        both = stored.unionByName(updates.select(*stored.columns))
     w = Window.partitionBy(*keys).orderBy(*order)
     merged = both.withColumn("_w", F.row_number().over(w)).where("_w = 1").drop("_w")
-    _write(merged, path, partition_col)
+    _write(merged, path, partition_col, touched)
 
 
 def replace_from(
@@ -82,14 +117,12 @@ def replace_from(
 
     The table is partitioned by ``partition_col`` (a day); only days holding
     replaced or new rows are rewritten.  ``look_from`` is a lower bound of every
-    ``_from`` day, used to prune the scan.  A rewritten day left without rows
-    keeps one placeholder row (all values null) so that its old files are
-    replaced; readers drop rows with a null key.
+    ``_from`` day, used to prune the scan.
     """
-    if not table_exists(spark, path):
-        _write(new_rows, path, partition_col)
+    if not merged_exists(spark, path):
+        _write(new_rows, path, partition_col, [])
         return
-    stored = spark.read.parquet(path).where(F.col(partition_col) >= F.lit(look_from))
+    stored = read_merged(spark, path).where(F.col(partition_col) >= F.lit(look_from))
     marked = stored.join(starts.select(key, "_from"), key, "left")
     replaced = F.col("_from").isNotNull() & (F.col(time_col) >= F.col("_from"))
     old_days = marked.where(replaced).select(partition_col)
@@ -97,10 +130,4 @@ def replace_from(
     if not touched:
         return
     kept = marked.where(F.col(partition_col).isin(touched) & ~replaced).drop("_from")
-    merged = kept.unionByName(new_rows.select(*kept.columns))
-    placeholders = spark.createDataFrame([(d,) for d in touched], f"`{partition_col}` date").join(
-        merged.select(partition_col).distinct(), partition_col, "left_anti"
-    )
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in merged.schema.fields if f.name != partition_col]
-    merged = merged.unionByName(placeholders.select(*nulls, partition_col))
-    _write(merged, path, partition_col)
+    _write(kept.unionByName(new_rows.select(*kept.columns)), path, partition_col, touched)

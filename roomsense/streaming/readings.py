@@ -22,7 +22,7 @@ from roomsense.operators.episodes import latest_readings
 from roomsense.plans import live
 from roomsense.plans.incremental import DAY_COL
 from roomsense.schema import READINGS_SCHEMA
-from roomsense.sources.merge import bucket_of, merge_upsert
+from roomsense.sources.merge import bucket_of, merge_upsert, read_merged
 
 # Readings landing later than this after the end of their clock hour are late.
 ON_TIME_HOURS = 48
@@ -77,7 +77,7 @@ def start_room_status(stream: DataFrame, out_path: str, checkpoint: str, **kw) -
 
 
 def read_room_status(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select("room_number", "date_time", "CO2", co2_band("CO2").alias("color"))
+    return read_merged(spark, out_path).select("room_number", "date_time", "CO2", co2_band("CO2").alias("color"))
 
 
 def start_hourly_room_means(
@@ -120,7 +120,7 @@ def start_hourly_room_means(
             return
         merge_upsert(spark, rows_path, batch, ["src_file", "src_line"], DAY_COL, [F.col("date_time")])
         means = (
-            spark.read.parquet(rows_path)
+            read_merged(spark, rows_path)
             .where(F.col(DAY_COL).isin(days))
             .groupBy("room_number", "date_time", DAY_COL)
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("CO2").alias("mean_co2"), F.avg("tmp").alias("mean_tmp"))
@@ -133,7 +133,7 @@ def start_hourly_room_means(
 
 
 def read_hourly_room_means(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select("room_number", "date_time", "readings", "mean_co2", "mean_tmp")
+    return read_merged(spark, out_path).select("room_number", "date_time", "readings", "mean_co2", "mean_tmp")
 
 
 def start_co2_episodes(stream: DataFrame, store_path: str, out_path: str, checkpoint: str, **kw) -> StreamingQuery:
