@@ -14,14 +14,20 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsense.functions.rooms import floor_label
+from roomsense.functions.timecols import cyclical_encoding, season
+from roomsense.operators.cleaning import MAX_TEMPERATURE, MIN_TEMPERATURE
+from roomsense.operators.encoding import one_hot
+from roomsense.plans.cleaning import preprocess_readings_job
 from roomsense.plans.features import (
     BUILD_FEATURES_SQL,
     CYCLICAL,
     SEASON_COLUMNS,
+    SEASONS,
+    build_features,
     build_features_job,
     chronological_split,
     variant_inputs,
@@ -158,6 +164,50 @@ def forecast_next_temperature_job(spark: SparkSession, data_dir: str) -> DataFra
     return preds
 
 
+def next_hour_inputs(clean: DataFrame) -> DataFrame:
+    """One row per room with at least two rows in the clean hourly table: the features of
+    the hour after its latest row, all known by then, and that row's ``last_tmp``."""
+    hours = Window.partitionBy("room_number").orderBy("date_time")  # at most one row an hour
+    latest = F.row_number().over(Window.partitionBy("room_number").orderBy(F.desc("date_time"))) == 1
+    rows = clean.select("room_number", "date_time", "tmp", F.lag("tmp").over(hours).alias("tmp_lag_2"), latest.alias("latest"))
+    rows = rows.where(F.col("latest") & F.col("tmp_lag_2").isNotNull()).drop("latest")
+    rows = rows.withColumns({"date_time": F.timestamp_add("HOUR", F.lit(1), F.col("date_time")), "tmp_lag_1": F.col("tmp")})
+    rows = rows.withColumns({"season": season("date_time"), **cyclical_encoding("date_time")}).withColumnRenamed("tmp", "last_tmp")
+    return one_hot(rows, "season", SEASONS)
+
+
+def forecast_next_hour(clean: DataFrame, feats: DataFrame) -> DataFrame:
+    """Each room's temperature in the hour after its latest data, ``predicted`` by a model of
+    all feature rows, with the error to expect: the mean absolute error on the latest fifth
+    of the room's rows of a model that has not seen them.
+
+    Forecasts stay within plausible temperatures.  Without any feature rows the last
+    temperature is repeated."""
+    rows = write_table(chronological_split(one_hot(feats, "season", SEASONS)), "split_features")
+    inputs = next_hour_inputs(clean)
+    columns = VARIANTS["seasons"]
+    if rows.isEmpty():
+        predicted, tested = inputs.withColumn("predicted", F.col("last_tmp")), rows.withColumn("predicted", F.col("tmp"))
+    else:
+        predicted = forecaster(columns, "predicted").fit(rows).transform(inputs)
+        past = forecaster(columns, "predicted").fit(rows.where("split = 'train'"))
+        tested = past.transform(rows.where("split = 'test'"))
+    errors = tested.groupBy("room_number").agg(
+        F.count("*").alias("test_rows"), F.avg(F.abs(F.col("predicted") - F.col("tmp"))).alias("test_mae")
+    )
+    plausible = F.greatest(F.lit(MIN_TEMPERATURE), F.least(F.lit(MAX_TEMPERATURE), F.col("predicted")))
+    return predicted.join(errors, "room_number", "left").select(
+        "room_number", "date_time", "last_tmp", plausible.alias("predicted"),
+        F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"), "test_mae",
+    )
+
+
+def forecast_next_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to expect in every room in the hour after its latest data."""
+    clean = preprocess_readings_job(spark, data_dir)
+    return forecast_next_hour(clean, build_features(clean))
+
+
 def splice_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room: observed temperatures of the training part, then predictions."""
     rows, preds = forecast_next_temperature(spark, data_dir, fresh_path(spark, "forecast_models"))

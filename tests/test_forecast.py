@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,28 @@ def test_prediction_views_long_form(spark, sf_small):
     counts = {r.series: r["count"] for r in views.groupBy("series").count().collect()}
     assert set(counts) == {"actual", *FC.VARIANTS}
     assert len(set(counts.values())) == 1
+
+
+def test_next_hour_forecast_beats_the_last_value(spark, sf_small):
+    clean = FC.preprocess_readings_job(spark, sf_small)
+    feats = FE.build_features(clean)
+    got = {r.room_number: r for r in FC.forecast_next_hour(clean, feats).collect()}
+    series = {}
+    for r in clean.select("room_number", "date_time", "tmp").collect():
+        series.setdefault(r.room_number, []).append((r.date_time, r.tmp))
+    assert got.keys() == {room for room, rows in series.items() if len(rows) > 1}
+    for room, r in got.items():
+        time, tmp = max(series[room])
+        n = max(len(series[room]) - 2, 0)
+        assert (r.date_time, r.last_tmp) == (time + dt.timedelta(hours=1), tmp) and 10 <= r.predicted <= 50
+        assert r.test_rows == max(0, n - n * 4 // 5 - 1) and (r.test_mae is None) == (r.test_rows == 0)
+    naive = FE.chronological_split(feats).where("split = 'test'").agg(F.sum(F.abs(F.col("tmp") - F.col("tmp_lag_1")))).first()[0]
+    assert sum(r.test_mae * r.test_rows for r in got.values() if r.test_rows) <= naive
+
+
+def test_next_hour_forecast_without_a_history(spark, sf_small):
+    clean = FC.preprocess_readings_job(spark, sf_small)
+    newest = clean.groupBy("room_number").agg(F.sort_array(F.collect_list("date_time"), asc=False)[1].alias("from"))
+    short = clean.join(newest, "room_number").where("date_time >= from").drop("from")  # two rows a room
+    rows = FC.forecast_next_hour(short, FE.build_features(short)).collect()
+    assert rows and all(r.predicted == r.last_tmp and r.test_rows == 0 and r.test_mae is None for r in rows)
