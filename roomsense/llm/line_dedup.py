@@ -29,7 +29,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
@@ -43,22 +42,14 @@ MIN_WORDS = 30
 RUN_STARTS = 22
 #: What ends a sentence, at the end of a word.
 MARKS = (".", "!", "?")
-#: Words whose hashes a task remembers, and characters it takes at a time.
-KNOWN_WORDS = 500_000
+#: Characters a task takes at a time.
 CHUNK_CHARS = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _NONE = np.uint64((1 << 64) - 1)
-
-
-class WordHashes(dict):
-    """Hashes of words; the lowest bit tells whether the word ends a sentence."""
-
-    def __missing__(self, word: str) -> int:
-        value = xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) & ~1 | word.endswith(MARKS)
-        if len(self) < KNOWN_WORDS:
-            self[word] = value
-        return value
+_SPACE = np.array([chr(i).isspace() for i in range(128)] + [False] * 128)
+_MARK = np.array([chr(i) in MARKS for i in range(256)])
+_WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -68,6 +59,26 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Each value with all its bits spread over the whole."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words of ``texts``, whose lowest bit tells whether the word ends a
+    sentence; how many words come before each line break; and before the end of each text."""
+    coded = [(_WIDE_SPACE.sub(" ", t) if _WIDE_SPACE.search(t) else t).encode() for t in texts]
+    letters = np.frombuffer(b"\n".join([*coded, b""]), np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[letters], prepend=True, append=True))
+    starts, stops = edges[::2], edges[1::2]
+    upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * _powers(_BASE, len(letters))[:-1], dtype=np.uint64)])
+    hashes = _mixed((upto[stops] - upto[starts]) * _powers(pow(_BASE, -1, 1 << 64), len(letters))[starts])
+    hashes = hashes & ~np.uint64(1) | _MARK[letters[stops - 1]]
+    breaks = np.searchsorted(starts, np.flatnonzero(letters == 10))
+    return hashes, breaks, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in coded]))
+
+
 def _sliding(values: np.ndarray, width: int, best: Callable) -> np.ndarray:
     """``best`` (minimum or maximum) of every ``width`` neighbouring values."""
     reach = 1
@@ -85,24 +96,16 @@ def picked_runs(hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero((hashes == _sliding(least, RUN_STARTS, np.maximum)) & (hashes != _NONE))
 
 
-def lines_and_runs(texts: list[str], known: WordHashes, min_words: int) -> tuple[np.ndarray, ...]:
+def lines_and_runs(texts: list[str], min_words: int) -> tuple[np.ndarray, ...]:
     """The lines of ``texts`` and their picked runs of ``min_words`` words.
 
     Returns arrays of the text's number, the hash, the place and the number of words.  The
     place of a line is its number in the text, blank lines not counted; that of a run is
     ``~i`` if it begins at word ``i``, so runs have places below 0.
     """
-    words: list[str] = []
-    breaks, ends = [], []
-    for text in texts:
-        for line in text.split("\n"):
-            words += line.split()
-            breaks.append(len(words))
-        ends.append(len(words))
-    n = len(words)
-    ends = np.array(ends, np.int64)
+    hashes, breaks, ends = word_hashes(texts)
+    n = len(hashes)
     begins = np.concatenate([[0], ends[:-1]])
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, n)
     back = _powers(pow(_BASE, -1, 1 << 64), n)
     upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, n)[:n], dtype=np.uint64)])
 
@@ -118,9 +121,7 @@ def lines_and_runs(texts: list[str], known: WordHashes, min_words: int) -> tuple
 
     first = np.arange(max(n - min_words + 1, 0))
     of_word = np.repeat(np.arange(len(texts)), ends - begins)
-    runs = (upto[first + min_words] - upto[first]) * back[first]
-    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    runs ^= runs >> np.uint64(32)
+    runs = _mixed((upto[first + min_words] - upto[first]) * back[first])
     runs[of_word[first] != of_word[first + min_words - 1]] = _NONE
     picked = picked_runs(runs) if len(runs) else first
     return (
@@ -135,13 +136,12 @@ def _places(docs: DataFrame, min_words: int) -> DataFrame:
     """:func:`lines_and_runs` of ``docs`` (``doc_id``, ``version``, ``text``), a row each."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
             texts = batch.column(2).to_pylist()
             chunk = np.cumsum([len(t) for t in texts]) // CHUNK_CHARS
             for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chunk)) + 1):
                 if len(rows):
-                    of_text, *found = lines_and_runs(texts[rows[0] : rows[-1] + 1], known, min_words)
+                    of_text, *found = lines_and_runs(texts[rows[0] : rows[-1] + 1], min_words)
                     ids = batch.select([0, 1]).take(pa.array(of_text + rows[0]))
                     yield pa.RecordBatch.from_arrays([*ids.columns, *map(pa.array, found)], names=schema.names)
 
