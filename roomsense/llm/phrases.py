@@ -12,7 +12,7 @@ Some words lead so many suffixes that one task could not hold them.  Suffixes th
 such words are sent by as many words as it takes to reach another one.  Counts of phrases
 that are made of very frequent words only are then added up over tasks.
 
-Words are handled as 64-bit hashes.  In a vocabulary of ten million words, two share a hash
+Words are handled as 64-bit hashes, the most common ones as small numbers.  In a vocabulary of ten million words, two share a hash
 with a probability of about 3 in a million.
 """
 
@@ -37,14 +37,16 @@ TOP = 2_000
 UNKNOWN = "und"
 #: A word is very frequent if it leads more suffixes than this, or than this share of all.
 HEAVY_WORDS, HEAVY_SHARE = 1_000_000, 0.001
-#: Suffixes a task sorts, about; each takes 48 bytes.
-TASK_SUFFIXES = 2_000_000
+#: Suffixes a task sorts at once, about; each takes 48 bytes.
+TASK_SUFFIXES = 1_000_000
 #: Bits of the map of frequent words: 2 MB, however many words there are.  Words that share a
 #: bit with a frequent one are kept longer than needed, but counted exactly.
 MAP_BITS = 24
+#: Words with numbers of their own, by which suffixes take a third of the space.
+NUMBERED = 65_000
 #: Distinct words that a task counts before it passes the counts on, and bytes of text whose
 #: suffixes it gathers at once.
-HELD_WORDS, HELD_BYTES = 300_000, 8_000_000
+HELD_WORDS, HELD_BYTES = 300_000, 5_000_000
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(bytes(range(65, 91)) + _ENDS + b"\t", bytes(range(97, 123)) + b"\n" * len(_ENDS) + b" ")
@@ -58,20 +60,8 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def word_hash(word: bytes) -> int:
-    """A hash of a word, as a signed number above or below ``GAP`` and ``END``."""
-    value = xxhash.xxh64_intdigest(word) - (1 << 63)
-    return value if value not in (GAP, END) else value + 2
-
-
-class Hashes(dict):
-    """Word hashes by word, found when first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > HELD_WORDS:
-            self.clear()
-            self.update({b"": GAP, b"\n": END})
-        self[word] = value = word_hash(word)
-        return value
+    """A hash of a word, as a signed number."""
+    return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -120,16 +110,33 @@ def frequent_map(words: DataFrame, least: int) -> np.ndarray:
     return bits.ravel()
 
 
-def is_frequent(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = (hashes.view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+class Keys(dict):
+    """The key of each word: its number from 2 on if it is one of the ``numbered`` hashes, else
+    its hash; ``END`` if it is not in the map of frequent words."""
+
+    def __init__(self, numbered: list[int], frequent: np.ndarray):
+        self.numbers = {value: k for k, value in enumerate(numbered, start=2)}
+        self.frequent = frequent.tobytes()
+        self.update({b"": GAP, b"\n": END})
+
+    def of_hash(self, value: int) -> int:
+        return self.numbers.get(value, value)
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > HELD_WORDS:
+            self.clear()
+            self.update({b"": GAP, b"\n": END})
+        value = word_hash(word)
+        place = (value & (1 << 64) - 1) >> 64 - MAP_BITS
+        self[word] = key = self.of_hash(value) if self.frequent[place >> 3] >> (place & 7) & 1 else END
+        return key
 
 
-def suffixes(hashes: np.ndarray) -> np.ndarray:
+def suffixes(keys: np.ndarray) -> np.ndarray:
     """``MAX_WORDS`` words in columns for each place where at least two follow one another;
     ``GAP`` where the piece has ended."""
-    padded = np.concatenate([hashes, np.full(MAX_WORDS, END)])
-    rows = np.stack([padded[k : k + len(hashes)] for k in range(MAX_WORDS)], axis=1)
+    padded = np.concatenate([keys, np.full(MAX_WORDS, END)])
+    rows = np.stack([padded[k : k + len(keys)] for k in range(MAX_WORDS)], axis=1)
     ended = np.logical_or.accumulate(rows == END, axis=1)
     rows[ended] = GAP
     return rows[~ended[:, 1]]
@@ -155,38 +162,48 @@ def routing(rows: np.ndarray, heavy: np.ndarray) -> np.ndarray:
     return _mixed(leading)
 
 
-def gather_suffixes(docs: DataFrame, frequent: np.ndarray, heavy: dict[str, list[int]], tasks: int) -> DataFrame:
+def pack(numbers: np.ndarray) -> bytes:
+    """An array of numbers, compressed.  Their first bytes come first, then their second
+    ones, and so on: most numbers are small."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    """The array that :func:`pack` has compressed."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def gather_suffixes(docs: DataFrame, frequent: np.ndarray, numbered: list[int], heavy: dict[str, list[int]], tasks: int) -> DataFrame:
     """The suffixes of ``docs``, packed by ``lang`` and ``task``, with how often each occurs
     in a part of the text.  A word that is not ``frequent`` ends a piece."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent)  # 2 MB
-    heavy = {lang: np.array(hashes, dtype=np.int64) for lang, hashes in heavy.items()}
+    tables = docs.sparkSession.sparkContext.broadcast((numbered, frequent))  # 3 MB
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Hashes({b"": GAP, b"\n": END})
+        keys = Keys(*tables.value)
         held: dict[str, list[np.ndarray]] = {}
         size = 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = words_of(text)
-                hashes = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                hashes = hashes[hashes != GAP]
-                hashes[~is_frequent(hashes, frequent.value)] = END
-                held.setdefault(lang, []).extend([hashes, np.array([END])])
+                found = np.fromiter(map(keys.__getitem__, words), np.int64, len(words))
+                held.setdefault(lang, []).extend([found[found != GAP], np.array([END])])
                 size += len(text)
                 if size > HELD_BYTES:
-                    yield from packed(held)
+                    yield from packed(held, keys)
                     size = 0
-        yield from packed(held)
+        yield from packed(held, keys)
 
-    def packed(held: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
+    def packed(held: dict[str, list[np.ndarray]], keys: Keys) -> Iterator[pa.RecordBatch]:
         for lang, parts in held.items():
             rows = suffixes(np.concatenate(parts))
             if not len(rows):
                 continue
-            sent_by = routing(rows, heavy.get(lang, np.zeros(0, np.int64))) >> np.uint64(32)
-            keys = sent_by << np.uint64(32) | _mixed(rows) >> np.uint64(32)
-            order = np.argsort(keys)
+            sent_by = routing(rows, np.array([keys.of_hash(h) for h in heavy.get(lang, [])], dtype=np.int64)) >> np.uint64(32)
+            # Equal suffixes come together, and so do those with three words in common.
+            alike = _mixed(rows[:, :3]) >> np.uint64(48) << np.uint64(16) | _mixed(rows) >> np.uint64(48)
+            order = np.argsort(sent_by << np.uint64(32) | alike)
             rows = rows[order]
             first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1)))
             counts = np.diff(first, append=len(rows)).astype("<i4")
@@ -197,8 +214,8 @@ def gather_suffixes(docs: DataFrame, frequent: np.ndarray, heavy: dict[str, list
             columns = [
                 pa.array([lang] * len(spans), pa.string()),
                 pa.array(task[starts]),
-                pa.array([compress(np.ascontiguousarray(rows[a:b].T).tobytes()) for a, b in spans], pa.binary()),
-                pa.array([compress(counts[a:b].tobytes()) for a, b in spans], pa.binary()),
+                pa.array([pack(rows[a:b].T) for a, b in spans], pa.binary()),
+                pa.array([pack(counts[a:b]) for a, b in spans], pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "task", "suffixes", "counts"])
         held.clear()
@@ -244,18 +261,22 @@ def count_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST_COUNT) -
     heavy: dict[str, list[int]] = {}
     for row in words.where(F.col("n") > limit).select("lang", "hash").collect():  # fewer than total / limit
         heavy.setdefault(row.lang, []).append(row.hash)
-    packed = gather_suffixes(docs, frequent_map(words, least), heavy, 1 + total // TASK_SUFFIXES)
-    sets = {lang: frozenset(hashes) for lang, hashes in heavy.items()}
+    common = words.groupBy("hash").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "hash").limit(NUMBERED)
+    numbered = [row.hash for row in common.collect()]
+    packed = gather_suffixes(docs, frequent_map(words, least), numbered, heavy, 1 + total // TASK_SUFFIXES)
+    numbers = {value: k for k, value in enumerate(numbered, start=2)}
+    sets = {lang: frozenset(numbers.get(h, h) for h in hashes) for lang, hashes in heavy.items()}
+    hash_of = docs.sparkSession.sparkContext.broadcast(np.array([GAP, END, *numbered], dtype=np.int64))
 
     def count(part: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor().decompress
         lang = part.column("lang")[0].as_py()
-        rows = [np.frombuffer(unpack(b.as_py()), "<i8").reshape(MAX_WORDS, -1) for b in part.column("suffixes")]
-        counts = [np.frombuffer(unpack(b.as_py()), "<i4") for b in part.column("counts")]
+        rows = [unpack(b.as_py(), "<i8").reshape(MAX_WORDS, -1) for b in part.column("suffixes")]
+        counts = [unpack(b.as_py(), "<i4") for b in part.column("counts")]
         found = list(sort_suffixes(np.concatenate(rows, axis=1), np.concatenate(counts), least, sets.get(lang, frozenset())))
+        known = hash_of.value
         columns = [
             pa.array([lang] * len(found), pa.string()),
-            pa.array([hashes for hashes, _ in found], pa.list_(pa.int64())),
+            pa.array([[known[k] if 0 <= k < len(known) else k for k in keys] for keys, _ in found], pa.list_(pa.int64())),
             pa.array([n for _, n in found], pa.int64()),
         ]
         return pa.Table.from_arrays(columns, names=["lang", "hashes", "a"])
