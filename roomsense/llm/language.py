@@ -49,13 +49,14 @@ def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     from a random place in each: 400 KB a language, which the driver collects.
     """
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    rates = known.groupBy(F.col("lang").alias("of")).agg((F.lit(4.0 * SAMPLE_TEXTS) / F.count("*")).alias("rate"))
-    draw = unit_hash(F.col("doc_id"), seed=SEED)
+    counts = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
+    if not counts:
+        return {}
+    rate = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, 4.0 * SAMPLE_TEXTS / n)))
     place = F.floor(unit_hash(F.col("doc_id"), seed=SEED + 1) * F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)))
     passages = (
-        known.join(rates, F.col("lang") == F.col("of"))
-        .withColumn("draw", draw)
-        .where("draw <= rate")
+        known.withColumn("draw", unit_hash(F.col("doc_id"), seed=SEED))
+        .where(F.col("draw") <= rate[F.col("lang")])  # before any shuffle: few rows of a language are left
         .select("lang", "draw", F.substring("text", place.cast("int") + 1, F.lit(PASSAGE_CHARS)).alias("passage"))
         .distinct()
         .withColumn("k", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage")))
@@ -104,7 +105,8 @@ def language_column(text: Column, languages: dict[str, bytes]) -> Column:
         for part in texts:
             yield pd.DataFrame([classifier.classify(t) for t in part], columns=["lang", "margin"])
 
-    return of(text)
+    # Spark copies a deterministic function into every expression that reads its result.
+    return of.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, languages: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:

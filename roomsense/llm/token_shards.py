@@ -37,6 +37,8 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 #: Pieces of text whose ids a worker remembers before it forgets the newer half; about 200 MB.
 REMEMBERED = 1_000_000
+#: Of these, the pieces it keeps when its task has ended: those met first, mostly common words.
+KEPT = 50_000
 NO_ID = -(1 << 63)
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -79,6 +81,10 @@ class Encoder:
         self.known.update((piece, self.known[word] + self.known[marks]) for piece, (word, marks) in marked.items())
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
+    def forget(self) -> None:
+        """Frees most of the memory of pieces, for whatever the worker does next."""
+        self.known = dict(islice(self.known.items(), KEPT))
+
     def _learn(self, pieces: list[str]) -> None:
         """Remembers the ids of ``pieces``.  Words are encoded together, one on a line,
         and told apart by the line breaks' ids; all else is encoded piece by piece."""
@@ -194,6 +200,7 @@ def write_token_shards(docs: DataFrame, folder: str, vocabulary: str, end_id: in
                     doc_ids += [NO_ID if i is None else i for i in part.column(0).to_pylist()]
             writer.add(np.array(doc_ids, dtype="<i8").tobytes())
             writer.finish()
+        encoder.forget()
         row = [shard, f"{folder}/{name}", len(doc_ids), size // len(end), doc_ids[0], doc_ids[-1], encoder.wide]
         yield pa.RecordBatch.from_pylist([dict(zip(SHARDS.split(), row, strict=True))])
 
