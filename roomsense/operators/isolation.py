@@ -14,7 +14,9 @@ steps:
    and returns ``s = 2 ** (-mean path length / c(sample_size))``.
 
 The cut ``q`` is the exact ``1 - contamination`` quantile of the scores, and
-``anomaly_score = q - s`` (negative means outlier).
+``anomaly_score = q - s`` (negative means outlier).  Equal feature rows are counted
+before they are scored, and only the counted scores are stored to find the cut.  The
+rows themselves are scored as they are read, so no copy of the table is made.
 """
 
 from __future__ import annotations
@@ -27,13 +29,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomsense.operators.quantiles import exact_quantiles
-from roomsense.sources.store import write_table
+from roomsense.operators.quantiles import counted_quantiles
+from roomsense.sources.store import scratch_table
 
 FOREST_FEATURES = ["CO2", "tmp", "vis", "hum", "VOC"]
 N_TREES = 100
 SAMPLE_SIZE = 256
 SEED = 42
+# Rows scored at once: their places in all trees fit in a core's cache.
+SCORED_ROWS = 1_000
 # Share of rows judged outliers by the cleaning job and by the exploratory reports.
 PIPELINE_CONTAMINATION = 0.075
 REPORT_CONTAMINATION = 0.0075
@@ -133,80 +137,93 @@ def fit_forest(
 
 
 class Forest:
-    """Node arrays of a fitted forest, padded to one row per tree."""
+    """The nodes of all trees in one set of arrays.
+
+    A leaf leads to itself, so that every row takes the same number of steps, and
+    ``path`` holds its depth plus the average path of the rows left in it."""
 
     def __init__(self, nodes: pd.DataFrame, sample_size: int):
-        trees = sorted(nodes["tree"].unique())
-        width = int(nodes.groupby("tree").size().max())
-        shape = (len(trees), width)
-        self.feature = np.full(shape, -1, dtype=np.int64)
-        self.threshold = np.zeros(shape)
-        self.left = np.zeros(shape, dtype=np.int64)
-        self.right = np.zeros(shape, dtype=np.int64)
-        self.size = np.zeros(shape)
-        for i, t in enumerate(trees):
-            part = nodes[nodes["tree"] == t].sort_values("node")
-            k = len(part)
-            self.feature[i, :k] = part["feature"].to_numpy()
-            self.threshold[i, :k] = part["threshold"].to_numpy()
-            self.left[i, :k] = part["left"].to_numpy()
-            self.right[i, :k] = part["right"].to_numpy()
-            self.size[i, :k] = part["size"].to_numpy()
+        nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
+        self.roots = np.flatnonzero(nodes["node"].to_numpy() == 0)
+        first = np.repeat(self.roots, np.diff([*self.roots, len(nodes)]))
+        here, feature = np.arange(len(nodes)), nodes["feature"].to_numpy()
+        inner = feature >= 0
+        left = np.where(inner, first + nodes["left"].to_numpy(), here)
+        right = np.where(inner, first + nodes["right"].to_numpy(), here)
+        self.children = np.column_stack([left, right]).ravel()
+        self.feature = np.where(inner, feature, 0)
+        self.threshold = nodes["threshold"].to_numpy(dtype=float)
+        depth = np.zeros(len(nodes))
+        level, self.steps = self.roots, 0
+        while len(level := level[inner[level]]):
+            below = np.concatenate([left[level], right[level]])
+            depth[below] = np.tile(depth[level], 2) + 1
+            level, self.steps = below, self.steps + 1
+        self.path = depth + np.array([average_path(n) for n in nodes["size"]])
         self.norm = average_path(sample_size)
-        self.max_depth = int(np.ceil(np.log2(max(sample_size, 2)))) + 1
-        self.leaf_path = np.vectorize(average_path)(self.size)
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """s in (0, 1] for each row of ``x`` (n_rows, n_features); all trees are
         walked together, one tree level per step."""
-        n, n_trees = len(x), self.feature.shape[0]
-        trees = np.arange(n_trees)[None, :]
-        rows = np.arange(n)[:, None]
-        node = np.zeros((n, n_trees), dtype=np.int64)
-        depth = np.zeros((n, n_trees))
-        for _ in range(self.max_depth):
-            feat = self.feature[trees, node]
-            inner = feat >= 0
-            if not inner.any():
-                break
-            value = x[rows, np.where(inner, feat, 0)]
-            go_left = value < self.threshold[trees, node]
-            nxt = np.where(go_left, self.left[trees, node], self.right[trees, node])
-            node = np.where(inner, nxt, node)
-            depth += inner
-        mean = (depth + self.leaf_path[trees, node]).mean(axis=1)
-        return np.power(2.0, -mean / self.norm) if self.norm > 0 else np.ones(n)
-
-
-def score_column(forest: Forest, features: Sequence[str], spark) -> Column:
-    """A pandas UDF column scoring rows with the broadcast forest."""
-    shared = spark.sparkContext.broadcast(forest)
-
-    @F.pandas_udf("double")
-    def isolation_score(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        return pd.Series(shared.value.score(x))
-
-    return isolation_score(*[F.col(c) for c in features])
-
-
-def isolation_scores(
-    df: DataFrame, contamination: float = PIPELINE_CONTAMINATION, features: Sequence[str] = FOREST_FEATURES,
-    trees: int = N_TREES, sample_size: int = SAMPLE_SIZE, seed: int = SEED,
-) -> DataFrame:
-    """``df`` plus ``anomaly_score`` (negative for the ``contamination`` share of
-    most isolated rows).  Rows are scored once; the scored table is written to
-    the work folder and both the cut and the result read it."""
-    nodes = fit_forest(df, features, trees, sample_size, seed)
-    forest = Forest(nodes, min(sample_size, max(int(nodes.loc[nodes["node"] == 0, "size"].max()), 1)))
-    spark = df.sparkSession
-    # Scoring is the costly Python step: spread it when the input arrives in
-    # fewer partitions than there are cores.
-    cores = spark.sparkContext.defaultParallelism
-    source = df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-    scored = write_table(source.withColumn("_s", score_column(forest, features, spark)), "isolation_scores")
-    q = exact_quantiles(scored, {"s": F.col("_s")}, [1.0 - contamination])["s"][0]
-    return scored.withColumn("anomaly_score", F.lit(q) - F.col("_s")).drop("_s")
+        if self.norm <= 0:
+            return np.ones(len(x))
+        values = np.ascontiguousarray(x, dtype=float).ravel()
+        row = (np.arange(len(x)) * x.shape[1])[:, None]
+        node = np.tile(self.roots, (len(x), 1))
+        for _ in range(self.steps):
+            goes_right = ~(values.take(row + self.feature.take(node)) < self.threshold.take(node))
+            node = self.children.take(2 * node + goes_right)
+        return np.power(2.0, -self.path.take(node).mean(axis=1) / self.norm)
+
+
+class OutlierJudge:
+    """A forest fitted to the rows of ``df``, with the cut that marks the ``contamination``
+    share of most isolated ones.
+
+    ``scores`` counts the rows of each score (``column``, ``v``, ``n``)."""
+
+    def __init__(
+        self, df: DataFrame, contamination: float = PIPELINE_CONTAMINATION, features: Sequence[str] = FOREST_FEATURES,
+        trees: int = N_TREES, sample_size: int = SAMPLE_SIZE, seed: int = SEED,
+    ):
+        self.features = list(features)
+        nodes = fit_forest(df, features, trees, sample_size, seed)
+        forest = Forest(nodes, min(sample_size, max(int(nodes.loc[nodes["node"] == 0, "size"].max()), 1)))
+        self.forest = df.sparkSession.sparkContext.broadcast(forest)
+        alike = df.groupBy(*self.features).agg(F.count("*").alias("rows"))
+        scored = alike.select(self.isolation().alias("v"), "rows")
+        counts = scored.groupBy(F.lit("score").alias("column"), "v").agg(F.sum("rows").alias("n"))
+        self.scores = scratch_table(counts, "isolation-scores")
+        self.cut = counted_quantiles(self.scores, ["score"], [1.0 - contamination])["score"][0]
+
+    def isolation(self) -> Column:
+        """How isolated a row is, from 0 to 1."""
+        forest = self.forest
+
+        @F.pandas_udf("double")
+        def isolation_score(*cols: pd.Series) -> pd.Series:
+            x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
+            parts = [forest.value.score(x[i : i + SCORED_ROWS]) for i in range(0, len(x), SCORED_ROWS)]
+            return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+
+        # Spark would otherwise copy the function into every filter on its result.
+        return isolation_score.asNondeterministic()(*self.features)
+
+    def anomaly_score(self) -> Column:
+        """Negative for outliers."""
+        return F.lit(self.cut) - self.isolation()
+
+    def tally(self) -> DataFrame:
+        """One row: the number of ``outliers`` and of ``normal`` rows."""
+        outlier = F.lit(self.cut) - F.col("v") < 0
+        rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("long")
+        return self.scores.agg(rows(outlier).alias("outliers"), rows(~outlier).alias("normal"))
+
+
+def isolation_scores(df: DataFrame, contamination: float = PIPELINE_CONTAMINATION, **kw) -> DataFrame:
+    """``df`` plus ``anomaly_score`` (negative for the ``contamination`` share of most
+    isolated rows).  Rows are scored each time the result is read."""
+    return df.withColumn("anomaly_score", OutlierJudge(df, contamination, **kw).anomaly_score())
 
 
 def isolation_filter(df: DataFrame, contamination: float = PIPELINE_CONTAMINATION, **kw) -> DataFrame:

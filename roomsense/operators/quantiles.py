@@ -37,7 +37,12 @@ def value_counts(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact quantiles ``probs`` of each named numeric expression, over its non-null values:
     ``{name: [q for p in probs]}``, with ``None`` for a column without values."""
-    counted = value_counts(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    return counted_quantiles(value_counts(df, columns), list(columns), probs)
+
+
+def counted_quantiles(counts: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """As :func:`exact_quantiles`, from values that are counted already (``column``, ``v``, ``n``)."""
+    counted = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Grows with the value, so that each part is a span of values.
         part = F.floor(F.signum("v") * F.log1p(F.abs("v")) * FIRST_PARTS)

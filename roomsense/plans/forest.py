@@ -17,6 +17,7 @@ from roomsense.operators.isolation import (
     FOREST_FEATURES,
     PIPELINE_CONTAMINATION,
     REPORT_CONTAMINATION,
+    OutlierJudge,
     isolation_filter,
     isolation_scores,
 )
@@ -26,7 +27,7 @@ from roomsense.plans.reports import anomaly_report
 from roomsense.schema import BAND_COLORS, POOLED_MEASURES
 from roomsense.session import fresh_path
 from roomsense.sources.export import read_csv, write_csv
-from roomsense.sources.store import write_table
+from roomsense.sources.store import scratch_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +41,7 @@ def isolation_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_tally_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = isolation_scores(complete(spark, data_dir), PIPELINE_CONTAMINATION)
-    return scored.agg(
-        F.count_if(F.col("anomaly_score") < 0).alias("outliers"),
-        F.count_if(F.col("anomaly_score") >= 0).alias("normal"),
-    )
+    return OutlierJudge(complete(spark, data_dir), PIPELINE_CONTAMINATION).tally()
 
 
 def preprocess_with_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +61,9 @@ def archives_to_clean_table_job(spark: SparkSession, data_dir: str) -> DataFrame
     without the forest's outliers, written as CSV and returned as read back.
     Unreadable archives and the number of outliers are logged."""
     readings = cleaning.complete_readings(ingest_sensor_logs_job(spark, data_dir))
-    scored = isolation_scores(readings, PIPELINE_CONTAMINATION)
-    log.warning("removed %d readings as outliers", scored.where("anomaly_score < 0").count())
-    clean = _cleaned(scored.where("anomaly_score >= 0").drop("anomaly_score"))
+    judge = OutlierJudge(readings, PIPELINE_CONTAMINATION)
+    log.warning("removed %d readings as outliers", judge.tally().first()["outliers"])
+    clean = _cleaned(readings.withColumn("anomaly_score", judge.anomaly_score()).where("anomaly_score >= 0").drop("anomaly_score"))
     path = fresh_path(spark, "clean_hourly_csv")
     write_csv(clean, path)
     return read_csv(spark, path, clean.schema)
@@ -75,7 +72,7 @@ def archives_to_clean_table_job(spark: SparkSession, data_dir: str) -> DataFrame
 def _scored_for_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["device_id", "src_file", "src_line"]
     rows = complete(spark, data_dir).select("room_number", "date_time", *keys, *FOREST_FEATURES)
-    return isolation_scores(rows, REPORT_CONTAMINATION)
+    return scratch_table(isolation_scores(rows, REPORT_CONTAMINATION), "scored-readings")
 
 
 def rooms_before_and_after(scored: DataFrame) -> DataFrame:
@@ -135,7 +132,7 @@ def _profiles(df: DataFrame, method: str) -> DataFrame:
 def compare_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means after forest cleaning (report contamination) beside means after the
     IQR chain, both starting from the complete readings."""
-    base = write_table(complete(spark, data_dir), "complete_readings")
-    forest = isolation_filter(base, 0.0075)
+    base = complete(spark, data_dir)
+    forest = isolation_filter(base, REPORT_CONTAMINATION).select("date_time", *POOLED_MEASURES)
     iqr = outliers.iqr_chain(base)
-    return _profiles(forest, "isolation_forest").unionByName(_profiles(iqr, "iqr_chain"))
+    return _profiles(scratch_table(forest, "kept-readings"), "isolation_forest").unionByName(_profiles(iqr, "iqr_chain"))
