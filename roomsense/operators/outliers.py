@@ -87,6 +87,15 @@ def iqr_chain(df: DataFrame, columns: Sequence[str] = IQR_CHAIN_COLUMNS, return_
     return current
 
 
+def in_chain(df: DataFrame, columns: Sequence[str] = IQR_CHAIN_COLUMNS) -> Column:
+    """Whether :func:`iqr_chain` keeps a row of ``df``; never null."""
+    kept = F.lit(True)
+    for c in columns:
+        _, _, lo, hi = iqr_fences(df.where(kept), [c])[c]
+        kept = kept & (F.lit(False) if lo is None else F.coalesce(within(df, c, lo, hi), F.lit(False)))
+    return kept
+
+
 def outlier_counts(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
     """Per column: q1, q3, fences and the number of rows strictly outside them,
     each column judged on the whole table."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomsense.functions.measures import parse_decimal
 from roomsense.operators.quantiles import exact_quantiles
 
 
@@ -51,6 +52,36 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     )
 
 
+def describe_non_numeric(df: DataFrame) -> DataFrame:
+    """Per column that is not numeric: its type, values and different values, the smallest,
+    largest and most frequent one (ties to the smallest), and how many text values are
+    plain decimal numbers.
+
+    Values are compared as text by code point; times are written so that this is their
+    order.  Equal values are counted first, so a frequent one costs a row per task."""
+    others = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if not isinstance(f.dataType, T.NumericType)]
+    names = df.sparkSession.createDataFrame(others, "column string, type string")
+    if not others:
+        return names.selectExpr(
+            "*", "0L count", "0L distinct_values", "'' smallest", "'' largest", "'' top", "0L top_count", "0L numbers"
+        )
+    items = [
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("v"), F.lit(kind == "string").alias("text"))
+        for c, kind in others
+    ]
+    counted = df.select(F.inline(F.array(*items))).where("v is not null").groupBy("column", "text", "v").agg(F.count("*").alias("n"))
+    number = F.col("text") & parse_decimal("v").isNotNull()
+    found = counted.groupBy("column").agg(
+        F.sum("n").alias("count"), F.count("*").alias("distinct_values"), F.min("v").alias("smallest"), F.max("v").alias("largest"),
+        F.min(F.struct(-F.col("n"), F.col("v").alias("v"))).alias("first"), F.max("n").alias("top_count"),
+        F.sum(F.when(number, F.col("n")).otherwise(0)).alias("numbers"),
+    )
+    out = names.join(found, "column", "left").fillna(0, ["count", "distinct_values", "top_count", "numbers"])
+    return out.select(
+        "column", "type", "count", "distinct_values", "smallest", "largest", F.col("first.v").alias("top"), "top_count", "numbers"
+    )
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Per column, the rows where it is null."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
@@ -82,13 +113,15 @@ def pearson(a: str | Column, b: str | Column) -> Column:
 SUMS = ["n", "x", "y", "xx", "yy", "xy"]
 
 
-def _pair_sums(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pair_sums(df: DataFrame, columns: Sequence[str], lows: Sequence[float] | None = None) -> DataFrame:
     """For each pair of columns ``i <= j``, over the rows where both have a value: the
     number of rows and the sums of ``x``, ``y``, their squares and product.
 
-    Values count from the column's lowest one, so that large ones lose no digits.  Tasks
-    add up products of whole batches of rows and return one row per pair."""
-    lows = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    Values count from ``lows``, or else from each column's lowest one, so that large ones
+    lose no digits.  Tasks add up products of whole batches of rows and return one row per
+    pair."""
+    if lows is None:
+        lows = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in columns]).first()
     low = np.array([np.nan if v is None else v for v in lows], dtype=float)
     upper = np.triu_indices(len(columns))
 
@@ -111,7 +144,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every ordered pair of columns with its pairwise-complete Pearson correlation, as
     :func:`pearson` defines it."""
     columns = list(columns)
-    sums = _pair_sums(df, columns)
+    sums = pair_sums(df, columns)
 
     def spread(squares: str, a: str, b: str) -> Column:
         found = F.col(squares) - F.try_divide(F.col(a) * F.col(b), F.col("n"))

@@ -1,26 +1,24 @@
-"""Next-hour temperature forecasts with MLlib.
+"""Room temperature forecasts by linear regression.
 
 Every room's series is split in time (first 80 % + 1 rows train, rest test) and
-one model is fitted over all rooms' training rows: a ``VectorAssembler`` and a
-``LinearRegression`` whose normal equations are one distributed aggregate, so a
-fit costs one pass over the training rows whatever their number.  Four variants
-differ only in their inputs: lags and calendar encodings (vanilla), plus the
-season one-hot columns, plus outdoor weather, or plus both.  Models are saved
-under the shared work folder and can be reloaded to score later batches.
+models are fitted over all rooms' training rows.  Four variants differ only in their
+inputs: lags and calendar encodings (vanilla), plus the season one-hot columns, plus
+outdoor weather, or plus both.  One scan serves all four.  Models are saved under the
+shared work folder and can be reloaded to score later batches.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsense.functions.rooms import floor_label
-from roomsense.functions.timecols import cyclical_encoding, season
+from roomsense.functions.timecols import cyclical_encoding, epoch_micros, season
 from roomsense.operators.cleaning import MAX_TEMPERATURE, MIN_TEMPERATURE
 from roomsense.operators.encoding import one_hot
+from roomsense.operators.regression import LinearModel, fit_linear, load_models, save_models
 from roomsense.plans.cleaning import preprocess_readings_job
 from roomsense.plans.features import (
     BUILD_FEATURES_SQL,
@@ -43,41 +41,14 @@ VARIANTS = {
     "weather": BASE_FEATURES + WEATHER_FEATURES,
     "combined": BASE_FEATURES + SEASON_COLUMNS + WEATHER_FEATURES,
 }
-# A small ridge term keeps the normal equations solvable when one-hot columns and
-# the intercept are collinear.
-RIDGE = 1e-6
+HOURS_AHEAD = (1, 3, 6, 12, 24)
+AHEAD_FEATURES = ["origin_tmp", "day_tmp", "past_tmp", *CYCLICAL, *SEASON_COLUMNS]
 PREDICTION_COLUMNS = ["Etage", "room_number", "date_time", "actual", *VARIANTS]
 
 
-def forecaster(features: list[str], prediction_col: str = "prediction") -> Pipeline:
-    """Assembler + linear regression predicting ``tmp`` from ``features``."""
-    assembler = VectorAssembler(inputCols=features, outputCol=f"_x_{prediction_col}")
-    lr = LinearRegression(
-        featuresCol=f"_x_{prediction_col}", labelCol="tmp", predictionCol=prediction_col,
-        regParam=RIDGE, elasticNetParam=0.0, solver="normal",
-    )
-    return Pipeline(stages=[assembler, lr])
-
-
-def fit_variants(train: DataFrame, variants: dict[str, list[str]] = VARIANTS) -> dict[str, PipelineModel]:
-    return {name: forecaster(cols, name).fit(train) for name, cols in variants.items()}
-
-
-def score(models: dict[str, PipelineModel], df: DataFrame) -> DataFrame:
+def score(models: dict[str, LinearModel], df: DataFrame) -> DataFrame:
     """Adds one prediction column per model (named after the model)."""
-    out = df
-    for name, model in models.items():
-        out = model.transform(out).drop(f"_x_{name}")
-    return out
-
-
-def save_models(models: dict[str, PipelineModel], model_dir: str) -> None:
-    for name, model in models.items():
-        model.write().overwrite().save(f"{model_dir}/{name}")
-
-
-def load_models(model_dir: str, names=tuple(VARIANTS)) -> dict[str, PipelineModel]:
-    return {name: PipelineModel.load(f"{model_dir}/{name}") for name in names}
+    return df.withColumns({name: model.predicted() for name, model in models.items()})
 
 
 def split_variant_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +68,8 @@ def train_forecast_variants(spark: SparkSession, data_dir: str, model_dir: str)
     """Fits the four variants on the training rows, saves them under
     ``model_dir`` and writes the held-out predictions table."""
     rows = split_variant_inputs(spark, data_dir)
-    models = fit_variants(rows.where(F.col("split") == "train"))
-    save_models(models, model_dir)
+    models = fit_linear(rows.where(F.col("split") == "train"), "tmp", VARIANTS)
+    save_models(spark, models, model_dir)
     return write_table(_prediction_rows(score(models, rows.where(F.col("split") == "test"))), "predictions")
 
 
@@ -109,7 +80,7 @@ def forecast_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_saved_variants(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Loads saved variant models (no refit) and scores the held-out rows."""
     rows = split_variant_inputs(spark, data_dir).where(F.col("split") == "test")
-    return _prediction_rows(score(load_models(model_dir), rows))
+    return _prediction_rows(score(load_models(spark, model_dir), rows))
 
 
 def forecast_from_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +95,8 @@ def forecast_loss_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean squared and mean absolute error per variant and split."""
     model_dir = fresh_path(spark, "forecast_models")
     rows = split_variant_inputs(spark, data_dir)
-    models = fit_variants(rows.where(F.col("split") == "train"))
-    save_models(models, model_dir)
+    models = fit_linear(rows.where(F.col("split") == "train"), "tmp", VARIANTS)
+    save_models(spark, models, model_dir)
     scored = score(models, rows)
     long = scored.select(
         "split",
@@ -151,9 +122,9 @@ def forecast_next_temperature(spark: SparkSession, data_dir: str, model_dir: str
     """Fits the base model on each room's early rows of the features table and
     saves it.  Returns (split feature rows, test predictions)."""
     rows = write_table(chronological_split(build_features_job(spark, data_dir)), "split_features")
-    model = forecaster(BASE_FEATURES, "predicted").fit(rows.where(F.col("split") == "train"))
-    model.write().overwrite().save(f"{model_dir}/next_temperature")
-    test = model.transform(rows.where(F.col("split") == "test")).select(
+    models = fit_linear(rows.where(F.col("split") == "train"), "tmp", {"predicted": BASE_FEATURES})
+    save_models(spark, models, model_dir)
+    test = score(models, rows.where(F.col("split") == "test")).select(
         "room_number", "date_time", F.col("tmp").alias("actual"), "predicted"
     )
     return rows, test
@@ -189,9 +160,9 @@ def forecast_next_hour(clean: DataFrame, feats: DataFrame) -> DataFrame:
     if rows.isEmpty():
         predicted, tested = inputs.withColumn("predicted", F.col("last_tmp")), rows.withColumn("predicted", F.col("tmp"))
     else:
-        predicted = forecaster(columns, "predicted").fit(rows).transform(inputs)
-        past = forecaster(columns, "predicted").fit(rows.where("split = 'train'"))
-        tested = past.transform(rows.where("split = 'test'"))
+        predicted = score(fit_linear(rows, "tmp", {"predicted": columns}), inputs)
+        past = fit_linear(rows.where("split = 'train'"), "tmp", {"predicted": columns})
+        tested = score(past, rows.where("split = 'test'"))
     errors = tested.groupBy("room_number").agg(
         F.count("*").alias("test_rows"), F.avg(F.abs(F.col("predicted") - F.col("tmp"))).alias("test_mae")
     )
@@ -208,6 +179,51 @@ def forecast_next_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_next_hour(clean, build_features(clean))
 
 
+def ahead_inputs(clean: DataFrame, hours_ahead: Sequence[int] = HOURS_AHEAD) -> DataFrame:
+    """What is known ``hours_ahead`` before each row of the clean hourly table, for every row
+    and step whose room has a row at that time, the origin.
+
+    ``origin_tmp`` is the temperature then, ``day_tmp`` its mean over the 24 hours up to the
+    origin and ``past_tmp`` over all rows up to it; the calendar is that of the row itself.
+    ``split`` is the row's place in its room's series."""
+    room = Window.partitionBy("room_number").orderBy("date_time")
+    hour = F.floor(epoch_micros("date_time") / 3_600_000_000)
+    day = Window.partitionBy("room_number").orderBy(hour).rangeBetween(-23, 0)
+    rows = chronological_split(clean.select("room_number", "date_time", "tmp"))
+    origins = clean.select(
+        "room_number", F.col("date_time").alias("origin"), F.col("tmp").alias("origin_tmp"),
+        F.avg("tmp").over(day).alias("day_tmp"), F.avg("tmp").over(room).alias("past_tmp"),
+    )
+    steps = rows.withColumn("hours_ahead", F.explode(F.array(*map(F.lit, hours_ahead))))
+    steps = steps.withColumn("origin", F.timestamp_add("HOUR", -F.col("hours_ahead"), F.col("date_time")))
+    known = steps.join(origins, ["room_number", "origin"]).withColumns({"season": season("date_time"), **cyclical_encoding("date_time")})
+    return one_hot(known, "season", SEASONS)
+
+
+def forecast_hours_ahead(clean: DataFrame, model_dir: str, hours_ahead: Sequence[int] = HOURS_AHEAD) -> DataFrame:
+    """Held-out forecasts of every room's temperature, each made ``hours_ahead`` in advance by
+    a model of its own, which is saved under ``model_dir``.
+
+    A step without training rows repeats the temperature at the origin."""
+    rows = write_table(ahead_inputs(clean, hours_ahead), "hours_ahead_inputs", ["hours_ahead"])
+    models = {}
+    for hours in hours_ahead:
+        train = rows.where((F.col("hours_ahead") == hours) & (F.col("split") == "train"))
+        models |= fit_linear(train.withColumn("change", F.col("tmp") - F.col("origin_tmp")), "change", {str(hours): AHEAD_FEATURES})
+    save_models(clean.sparkSession, models, model_dir)
+    change = F.coalesce(*[F.when(F.col("hours_ahead") == int(hours), m.predicted()) for hours, m in models.items()])
+    return rows.where("split = 'test'").select(
+        "room_number", "date_time", F.col("hours_ahead").cast("int").alias("hours_ahead"),
+        F.col("tmp").alias("actual"), "origin_tmp", (F.col("origin_tmp") + change).alias("predicted"),
+    )
+
+
+def forecast_hours_ahead_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ahead room temperature can be forecast; writes the predictions table."""
+    clean = preprocess_readings_job(spark, data_dir)
+    return write_table(forecast_hours_ahead(clean, fresh_path(spark, "forecast_models")), "hours_ahead")
+
+
 def splice_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room: observed temperatures of the training part, then predictions."""
     rows, preds = forecast_next_temperature(spark, data_dir, fresh_path(spark, "forecast_models"))

@@ -24,7 +24,7 @@ from roomsense.operators.isolation import (
 from roomsense.plans.cleaning import clean_hourly, complete
 from roomsense.plans.ingest import ingest_sensor_logs_job
 from roomsense.plans.reports import anomaly_report
-from roomsense.schema import BAND_COLORS, POOLED_MEASURES
+from roomsense.schema import BAND_COLORS, POOLED_MEASURES, ZSCORE_MEASURES
 from roomsense.session import fresh_path
 from roomsense.sources.export import read_csv, write_csv
 from roomsense.sources.store import scratch_table, write_table
@@ -112,6 +112,30 @@ def series_before_after_forest_job(spark: SparkSession, data_dir: str) -> DataFr
     return series_before_and_after(_scored_for_reports(spark, data_dir))
 
 
+def outlier_agreement(readings: DataFrame) -> DataFrame:
+    """Per room, the readings that are outliers by their z-score in the room (``z``), by the
+    interquartile chain (``iqr``) and by the isolation forest (``forest``), and those that
+    two or all three tests mark."""
+    marks = {
+        "iqr": ~outliers.in_chain(readings),
+        "forest": OutlierJudge(readings, REPORT_CONTAMINATION).anomaly_score() < 0,
+    }
+    marked = outliers.zscore_flags(readings.withColumns(marks), ZSCORE_MEASURES)
+    marked = marked.withColumn("z", F.greatest(*[F.col(f"{m}_flag") for m in ZSCORE_MEASURES]))
+    z, iqr, forest = F.col("z"), F.col("iqr"), F.col("forest")
+    sets = {
+        "z_rows": z, "iqr_rows": iqr, "forest_rows": forest,
+        "z_iqr": z & iqr, "z_forest": z & forest, "iqr_forest": iqr & forest, "all_three": z & iqr & forest,
+    }
+    counts = [F.count_if(both).alias(name) for name, both in sets.items()]
+    return marked.groupBy("room_number").agg(F.count("*").alias("rows"), *counts)
+
+
+def outlier_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far three tests for outliers agree, to choose between them."""
+    return outlier_agreement(complete(spark, data_dir))
+
+
 def _profiles(df: DataFrame, method: str) -> DataFrame:
     """Weekday, hourly, daily and weekly means of one cleaned table, long form."""
     parts = [

@@ -24,6 +24,11 @@ def describe_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_numeric(read_readings(spark, data_dir), DESCRIBED_COLUMNS)
 
 
+def describe_non_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the text and time columns hold, and which text columns are really numbers."""
+    return profile.describe_non_numeric(read_readings(spark, data_dir))
+
+
 def null_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_counts(read_readings(spark, data_dir))
 
@@ -101,6 +106,16 @@ TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 TABLE_PROFILE_SQL = f'SELECT "column", CAST(position AS INTEGER) AS position, type, rows FROM ({TABLE_PROFILE_SQL})'
 
+_OTHER_COLUMNS = [c for c in _ALL_COLUMNS if _TYPES.get(c) in ("string", "timestamp_ntz")]
+DESCRIBE_NON_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", '{_TYPES[c]}' AS type, CAST(coalesce(sum(n), 0) AS BIGINT) AS count, count(*) AS distinct_values,
+       min(v) AS smallest, max(v) AS largest, first(v ORDER BY n DESC, v) AS top, coalesce(max(n), 0) AS top_count,
+       CAST(coalesce(sum(n) FILTER (WHERE {"true" if _TYPES[c] == "string" else "false"}
+            AND regexp_matches(regexp_replace(v, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+(\\.[0-9]+)?$')), 0) AS BIGINT) AS numbers
+FROM (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS n FROM air_readings WHERE {c} IS NOT NULL GROUP BY 1)"""
+    for c in _OTHER_COLUMNS
+)
+
 CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
        CASE WHEN regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0

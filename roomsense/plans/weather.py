@@ -5,15 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsense.functions.rooms import room_number, site
-from roomsense.functions.timecols import seconds_between
+from roomsense.functions.timecols import hour_start, seconds_between
 from roomsense.operators.profile import pearson
 from roomsense.operators.resample import hourly_room_means
-from roomsense.plans.cleaning import HOURLY_ROOM_MEANS_CTE, valid
+from roomsense.plans.cleaning import HOURLY_ROOM_MEANS_CTE, VALID_READINGS_CTE, valid
 from roomsense.schema import WEATHER_COLUMNS
+from roomsense.sources.store import scratch_table
 from roomsense.sources.tables import read_readings, read_weather
 
 WEATHER_VALUES = ["out_tmp", "out_hum", "precip_mm", "wind_kmh", "pressure_hpa"]
@@ -92,6 +93,36 @@ def weather_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_last_weather(readings: DataFrame, sites: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each reading with the weather last known at its site by then: ``weather_time``,
+    ``out_tmp`` and ``out_hum``, all null if none was known yet.
+
+    ``sites`` has each room's ``site``.  Repeated deliveries for a time are averaged, and a
+    time lacking one of the two means is passed over.  Readings meet weather by site and
+    hour: each hour with readings lists its own weather after the last from before it.
+    Only those hours are put in order, never a site's readings."""
+    known = outdoor_hourly(weather, ("out_tmp", "out_hum")).dropna(subset=["time", "out_tmp", "out_hum"])
+    entry = F.struct(F.col("time").alias("weather_time"), "out_tmp", "out_hum")
+    reported = known.groupBy(F.col("location").alias("site"), hour_start("time").alias("hour")).agg(
+        F.sort_array(F.collect_list(entry)).alias("within")  # the weather of one hour
+    )
+    rows = readings.join(sites, "room_number", "left").withColumn("hour", hour_start("date_time"))
+    needed = rows.select("site", "hour").distinct()
+    before = Window.partitionBy("site").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.last(F.element_at("within", -1), ignorenulls=True).over(before)
+    hours = needed.join(reported, ["site", "hour"], "full").withColumn("latest", latest)
+    offered = F.concat(F.array("latest"), F.coalesce("within", F.array().cast(hours.schema["within"].dataType)))
+    found = rows.join(hours.select("site", "hour", offered.alias("offered")), ["site", "hour"], "left")
+    by_then = F.filter("offered", lambda w: w["weather_time"] <= F.col("date_time"))
+    return found.withColumn("known", F.get(by_then, F.size(by_then) - 1)).select(*readings.columns, "known.*")
+
+
+def readings_with_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid reading with the outdoor weather last known at its time."""
+    rows = scratch_table(valid(spark, data_dir).select("room_number", "date_time", "tmp", "hum"), "valid-readings")
+    return with_last_weather(rows, room_sites(read_readings(spark, data_dir)), read_weather(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over the table views).
 
@@ -125,3 +156,14 @@ SELECT room_number, count(*) FILTER (WHERE tmp IS NOT NULL AND out_tmp IS NOT NU
             THEN regr_sxy(tmp, out_tmp) / sqrt(regr_sxx(tmp, out_tmp) * regr_syy(tmp, out_tmp)) END AS r
 FROM j GROUP BY 1
 """
+
+READINGS_WITH_WEATHER_SQL = f"""
+WITH {VALID_READINGS_CTE},
+sites AS (SELECT split_part(device_id, '-', -1) AS room_number, min(split_part(device_id, '-', 1)) AS site
+          FROM air_readings GROUP BY 1),
+o AS (SELECT location AS site, time, avg(out_tmp) AS out_tmp, avg(out_hum) AS out_hum FROM weather_hourly GROUP BY 1, 2
+      HAVING avg(out_tmp) IS NOT NULL AND avg(out_hum) IS NOT NULL),
+r AS (SELECT v.room_number, date_time, tmp, hum, site FROM v LEFT JOIN sites ON v.room_number = sites.room_number)
+SELECT room_number, date_time, tmp, hum, o.time AS weather_time, out_tmp, out_hum
+FROM r ASOF LEFT JOIN o ON r.site = o.site AND r.date_time >= o.time
+"""

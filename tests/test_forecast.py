@@ -1,8 +1,10 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roomsense.operators.regression import fit_linear
 from roomsense.plans import features as FE
 from roomsense.plans import forecast as FC
 from roomsense.session import fresh_path
@@ -66,9 +68,47 @@ def test_test_labels_do_not_reach_training(spark, sf_small):
     rows = FC.split_variant_inputs(spark, sf_small)
     train = rows.where(F.col("split") == "train")
     altered = rows.withColumn("tmp", F.when(F.col("split") == "test", F.lit(99.0)).otherwise(F.col("tmp")))
-    m1 = FC.forecaster(FC.BASE_FEATURES).fit(train).stages[-1]
-    m2 = FC.forecaster(FC.BASE_FEATURES).fit(altered.where(F.col("split") == "train")).stages[-1]
-    assert list(m1.coefficients) == list(m2.coefficients)
+    a = fit_linear(train, "tmp", FC.VARIANTS)
+    b = fit_linear(altered.where(F.col("split") == "train"), "tmp", FC.VARIANTS)
+    for v in FC.VARIANTS:
+        assert a[v].weights == pytest.approx(b[v].weights, rel=1e-6, abs=1e-9)
+
+
+def test_models_are_least_squares(spark, sf_small):
+    rows = FC.split_variant_inputs(spark, sf_small).where("split = 'train'")
+    models = fit_linear(rows, "tmp", FC.VARIANTS)
+    table = rows.toPandas()
+    for name, inputs in FC.VARIANTS.items():
+        x = np.column_stack([np.ones(len(table)), table[inputs]])
+        best = x @ np.linalg.lstsq(x, table["tmp"], rcond=None)[0]
+        found = models[name].intercept + table[inputs].to_numpy() @ [models[name].weights[c] for c in inputs]
+        assert np.abs(best - found).max() < 1e-3
+
+
+def test_regression_without_rows_or_variation(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, 5.0), (3.0, 2.0, 9.0), (None, 2.0, 7.0)], "x double, same double, y double")
+    model = fit_linear(rows, "y", {"m": ["x", "same"]})["m"]
+    assert model.weights["x"] == pytest.approx(2.0, rel=1e-5) and model.weights["same"] == 0.0
+    assert fit_linear(rows.limit(0), "y", {"m": ["x"]})["m"].intercept == 0.0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forecasts_hours_ahead(spark, data_root, scale):
+    clean = FC.preprocess_readings_job(spark, f"{data_root}/{scale}")
+    got = FC.forecast_hours_ahead(clean, fresh_path(spark, "test_models")).toPandas()
+    rows = FE.chronological_split(clean).select("room_number", "date_time", "tmp", "split").toPandas()
+    known = {(r.room_number, r.date_time): r.tmp for r in rows.itertuples()}
+    want = {
+        (r.room_number, r.date_time, h, r.tmp, known[r.room_number, r.date_time - dt.timedelta(hours=h)])
+        for r in rows[rows["split"] == "test"].itertuples()
+        for h in FC.HOURS_AHEAD
+        if (r.room_number, r.date_time - dt.timedelta(hours=h)) in known
+    }
+    assert {tuple(r)[:5] for r in got.itertuples(index=False)} == want and len(got) == len(want) > 0
+    assert got["predicted"].notna().all()
+    if scale == "sf0.01":
+        for _, rows in got.groupby("hours_ahead"):
+            assert (rows.predicted - rows.actual).abs().mean() < (rows.origin_tmp - rows.actual).abs().mean()
 
 
 def test_naive_baseline_matches_sql(spark, sf_small):

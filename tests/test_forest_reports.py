@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from roomsense.operators import outliers
+from roomsense.plans import cleaning as C
 from roomsense.plans import forest
+from roomsense.schema import ZSCORE_MEASURES
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +34,17 @@ def test_series_show_what_filtering_takes(scored):
     assert (first.readings, first.kept_readings, first.CO2, first.kept_CO2) == (6, 4, 650.0, 650.0)
     assert first.kept_tmp == pytest.approx((21 + 22 + 20 + 21) / 4)
     assert got["e2", 8].kept_readings == 0 and got["e2", 8].kept_tmp is None
+
+
+def test_agreement_counts_each_test_alone_and_together(spark, data_root):
+    readings = C.complete(spark, f"{data_root}/odd")
+    got = forest.outlier_agreement(readings).toPandas().set_index("room_number")
+    assert got["rows"].sum() == readings.count()
+    assert (len(readings.columns), got["iqr_rows"].sum()) == (len(C.COMPLETE_COLUMNS), got["rows"].sum() - outliers.iqr_chain(readings).count())
+    flags = outliers.zscore_flags(readings, ZSCORE_MEASURES).where(" or ".join(f"{m}_flag" for m in ZSCORE_MEASURES))
+    assert got["z_rows"].to_dict() == {r: 0 for r in got.index} | {r.room_number: r["count"] for r in flags.groupBy("room_number").count().collect()}
+    assert abs(got["forest_rows"].sum() / got["rows"].sum() - 0.0075) <= 0.005
+    for both in ("z_iqr", "z_forest", "iqr_forest"):
+        for one in both.split("_"):
+            assert (got[both] <= got[f"{one}_rows"]).all()
+        assert (got["all_three"] <= got[both]).all()

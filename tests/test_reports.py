@@ -4,6 +4,7 @@ import pytest
 
 from roomsense.plans import profile as P
 from roomsense.plans import reports as R
+from roomsense.plans import rollup as U
 from roomsense.plans import weather as W
 from tests.oracle import assert_same_rows
 
@@ -28,6 +29,7 @@ CASES = [
     (R.room_deviation_report_job, R.ROOM_DEVIATION_REPORT_SQL),
     (R.daily_weekly_ranges_job, R.DAILY_WEEKLY_RANGES_SQL),
     (P.describe_numeric_job, P.DESCRIBE_NUMERIC_SQL),
+    (P.describe_non_numeric_job, P.DESCRIBE_NON_NUMERIC_SQL),
     (P.null_counts_job, P.NULL_COUNTS_SQL),
     (P.table_profile_job, P.TABLE_PROFILE_SQL),
     (P.correlation_matrix_job, P.CORRELATION_MATRIX_SQL),
@@ -35,6 +37,8 @@ CASES = [
     (P.iqr_outliers_job, P.IQR_OUTLIERS_SQL),
     (P.iqr_chain_job, P.IQR_CHAIN_SQL),
     (P.iqr_outlier_counts_job, P.IQR_OUTLIER_COUNTS_SQL),
+    (W.readings_with_weather_job, W.READINGS_WITH_WEATHER_SQL),
+    (U.climate_rollup_job, U.CLIMATE_ROLLUP_SQL),
     (W.weather_window_job, W.WEATHER_WINDOW_SQL),
     (W.weather_gaps_job, W.WEATHER_GAPS_SQL),
     (W.weather_correlation_job, W.WEATHER_CORRELATION_SQL),
