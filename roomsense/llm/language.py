@@ -111,7 +111,7 @@ def language_column(text: Column, languages: dict[str, bytes]) -> Column:
 
 def identify_languages(docs: DataFrame, languages: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Adds a struct column ``language`` to ``docs`` (any columns, with ``text``): ``lang``,
-    ``margin`` and ``accepted``.
+    ``margin`` and ``accepted``.  A column of that name is replaced.
 
     A null text, or one without letters, is ``und`` and not accepted; so is every text if
     no language was learned.  Other texts always get a language, but are accepted only if

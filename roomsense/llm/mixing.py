@@ -5,7 +5,9 @@ means two whole copies of each document and a third copy of some.  Those are dra
 Pareto order sampling: each document gets random odds ``u / (1 - u)``, divided by the
 odds of its inclusion probability, and the documents of lowest rank are taken until the
 source's words reach the target.  The sample therefore has a fixed size in words,
-whatever the inclusion probabilities are.
+whatever the inclusion probabilities are.  Unless told otherwise, a document's odds grow
+with the square root of its words: long texts are repeated more often, and the short ones
+that remain near the end let a source's words come close to its target.
 
 No task holds a source.  The ranks are binned, the bins' word totals find the bin in
 which a source reaches its target, and only that bin's rows are put in order.
@@ -52,7 +54,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_copies: flo
         .withColumn("words_left", F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
         .withColumn("weight_left", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
         .withColumn("level", F.max(F.col("words_left") / F.col("weight_left")).over(everything))
-        .select("source", "source_size", F.least("cap", F.col("weight") * F.col("level")).alias("target"))
+        .select(*sizes.columns, F.least("cap", F.col("weight") * F.col("level")).alias("target"))
     )
 
 
@@ -69,7 +71,7 @@ class Mix:
     def __init__(self, docs: DataFrame, weights: tuple[float, ...], max_copies: float, preference: str | None, seed: int):
         self.preference, self.seed = preference, seed
         self.sized = scratch_table(self.sizes(docs, "doc_id", "source"), "mix-sizes")
-        sizes = self.sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sizes = self.sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("liked").alias("usual"))
         share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
         targets = (
             source_targets(sizes, weights, max_copies)
@@ -82,11 +84,12 @@ class Mix:
         self.cuts = scratch_table(_cuts(self._ranked(self.sized)), "mix-cuts")
 
     def sizes(self, docs: DataFrame, *columns) -> DataFrame:
-        liked = F.coalesce(F.col(self.preference).cast("double"), F.lit(1.0)) if self.preference else F.lit(1.0)
-        return docs.select(*columns, word_count(F.col("text")).alias("size"), liked.alias("liked"))
+        sized = docs.select(*columns, word_count(F.col("text")).alias("size"), *([F.col(self.preference).alias("liked")] if self.preference else []))
+        liked = F.coalesce(F.col("liked").cast("double"), F.lit(1.0)) if self.preference else F.sqrt(F.greatest("size", F.lit(1)))
+        return sized.withColumn("liked", liked)
 
     def _ranked(self, sized: DataFrame) -> DataFrame:
-        rank = _rank(F.col("doc_id"), F.col("size"), F.col("liked"), F.col("share"), self.seed)
+        rank = _rank(F.col("doc_id"), F.col("size"), F.col("liked") / F.col("usual"), F.col("share"), self.seed)
         return (
             sized.join(self.targets, F.col("source").eqNullSafe(F.col("of")))
             .withColumn("rank", F.when(F.col("share") > 0, rank).otherwise(1.0))
@@ -112,8 +115,9 @@ def mix_sources(
     """How often the mix takes each document.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored.  The
-    optional column ``preference`` (positive; null counts as 1) multiplies a document's
-    odds of the extra copy.  Returns one row per row of ``docs``: ``doc_id``, ``source``,
+    optional column ``preference`` (positive; null counts as 1) says how much a document's
+    odds of the extra copy differ from others of its source; without it, the square root of
+    its words does.  Returns one row per row of ``docs``: ``doc_id``, ``source``,
     ``size`` (words), ``source_size``, ``target`` (words its source should give),
     ``copies`` and ``taken`` (``copies * size``).
 

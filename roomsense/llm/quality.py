@@ -102,8 +102,9 @@ def fit_rules(sample: DataFrame) -> RuleEnsemble:
 
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
     """Adds ``quality_score`` (0 to 1) to ``docs``, which has ``text`` and any other
-    columns.  Null and empty texts are scored by their statistics, which are all 0."""
-    scored = docs.select(F.struct("*").alias("row"), statistics_column(F.col("text")).alias("values"))
+    columns; a column of that name is replaced.  Null and empty texts are scored by their
+    statistics, which are all 0."""
+    scored = docs.drop("quality_score").select(F.struct("*").alias("row"), statistics_column(F.col("text")).alias("values"))
     return scored.select("row.*", ensemble.score(F.col("values")).alias("quality_score"))
 
 

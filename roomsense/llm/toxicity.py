@@ -143,9 +143,10 @@ class ToxicityModel:
         return boosted_probability(self.trees, lambda i: F.get(values, F.lit(i)))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Adds ``toxicity`` (0 to 1) to ``docs``, which has ``text`` and any other columns.
-        Null and empty texts are scored as texts without any words."""
-        rows = docs.select(F.struct("*").alias("row"), feature_column(F.col("text"), self.lexicon).alias("values"))
+        """Adds ``toxicity`` (0 to 1) to ``docs``, which has ``text`` and any other columns;
+        a column of that name is replaced.  Null and empty texts are scored as texts without
+        any words."""
+        rows = docs.drop("toxicity").select(F.struct("*").alias("row"), feature_column(F.col("text"), self.lexicon).alias("values"))
         rows = rows.withColumn("raw", F.lit(self.usual) if self.trees is None else self._raw(F.col("values")))
         if self.steps is None:
             return rows.select("row.*", F.col("raw").alias("toxicity"))

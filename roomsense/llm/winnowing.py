@@ -156,8 +156,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`contamination` does not mark, with all columns."""
     found = shared_spans(docs, items, span_words, gram_words).where(_contaminated(F.col("n_hit"), F.col("n_words"), min_share))
-    found = scratch_table(found.select(F.col("digest").alias("marked")), "contaminated")
-    return docs.join(small(found, found.count()), _digest(F.col("text")) == F.col("marked"), "left_anti")
+    found = scratch_table(found.select("digest"), "contaminated")
+    rows = docs.select(F.struct("*").alias("row"), _digest(F.col("text")).alias("digest"))
+    return rows.join(small(found, found.count()), "digest", "left_anti").select("row.*")
 
 
 def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
