@@ -151,47 +151,67 @@ def valid_readings(deduped: DataFrame) -> DataFrame:
 
     All rows but a room's first of a day are judged within their day.  Whether that
     first row is a spike, and what a frozen sensor showed before it, is read from the
-    summaries of the room's earlier days (:func:`_days_before`).
+    summaries of the room's earlier days.
     """
     df = deduped if SEGMENT_COL in deduped.columns else partition_by_room_day(deduped)
+    marked = mark_within_days(df)
+    return judge_readings(marked, carry_over(summarise_days(marked)))
+
+
+def mark_within_days(rows: DataFrame) -> DataFrame:
+    """Plausible rows with what the rest of their room and day says about them: the row
+    before (``_prev``), whether spike and zero rules keep it (``_kept``; open for the day's
+    first row) and the frozen measures last shown by a kept row (``_last``)."""
     day = Window.partitionBy("room_number", SEGMENT_COL).orderBy("date_time")
-    later = F.col("_prev").isNotNull()
-    marked = (
-        df.where(in_range())
+    shown = F.when(F.col("_prev").isNotNull() & F.col("_kept"), F.struct(*FROZEN_MEASURES))
+    return (
+        rows.where(in_range())
         .where(voc_ratio_ok())
         .withColumn("_prev", F.lag(F.struct("date_time", "CO2", "VOC")).over(day))
         .withColumn("_kept", nonzero() & ~spike("_prev."))
-        .withColumn("_shown", F.when(later & F.col("_kept"), F.struct(*FROZEN_MEASURES)))
+        .withColumn("_shown", shown)
         .withColumn("_last", F.last("_shown", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1)))
     )
-    joined = marked.join(_days_before(marked), ["room_number", SEGMENT_COL], "left")  # each row has one
-    last = F.coalesce("_last", F.when(later, F.col("_first_shown")), "_carried")
-    kept = F.when(later, F.col("_kept")).otherwise(F.col("_first_shown").isNotNull())
-    return joined.withColumn("_last", last).where(kept & ~frozen("_last.")).select(*VALID_COLUMNS)
-
 
-def _days_before(marked: DataFrame) -> DataFrame:
-    """One row per room and day of the rows that :func:`valid_readings` has marked.
 
-    ``_first_shown`` holds the measures of the day's first row if the spike and zero rules
-    keep it; ``_carried`` those of the last row they keep on the days before."""
+def summarise_days(marked: DataFrame) -> DataFrame:
+    """One row per room and day of marked rows: its first row (``start``), its last
+    (``end``), and the measures of the last one kept after the first (``shown``)."""
     row = F.struct("date_time", "CO2", "VOC", "BLE", "tmp", "_kept")
-    days = marked.groupBy("room_number", SEGMENT_COL).agg(
+    return marked.groupBy("room_number", SEGMENT_COL).agg(
         F.min_by(row, "date_time").alias("start"),
         F.max_by(row, "date_time").alias("end"),
         F.max_by("_shown", F.when(F.col("_shown").isNotNull(), F.col("date_time"))).alias("shown"),
     )
+
+
+def carry_over(days: DataFrame) -> DataFrame:
+    """Adds to day summaries what the room's earlier days say about each day.
+
+    ``_first_shown`` holds the measures of the day's first row if the spike and zero rules
+    keep it; ``_carried`` those of the last row they keep on the days before.  Days without
+    rows (``start`` and ``end`` null) are passed over."""
     order = Window.partitionBy("room_number").orderBy(SEGMENT_COL)  # one row a day
-    first = F.when(F.col("start._kept") & ~spike("before.", "start."), F.struct(*[f"start.{c}" for c in FROZEN_MEASURES]))
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    first = F.when(F.col("start._kept") & ~spike("_before.", "start."), F.struct(*[f"start.{c}" for c in FROZEN_MEASURES]))
     return (
-        days.withColumn("before", F.lag("end").over(order))
+        days.withColumn("_before", F.last("end", ignorenulls=True).over(earlier))
         .withColumn("_first_shown", first)
-        .withColumn("shown", F.coalesce("shown", "_first_shown"))
-        .withColumn("_carried", F.last("shown", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("room_number", SEGMENT_COL, "_first_shown", "_carried")
+        .withColumn("_carried", F.last(F.coalesce("shown", "_first_shown"), ignorenulls=True).over(earlier))
+        .drop("_before")
     )
 
 
+def judge_readings(marked: DataFrame, carried: DataFrame) -> DataFrame:
+    """The valid ones among marked rows, given what :func:`carry_over` says of their days."""
+    carried = carried.select("room_number", SEGMENT_COL, "_first_shown", "_carried")
+    joined = marked.join(carried, ["room_number", SEGMENT_COL], "left")  # each row has one
+    later = F.col("_prev").isNotNull()
+    last = F.coalesce("_last", F.when(later, F.col("_first_shown")), "_carried")
+    kept = F.when(later, F.col("_kept")).otherwise(F.col("_first_shown").isNotNull())
+    return joined.withColumn("_last", last).where(kept & ~frozen("_last.")).select(*VALID_COLUMNS)
+
+
 def reading_fault_flags(deduped: DataFrame) -> DataFrame:
     """Every validity rule judged alone on the deduplicated rows."""
     df = deduped if SEGMENT_COL in deduped.columns else partition_by_room_day(deduped)

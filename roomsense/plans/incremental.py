@@ -4,8 +4,8 @@
   deduplicated readings store, partitioned by day; only the days a batch
   touches are rewritten.
 * ``roomsense.plans.live`` keeps the validity state, clean hourly table and CO2
-  episodes current from the same store, recomputing only from each touched
-  room's change day on.
+  episodes current from the same store, recomputing only the rooms' days that a
+  batch can change.
 * :func:`ingest_new_files` ingests landed files not yet recorded in a ledger; a
   run's readings become visible only once its ledger entry is written, so a run
   stopped midway leaves nothing visible and its files are taken again next run.
@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,13 @@ def ingest_new_files(spark: SparkSession, landed: DataFrame, state_dir: str) ->
     return n
 
 
+def taken_files(spark: SparkSession, state_dir: str, runs: Sequence[str] | None = None) -> DataFrame:
+    """``path`` of every file taken by completed runs (or just by ``runs``), with the ``error``
+    of archives that could not be read."""
+    runs = complete_tables(spark, f"{state_dir}/paths") if runs is None else runs
+    return spark.read.schema("path string, error string").parquet(*[f"{state_dir}/paths/{run}" for run in runs])
+
+
 def _completed(spark: SparkSession, state_dir: str, table: str) -> DataFrame | None:
     """What completed runs have written to ``table``: ``readings`` or ``paths``."""
     runs = complete_tables(spark, f"{state_dir}/paths")

@@ -1,30 +1,27 @@
-"""Keeping cleaned tables current as readings land, recomputing only what a
-batch can change.
-
-The validity rules look one surviving row back, so a late reading can change
-only its own room from its own time on.  For every room a batch touches, let
-``lo`` be midnight of the day of its earliest new reading.  Rows before ``lo``
-keep their stored results; rows from ``lo`` on are recomputed from the stored
-readings, with one stored predecessor per rule as context:
-
-* the **validity state** table holds every reading that passes the range and VOC
-  rules, with its ``spike``, ``nonzero`` and ``frozen`` flags; the spike rule's
-  predecessor is the room's last state row before ``lo``, the frozen rule's the
-  last one that is neither a spike nor has a zero;
-* the **clean hourly** table is recomputed from ``lo``'s hour on; the first new
-  hour's deltas use the room's last stored hour before ``lo``;
-* **CO2 episodes** are recomputed from the start of any stored episode still
-  open within 30 minutes of ``lo`` (else from ``lo``); a run cannot reach back
-  further.
-
-Context rows are looked up within ``LOOK_BACK_DAYS`` of ``lo`` first and in the
-whole table only for rooms that have none there, so a batch reads the days it
-changes, not the rooms' histories.
+"""Keeping cleaned tables current as readings land, recomputing only the rooms' days
+that a batch can change.
+
+The validity rules look one surviving row back, and an hour's differences one hour back.
+So a late reading changes its own room and day, and after it only those days whose first
+row now has another predecessor.  Two small tables, with one row per room and day, hold
+what each day passes on and what it was given:
+
+* beside the **valid readings**, each day's first and last rows and the measures a sensor
+  last showed (see :func:`roomsense.operators.cleaning.carry_over`);
+* beside the **clean hourly** table, each day's number of hours and its last one.
+
+A batch merges its readings into the store and summarises the days it touched anew.  Days
+that are then given something else than before are judged again too; all others stay.  The
+small tables are written last, so a batch that was stopped anywhere can simply be repeated.
+
+**CO2 episodes** are recomputed from midnight before a room's earliest new reading, or from
+the start of an episode still open within 30 minutes of it; a run cannot reach back further.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,17 +29,17 @@ from pyspark.sql import functions as F
 from roomsense.functions.timecols import day_start
 from roomsense.operators import cleaning, series
 from roomsense.operators.episodes import EPISODE_GAP_SECONDS, co2_episodes
-from roomsense.operators.neighbors import with_neighbors
+from roomsense.operators.neighbors import SEGMENT_COL
 from roomsense.operators.resample import hourly_room_means
 from roomsense.plans.cleaning import CLEAN_COLUMNS
 from roomsense.plans.incremental import DAY_COL, upsert_readings
 from roomsense.schema import VALID_COLUMNS
 from roomsense.session import work_dir
-from roomsense.sources.merge import merge_upsert, merged_exists, read_merged, replace_from
+from roomsense.sources.merge import merge_upsert, merged_exists, read_merged, replace_from, replace_rows
 
-LOOK_BACK_DAYS = 7
 # Hourly and episode tables are small per day, so they are partitioned by month.
 MONTH_COL = "period"
+ROOM_DAY = ["room_number", DAY_COL]
 
 
 def month_of(c) -> F.Column:
@@ -51,7 +48,6 @@ def month_of(c) -> F.Column:
 
 def _month_start(d: dt.date) -> dt.date:
     return d.replace(day=1)
-STATE_COLUMNS = VALID_COLUMNS + ["spike", "nonzero", "frozen"]
 
 
 def change_starts(rows: DataFrame) -> DataFrame:
@@ -69,105 +65,127 @@ def _bounds(starts: DataFrame) -> tuple[dt.date, dt.date] | None:
     return row["lo"].date(), row["hi"].date()
 
 
-def last_before(
-    spark: SparkSession, path: str, starts: DataFrame, lo_day: dt.date, hi_day: dt.date, where=None,
-    partition_col: str = DAY_COL,
-) -> DataFrame:
-    """Per room of ``starts``, its last stored row with time before ``_from``
-    (optionally among rows meeting ``where``)."""
+def of_days(spark: SparkSession, path: str, days: DataFrame, keys: list[str] = ROOM_DAY) -> DataFrame:
+    """The rows of a table partitioned by day that share their ``keys`` with ``days``; only
+    the partitions of those days are read."""
+    wanted = [r[0] for r in days.select(DAY_COL).distinct().collect()]
+    return read_merged(spark, path, DAY_COL, wanted).join(days.select(*keys), keys, "left_semi")
+
+
+def _with_known(spark: SparkSession, path: str, fresh: DataFrame) -> DataFrame:
+    """Day summaries ``fresh`` and the stored ones of the same rooms' other days."""
     if not merged_exists(spark, path):
-        return None
+        return fresh
+    known = read_merged(spark, path).drop(MONTH_COL).join(fresh.select("room_number").distinct(), "room_number", "left_semi")
+    return fresh.unionByName(known.join(fresh.select(*ROOM_DAY), ROOM_DAY, "left_anti"), allowMissingColumns=True)
 
-    def pick(stored: DataFrame) -> DataFrame:
-        if where is not None:
-            stored = stored.where(where)
-        cand = stored.join(starts, "room_number").where(F.col("date_time") < F.col("_from"))
-        w = Window.partitionBy("room_number").orderBy(F.desc("date_time"))
-        return cand.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_from")
-
-    table = read_merged(spark, path)
-    near_from = lo_day - dt.timedelta(days=LOOK_BACK_DAYS)
-    if partition_col == MONTH_COL:
-        near_from = _month_start(near_from)
-    near = pick(table.where(F.col(partition_col).between(F.lit(near_from), F.lit(hi_day))))
-    missing = starts.join(near.select("room_number"), "room_number", "left_anti")
-    if missing.limit(1).count() == 0:
-        return near
-    earlier = table.where(F.col(partition_col) <= F.lit(hi_day)).join(missing.select("room_number"), "room_number")
-    return near.unionByName(pick(earlier))
-
-
-def refresh_valid_state(spark: SparkSession, store_path: str, state_path: str, batch: DataFrame) -> DataFrame | None:
-    """Upserts ``batch`` into the readings store and recomputes the validity state
-    of the rooms it touches from their change day on.  Returns the change starts."""
-    rows = upsert_readings(spark, store_path, batch)
-    starts = change_starts(rows)
-    bounds = _bounds(starts)
-    if bounds is None:
-        return None
-    lo_day, hi_day = bounds
-    stored = read_merged(spark, store_path).where(F.col(DAY_COL) >= F.lit(lo_day))
-    fresh = (
-        stored.join(starts, "room_number")
-        .where(F.col("date_time") >= F.col("_from"))
-        .drop("_from")
-        .where(cleaning.in_range())
-        .where(cleaning.voc_ratio_ok())
-        .select(*VALID_COLUMNS)
-    )
-    ctx_spike = last_before(spark, state_path, starts, lo_day, hi_day)
-    ctx_frozen = last_before(
-        spark, state_path, starts, lo_day, hi_day, where=~F.col("spike") & F.col("nonzero")
-    )
 
-    def with_context(rows: DataFrame, ctx: DataFrame | None, cols: list[str]) -> DataFrame:
-        tagged = rows.withColumn("_ctx", F.lit(False))
-        if ctx is not None:
-            tagged = tagged.unionByName(ctx.select(*VALID_COLUMNS).withColumn("_ctx", F.lit(True)))
-        return with_neighbors(tagged, ["room_number"], "date_time", cols, materialize=True).where(~F.col("_ctx")).drop("_ctx")
+def _store_days(spark: SparkSession, path: str, days: DataFrame) -> None:
+    days = days.withColumn(MONTH_COL, month_of(DAY_COL))
+    replace_rows(spark, path, days, days, ROOM_DAY, MONTH_COL)
+
 
-    spiked = with_context(fresh, ctx_spike, ["date_time", "CO2", "VOC"])
-    spiked = spiked.withColumns({"spike": cleaning.spike(), "nonzero": cleaning.nonzero()})
-    spiked = spiked.drop("prev1_date_time", "prev1_CO2", "prev1_VOC")
-    survivors = spiked.where(~F.col("spike") & F.col("nonzero"))
-    frozen = with_context(survivors.select(*VALID_COLUMNS), ctx_frozen, ["VOC", "BLE", "tmp"])
-    frozen = frozen.select("room_number", "date_time", cleaning.frozen().alias("frozen"))
-    state = spiked.join(frozen, ["room_number", "date_time"], "left").select(*STATE_COLUMNS)
-    state = state.withColumn(DAY_COL, F.to_date("date_time"))
-    replace_from(spark, state_path, state, starts, "room_number", "date_time", DAY_COL, lo_day)
-    return starts
+def changed_days(spark: SparkSession, store_path: str, state_path: str, batch: DataFrame) -> DataFrame:
+    """Merges ``batch`` into the readings store and returns the summaries of the room-days
+    whose valid readings it may change: those it has readings of, and later ones that are
+    given another predecessor."""
+    rows = upsert_readings(spark, store_path, batch)
+    work_dir(spark)
+    touched = rows.select(*ROOM_DAY).distinct().checkpoint(eager=True)
+    if touched.isEmpty():
+        return touched
+    found = cleaning.summarise_days(_marked(spark, store_path, touched)).withColumnRenamed(SEGMENT_COL, DAY_COL)
+    # A touched day may have lost its last plausible reading, so each one gets a summary.
+    fresh = touched.join(found, ROOM_DAY, "left").checkpoint(eager=True)
+    days = _with_known(spark, f"{state_path}/days", fresh)
+    if "_carried" in days.columns:
+        days = days.withColumnsRenamed({"_first_shown": "_was_first", "_carried": "_was_carried"})
+        same = F.col("_first_shown").eqNullSafe(F.col("_was_first")) & F.col("_carried").eqNullSafe(F.col("_was_carried"))
+    else:
+        same = F.lit(False)
+    given = cleaning.carry_over(days.withColumnRenamed(DAY_COL, SEGMENT_COL)).withColumnRenamed(SEGMENT_COL, DAY_COL)
+    given = given.join(touched.withColumn("_touched", F.lit(True)), ROOM_DAY, "left")
+    changed = given.where(F.col("_touched").isNotNull() | ~same)
+    return changed.drop("_touched", "_was_first", "_was_carried").checkpoint(eager=True)
+
+
+def _marked(spark: SparkSession, store_path: str, days: DataFrame) -> DataFrame:
+    stored = of_days(spark, store_path, days)
+    return cleaning.mark_within_days(stored.withColumnRenamed(DAY_COL, SEGMENT_COL))
+
+
+def _update_valid(spark: SparkSession, store_path: str, state_path: str, changed: DataFrame) -> None:
+    given = changed.withColumnRenamed(DAY_COL, SEGMENT_COL)
+    valid = cleaning.judge_readings(_marked(spark, store_path, changed), given).withColumn(DAY_COL, F.to_date("date_time"))
+    replace_rows(spark, f"{state_path}/readings", valid, changed, ROOM_DAY, DAY_COL)
+
+
+def _update_hourly(spark: SparkSession, state_path: str, clean_path: str, changed: DataFrame) -> DataFrame:
+    """Recomputes the clean hours of ``changed`` days, and of the days after them whose
+    first hour now follows another one.  Returns all these days."""
+    valid = f"{state_path}/readings"
+    hours = hourly_room_means(of_days(spark, valid, changed), ["tmp"]).withColumn(DAY_COL, F.to_date("date_time"))
+    ends = hours.groupBy(*ROOM_DAY).agg(
+        F.count(F.lit(1)).alias("hours"), F.max_by(F.struct("date_time", "tmp"), "date_time").alias("last_hour")
+    )
+    fresh = changed.select(*ROOM_DAY).join(ends, ROOM_DAY, "left").withColumn("_changed", F.lit(True)).checkpoint(eager=True)
+    days = _with_known(spark, f"{clean_path}/days", fresh)
+    if "hour_before" not in days.columns:
+        days = days.withColumn("hour_before", F.lit(None).cast(fresh.schema["last_hour"].dataType))
+    earlier = Window.partitionBy("room_number").orderBy(DAY_COL).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_now", F.last("last_hour", ignorenulls=True).over(earlier))
+    days = days.where(F.col("_changed").isNotNull() | ~F.col("_now").eqNullSafe(F.col("hour_before")))
+    days = days.withColumn("hour_before", F.col("_now")).drop("_now", "_changed").checkpoint(eager=True)
+
+    hourly = hourly_room_means(of_days(spark, valid, days)).withColumn(DAY_COL, F.to_date("date_time"))
+    within = Window.partitionBy(*ROOM_DAY).orderBy("date_time")
+    before = F.coalesce(F.lag(F.struct("date_time", "tmp")).over(within), "hour_before")
+    follows = hourly.join(days.select(*ROOM_DAY, "hour_before"), ROOM_DAY).withColumn("_before", before)
+    follows = follows.withColumns({"prev1_date_time": F.col("_before.date_time"), "prev1_tmp": F.col("_before.tmp")})
+    clean = series.add_calendar_and_color(series.add_deltas(follows)).select(*CLEAN_COLUMNS, DAY_COL)
+    replaced = days.select(*ROOM_DAY, month_of(DAY_COL).alias(MONTH_COL))
+    replace_rows(spark, f"{clean_path}/hours", clean.withColumn(MONTH_COL, month_of(DAY_COL)), replaced, ROOM_DAY, MONTH_COL)
+    _store_days(spark, f"{clean_path}/days", days)
+    return days.select(*ROOM_DAY)
+
+
+def refresh_valid_state(spark: SparkSession, store_path: str, state_path: str, batch: DataFrame) -> None:
+    """Brings the readings store and the valid readings up to date with ``batch``."""
+    changed = changed_days(spark, store_path, state_path, batch)
+    if not changed.isEmpty():
+        _update_valid(spark, store_path, state_path, changed)
+        _store_days(spark, f"{state_path}/days", changed)
 
 
 def read_valid(spark: SparkSession, state_path: str) -> DataFrame:
-    state = read_merged(spark, state_path)
-    return state.where(~F.col("spike") & F.col("nonzero") & ~F.coalesce(F.col("frozen"), F.lit(False))).select(
-        *VALID_COLUMNS
-    )
+    return read_merged(spark, f"{state_path}/readings").select(*VALID_COLUMNS)
 
 
 def refresh_clean_hourly(
-    spark: SparkSession, store_path: str, state_path: str, clean_path: str, batch: DataFrame
+    spark: SparkSession, store_path: str, state_path: str, clean_path: str, batch: DataFrame,
+    also: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
-    """Brings the validity state and the clean hourly table up to date with
-    ``batch``: hours from each touched room's change day on are recomputed, and
-    the first of them takes its deltas from the room's last earlier hour."""
-    starts = refresh_valid_state(spark, store_path, state_path, batch)
-    if starts is None:
+    """Brings the readings store, the valid readings and the clean hourly table up to date
+    with ``batch``.  ``also`` may update further tables: it is given the room-days whose
+    valid readings may have changed and those whose clean hours may have, and is called
+    again if the batch is repeated."""
+    changed = changed_days(spark, store_path, state_path, batch)
+    if changed.isEmpty():
         return
-    lo_day, hi_day = _bounds(starts)
-    valid_rows = read_valid(spark, state_path).where(F.col("date_time") >= F.lit(lo_day).cast("timestamp_ntz"))
-    valid_rows = valid_rows.join(starts, "room_number").where(F.col("date_time") >= F.col("_from")).drop("_from")
-    hourly = hourly_room_means(valid_rows).withColumn("_ctx", F.lit(False))
-    ctx = last_before(spark, clean_path, starts, lo_day, hi_day, partition_col=MONTH_COL)
-    if ctx is not None:
-        hourly = hourly.unionByName(ctx.select(*hourly.columns[:-1]).withColumn("_ctx", F.lit(True)))
-    out = series.add_calendar_and_color(series.hourly_deltas(hourly)).where(~F.col("_ctx"))
-    out = out.select(*CLEAN_COLUMNS).withColumn(MONTH_COL, month_of("date_time"))
-    replace_from(spark, clean_path, out, starts, "room_number", "date_time", MONTH_COL, _month_start(lo_day))
+    _update_valid(spark, store_path, state_path, changed)
+    rehoured = _update_hourly(spark, state_path, clean_path, changed)
+    if also:
+        also(changed.select(*ROOM_DAY), rehoured)
+    _store_days(spark, f"{state_path}/days", changed)
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    return read_merged(spark, clean_path).select(*CLEAN_COLUMNS)
+    return read_merged(spark, f"{clean_path}/hours").select(*CLEAN_COLUMNS)
+
+
+def read_clean_days(spark: SparkSession, clean_path: str) -> DataFrame:
+    """Per room and day, how many clean ``hours`` it has and the last of them."""
+    return read_merged(spark, f"{clean_path}/days").select(*ROOM_DAY, "hours", "last_hour")
 
 
 def refresh_episodes(spark: SparkSession, store_path: str, episodes_path: str, updates: DataFrame) -> None:

@@ -56,13 +56,20 @@ def merged_exists(spark: SparkSession, path: str) -> bool:
     return bool(complete_tables(spark, f"{path}/lists"))
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path`` as the last completed merge left it."""
+def _part(partition_col: str, value) -> str:
+    """The name of the folder that holds the rows with this partition value."""
+    return f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def read_merged(spark: SparkSession, path: str, partition_col: str | None = None, values: Sequence = ()) -> DataFrame:
+    """The table at ``path`` as the last completed merge left it.  With ``partition_col``,
+    only the partitions with these ``values``; the folders of others are not even listed."""
     current = _current(spark, path)
     if current is None:
         raise FileNotFoundError(f"no completed merge at {path}")
     schema = StructType.fromJson(json.loads(current.columns))
-    parts = [f"{path}/data/{version}/{part}" for part, version in current.versions.items()]
+    wanted = {_part(partition_col, v) for v in values} if partition_col else current.versions.keys()
+    parts = [f"{path}/data/{version}/{part}" for part, version in current.versions.items() if part in wanted]
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*parts).select(*schema.names)
@@ -82,7 +89,7 @@ def _write(merged: DataFrame, path: str, partition_col: str, touched: Sequence)
     # and splits a large one over several tasks.
     rows = merged.hint("rebalance", F.col(partition_col))
     rows.write.partitionBy(partition_col).parquet(f"{path}/data/version={name}")
-    gone = {f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in touched}
+    gone = {_part(partition_col, v) for v in touched}
     versions = {part: v for part, v in (current.versions.items() if current else ()) if part not in gone}
     written = _folder(spark, f"{path}/data/version={name}")[2]
     versions |= {part: f"version={name}" for part in written if part.startswith(f"{partition_col}=")}
@@ -101,13 +108,29 @@ def merge_upsert(
         touched = _touched(updates, partition_col)
         if not touched:
             return
-        stored = read_merged(spark, path).where(F.col(partition_col).isin(touched))
+        stored = read_merged(spark, path, partition_col, touched)
         both = stored.unionByName(updates.select(*stored.columns))
     w = Window.partitionBy(*keys).orderBy(*order)
     merged = both.withColumn("_w", F.row_number().over(w)).where("_w = 1").drop("_w")
     _write(merged, path, partition_col, touched)
 
 
+def replace_rows(
+    spark: SparkSession, path: str, new_rows: DataFrame, replaced: DataFrame, keys: Sequence[str], partition_col: str
+) -> None:
+    """Puts ``new_rows`` in place of the stored rows that have a key in ``replaced``, a small
+    table with the ``keys`` and ``partition_col`` of everything that may have changed.  Keys
+    must not be null.  Only the partitions named there are read and written."""
+    touched = _touched(replaced, partition_col)
+    if merged_exists(spark, path):
+        if not touched:
+            return
+        stored = read_merged(spark, path, partition_col, touched)
+        kept = stored.join(replaced.select(*keys), list(keys), "left_anti")
+        new_rows = kept.select(*stored.columns).unionByName(new_rows.select(*stored.columns))
+    _write(new_rows, path, partition_col, touched)
+
+
 def replace_from(
     spark: SparkSession, path: str, new_rows: DataFrame, starts: DataFrame, key: str, time_col: str,
     partition_col: str, look_from,

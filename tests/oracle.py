@@ -57,8 +57,15 @@ def _close(a, b, rel: float) -> bool:
 
 def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-9) -> int:
     """Same multiset of rows, floats within ``rel``; returns the row count."""
-    got = spark_df.toPandas()
-    want = duck(sql, data_dir)
+    return _assert_same(spark_df.toPandas(), duck(sql, data_dir), rel)
+
+
+def assert_same_tables(got_df, want_df, rel: float = 1e-9) -> int:
+    """The same comparison for two Spark tables."""
+    return _assert_same(got_df.toPandas(), want_df.toPandas(), rel)
+
+
+def _assert_same(got: pd.DataFrame, want: pd.DataFrame, rel: float) -> int:
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = _rows(got), _rows(want)
     assert len(g) == len(w), (len(g), len(w))
