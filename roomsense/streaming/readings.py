@@ -157,8 +157,8 @@ def read_co2_episodes(spark: SparkSession, out_path: str) -> DataFrame:
 
 def start_valid_readings(stream: DataFrame, store_path: str, state_path: str, checkpoint: str, **kw) -> StreamingQuery:
     """Clean readings kept current: each batch is merged into the deduplicated
-    store and the validity state of every room it touched is recomputed from
-    that room's change day on, so late rows and their successors are revised."""
+    store, and the rooms' days that it can change are judged again, so late rows
+    and their successors are revised."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         live.refresh_valid_state(batch.sparkSession, store_path, state_path, batch)
