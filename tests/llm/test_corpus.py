@@ -19,6 +19,7 @@ from roomsense.llm import (
     toxicity,
     winnowing,
 )
+from roomsense.llm.text import unit_hash
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 
@@ -216,6 +217,16 @@ def test_personal_data_without_a_fixed_form_is_added(spark):
     assert not any(re.fullmatch("2021-.*|[0-9]{16}", v) for r in found for v in r.value)
 
 
+def test_personal_data_is_learned_from_all_documents(spark):
+    rare = (F.col("id") % 100 == 0) & (unit_hash(F.col("id"), seed=personal_data.SEED) > 0.5)
+    phone = F.format_string("reach us at +1 (%d) 555-%04d any day", 200 + F.col("id") % 700, F.col("id") % 9973)  # made up
+    text = F.when(rare, phone).otherwise(F.format_string("it was on 2021-03-%02d or so", 10 + F.col("id") % 20))
+    judge = personal_data.SpanJudge(spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    asked = spark.createDataFrame([("we said (415) 555-0199 or 2021-03-12 then",)], "text string")  # made up
+    found = personal_data.find_personal_data(asked, judge).first().added
+    assert [s.value for s in found] == ["(415) 555-0199"]
+
+
 def test_quality_rules(spark, docs):
     rows = [(i, _prose(i) if i % 2 else re.sub(" ", " ### ", _prose(i)), float(i % 2)) for i in range(120)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label double")
