@@ -11,6 +11,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 #: What the reader puts in place of a quoted empty field, which it would else take for null.
 EMPTY_MARK = "\x00"
 
+#: Rows of one file at most.  As a quoted value may hold line breaks, a file is read by one
+#: task; a table of any size is then read by many.
+FILE_ROWS = 250_000
+
 # Writer and reader agree on every option that affects a value's text.
 CSV_OPTIONS = {
     "header": "true",
@@ -29,7 +33,7 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str) -> None:
     """A folder of CSV parts with a header line; nulls as empty fields, values
     holding a separator, quote or line break quoted."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -205,3 +205,12 @@ def test_csv_keeps_empty_strings_and_nulls(spark, tmp_path):
     write_csv(df, str(tmp_path / "csv"))
     back = read_csv(spark, str(tmp_path / "csv"), df.schema)
     assert {r.n: r.s for r in back.collect()} == {1: "", 2: None, 3: 'a "b", c'}
+
+
+def test_large_csv_export_is_read_by_many_tasks(spark, tmp_path):
+    df = spark.range(1_000_000).select("id", F.repeat(F.lit("x\n"), 100).alias("text")).coalesce(1)
+    write_csv(df, str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv"), df.schema)
+    rows = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 1_000_000 and max(rows) < 1_000_000
+    assert back.where("length(text) = 200").agg(F.count_distinct("id")).first()[0] == 1_000_000
