@@ -75,7 +75,9 @@ def draw_samples(
     pool_rate = min(1.0, 2.0 * trees * sample_size / max(n, 1))
     # One 64-bit hash of the whole row; per-tree draws hash that number only.
     keyed = df.withColumn("_key", F.xxhash64(*_row_key(df)))
+    # Stored, as Spark would otherwise draw for all trees on every row of the table.
     pool = keyed.where(_unit_hash(seed, F.col("_key")) < F.lit(pool_rate)).select(*features, "_key")
+    pool = scratch_table(pool, "forest-pool")
     pool_n = max(1.0, pool_rate * n)
     tree_rate = min(1.0, 2.0 * sample_size / pool_n)
     ids = F.filter(

@@ -17,7 +17,7 @@ from roomsense.operators import cleaning, series
 from roomsense.operators.neighbors import SEGMENT_COL
 from roomsense.operators.resample import hourly_room_means
 from roomsense.schema import HOURLY_MEASURES, READING_COLUMNS, VALID_COLUMNS
-from roomsense.sources.store import write_table
+from roomsense.sources.store import scratch_table, write_table
 from roomsense.sources.tables import read_readings
 
 COMPLETE_COLUMNS = READING_COLUMNS + ["room_number", "building_name"]
@@ -76,7 +76,8 @@ def preprocess(
 
     rows = cleaning.complete_readings(raw, compat)
     if forest:
-        rows = isolation_filter(rows, contamination).drop("anomaly_score")
+        # Stored, as cleaning reads its input twice and would have every row scored twice.
+        rows = scratch_table(isolation_filter(rows, contamination).drop("anomaly_score"), "kept-readings")
     valid_rows = cleaning.valid_readings(cleaning.dedupe_readings(cleaning.partition_by_room_day(rows)))
     if not roll:
         out = series.add_calendar_and_color(series.reading_deltas(valid_rows, compat=compat))

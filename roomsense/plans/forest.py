@@ -51,8 +51,10 @@ def preprocess_with_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(_cleaned(kept), "clean_hourly_forest")
 
 
-def _cleaned(complete_rows: DataFrame) -> DataFrame:
-    deduped = cleaning.dedupe_readings(cleaning.partition_by_room_day(complete_rows))
+def _cleaned(kept: DataFrame) -> DataFrame:
+    """The clean hourly table of the rows that the forest keeps.  They are stored first, as
+    cleaning reads its input twice and would have every row scored twice."""
+    deduped = cleaning.dedupe_readings(cleaning.partition_by_room_day(scratch_table(kept, "kept-readings")))
     return clean_hourly(cleaning.valid_readings(deduped))
 
 

@@ -49,3 +49,10 @@ def test_filter_keeps_share_and_drops_frozen(spark, sf_small):
     assert abs(kept.count() / n - 0.925) <= 0.005
     frozen = C.complete(spark, sf_small).where("CO2 >= 20000").count()
     assert kept.where(F.col("CO2") >= 20000).count() <= 0.1 * frozen
+
+
+def test_cleaning_does_not_score_rows_again(spark, sf_tiny):
+    raw = spark.read.parquet(f"{sf_tiny}/air_readings.parquet")
+    clean = C.preprocess(raw, forest=True)
+    assert "isolation_score" not in clean._jdf.queryExecution().optimizedPlan().toString()
+    assert clean.count() == FO.preprocess_with_forest_job(spark, sf_tiny).count() > 0
