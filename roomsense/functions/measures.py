@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point with fraction digits.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+SPACED_DECIMAL = r"^\s*+[+-]?[0-9]++(\.[0-9]++)?\s*+$"
 
 # Upper limits (exclusive) of the green, yellow and red CO2 bands in ppm.
 CO2_LIMITS = (850.0, 1200.0, 1600.0)
@@ -23,8 +24,8 @@ def _stripped(c: str | Column) -> Column:
 def parse_decimal(c: str | Column) -> Column:
     """Text to double when, without surrounding white space, it is a plain decimal
     number; null otherwise (``n/a``, ``-7,5``, ``12.0dB`` ...)."""
-    s = _stripped(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    # The cast ignores white space around a number.
+    return F.when(_col(c).rlike(SPACED_DECIMAL), _col(c).try_cast("double"))
 
 
 def snr_is_bad(c: str | Column) -> Column:

@@ -67,9 +67,13 @@ def _prediction_rows(scored: DataFrame) -> DataFrame:
 def train_forecast_variants(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Fits the four variants on the training rows, saves them under
     ``model_dir`` and writes the held-out predictions table."""
-    rows = split_variant_inputs(spark, data_dir)
+    return train_variants(split_variant_inputs(spark, data_dir), model_dir)
+
+
+def train_variants(rows: DataFrame, model_dir: str) -> DataFrame:
+    """Like :func:`train_forecast_variants`, from the rows of :func:`split_variant_inputs`."""
     models = fit_linear(rows.where(F.col("split") == "train"), "tmp", VARIANTS)
-    save_models(spark, models, model_dir)
+    save_models(rows.sparkSession, models, model_dir)
     return write_table(_prediction_rows(score(models, rows.where(F.col("split") == "test"))), "predictions")
 
 
@@ -79,16 +83,21 @@ def forecast_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_variants(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Loads saved variant models (no refit) and scores the held-out rows."""
-    rows = split_variant_inputs(spark, data_dir).where(F.col("split") == "test")
-    return _prediction_rows(score(load_models(spark, model_dir), rows))
+    return score_saved(split_variant_inputs(spark, data_dir), model_dir)
+
+
+def score_saved(rows: DataFrame, model_dir: str) -> DataFrame:
+    """Like :func:`score_saved_variants`, from the rows of :func:`split_variant_inputs`."""
+    return _prediction_rows(score(load_models(rows.sparkSession, model_dir), rows.where(F.col("split") == "test")))
 
 
 def forecast_from_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains and saves the variants, then scores with the models read back from
-    storage, as a later job would."""
+    storage, as a later job would.  Both read the same stored input rows."""
     model_dir = fresh_path(spark, "forecast_models")
-    train_forecast_variants(spark, data_dir, model_dir)
-    return score_saved_variants(spark, data_dir, model_dir)
+    rows = split_variant_inputs(spark, data_dir)
+    train_variants(rows, model_dir)
+    return score_saved(rows, model_dir)
 
 
 def forecast_loss_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

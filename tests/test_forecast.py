@@ -145,3 +145,12 @@ def test_next_hour_forecast_without_a_history(spark, sf_small):
     short = clean.join(newest, "room_number").where("date_time >= from").drop("from")  # two rows a room
     rows = FC.forecast_next_hour(short, FE.build_features(short)).collect()
     assert rows and all(r.predicted == r.last_tmp and r.test_rows == 0 and r.test_mae is None for r in rows)
+
+
+def test_saved_models_score_the_rows_they_were_tested_on(spark, sf_tiny, monkeypatch):
+    made = []
+    inputs = FC.split_variant_inputs
+    monkeypatch.setattr(FC, "split_variant_inputs", lambda *a: made.append(inputs(*a)) or made[-1])
+    scored = FC.forecast_from_saved_model_job(spark, sf_tiny)
+    assert len(made) == 1  # cleaning and features are computed once
+    assert scored.count() == made[0].where("split = 'test'").count() > 0
