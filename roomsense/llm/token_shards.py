@@ -38,7 +38,8 @@ END_ID = 2
 #: Pieces of text whose ids a worker remembers before it forgets the newer half; about 200 MB.
 REMEMBERED = 1_000_000
 #: Of these, the pieces it keeps when its task has ended: those met first, mostly common words.
-KEPT = 50_000
+#: About 120 MB, so that its next task need not encode them again.
+KEPT = 600_000
 NO_ID = -(1 << 63)
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -73,16 +74,23 @@ class Encoder:
         cut = [self._pieces(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = dict(islice(self.known.items(), REMEMBERED // 2))  # common words were met first
-        new = {piece for pieces in cut for piece in pieces}.difference(self.known)
-        marked = {piece: found.groups() for piece in new if (found := _MARKED.fullmatch(piece))}
+        # Known pieces are looked up only once: with a large memory, that takes time.
+        ids = [list(map(self.known.get, pieces)) for pieces in cut]
+        missing = [[k for k, i in enumerate(found) if i is None] for found in ids]
+        new = {pieces[k] for pieces, places in zip(cut, missing, strict=True) for k in places}
+        ending = (piece for piece in new if not piece[-1:].isalnum())
+        marked = {piece: found.groups() for piece in ending if (found := _MARKED.fullmatch(piece))}
         new = list(new.difference(marked).union(*marked.values()).difference(self.known))
-        for start in range(0, len(new), 1000):
-            self._learn(new[start : start + 1000])
+        for start in range(0, len(new), 300):
+            self._learn(new[start : start + 300])
         self.known.update((piece, self.known[word] + self.known[marks]) for piece, (word, marks) in marked.items())
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        for pieces, found, places in zip(cut, ids, missing, strict=True):
+            for k in places:
+                found[k] = self.known[pieces[k]]
+        return [b"".join(found) for found in ids]
 
     def forget(self) -> None:
-        """Frees most of the memory of pieces, for whatever the worker does next."""
+        """Frees the memory of rarer pieces, for whatever the worker does next."""
         self.known = dict(islice(self.known.items(), KEPT))
 
     def _learn(self, pieces: list[str]) -> None:

@@ -86,6 +86,17 @@ def test_pieces_encode_like_whole_texts():
         assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == whole
 
 
+def test_words_stay_known_for_the_next_task(monkeypatch):
+    encoder = token_shards.Encoder(token_shards.load_vocabulary())
+    text = " ".join(f"w{i:x}" for i in range(100_000))  # made-up words
+    first = encoder.encode([text])
+    encoder.forget()
+    learned = []
+    monkeypatch.setattr(encoder, "_learn", learned.extend)
+    assert encoder.encode([text]) == first
+    assert not learned
+
+
 def test_contamination_matches_brute_force(spark, docs, none):
     texts = [_prose(i) for i in range(12)]
     items = [(1, " ".join(texts[2].split()[5:25])), (2, " ".join(texts[3].upper().split()[:12])), (3, None), (4, texts[4].split()[7]), (None, texts[5])]
