@@ -10,6 +10,8 @@ and shuffles the few columns it needs a second time; nothing is stored in betwee
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,34 +156,49 @@ def valid_readings(deduped: DataFrame) -> DataFrame:
     summaries of the room's earlier days.
     """
     df = deduped if SEGMENT_COL in deduped.columns else partition_by_room_day(deduped)
-    marked = mark_within_days(df)
+    marked = mark_within_days(df.where(in_range()).where(voc_ratio_ok()))
     return judge_readings(marked, carry_over(summarise_days(marked)))
 
 
-def mark_within_days(rows: DataFrame) -> DataFrame:
-    """Plausible rows with what the rest of their room and day says about them: the row
-    before (``_prev``), whether spike and zero rules keep it (``_kept``; open for the day's
-    first row) and the frozen measures last shown by a kept row (``_last``)."""
-    day = Window.partitionBy("room_number", SEGMENT_COL).orderBy("date_time")
-    shown = F.when(F.col("_prev").isNotNull() & F.col("_kept"), F.struct(*FROZEN_MEASURES))
+def mark_within_days(rows: DataFrame, day_keys: Sequence[str] = ("room_number", SEGMENT_COL)) -> DataFrame:
+    """Rows with what the rest of their room and day, told apart by ``day_keys``, says
+    about them.  Implausible rows are passed over:
+
+    * ``_kept``: whether spike and zero rules keep the row; null if it is implausible, and
+      still open for the day's first plausible one;
+    * ``_later``: whether a plausible row comes before it;
+    * ``_frozen``: whether it repeats the last row kept; null if only earlier days or the
+      day's first row can tell.
+    """
+    before = Window.partitionBy(*day_keys).orderBy("date_time").rowsBetween(Window.unboundedPreceding, -1)
+    plausible = in_range() & voc_ratio_ok()
+    row = F.when(plausible, F.struct("date_time", "CO2", "VOC"))
+    shown = F.when(F.col("_later") & F.col("_kept"), F.struct(*FROZEN_MEASURES))
+    told = F.col("_last").isNotNull() | (F.col("CO2") <= FROZEN_CO2)
     return (
-        rows.where(in_range())
-        .where(voc_ratio_ok())
-        .withColumn("_prev", F.lag(F.struct("date_time", "CO2", "VOC")).over(day))
-        .withColumn("_kept", nonzero() & ~spike("_prev."))
-        .withColumn("_shown", shown)
-        .withColumn("_last", F.last("_shown", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1)))
+        rows.withColumn("_prev", F.last(row, ignorenulls=True).over(before))
+        .withColumn("_kept", F.when(plausible, nonzero() & ~spike("_prev.")))
+        .withColumn("_later", F.col("_prev").isNotNull())
+        .withColumn("_last", F.last(shown, ignorenulls=True).over(before))
+        .withColumn("_frozen", F.when(told, frozen("_last.")))
+        .drop("_prev", "_last")
     )
 
 
 def summarise_days(marked: DataFrame) -> DataFrame:
-    """One row per room and day of marked rows: its first row (``start``), its last
+    """One row per room and day of marked rows: its first plausible row (``start``), its last
     (``end``), and the measures of the last one kept after the first (``shown``)."""
-    row = F.struct("date_time", "CO2", "VOC", "BLE", "tmp", "_kept")
-    return marked.groupBy("room_number", SEGMENT_COL).agg(
-        F.min_by(row, "date_time").alias("start"),
-        F.max_by(row, "date_time").alias("end"),
-        F.max_by("_shown", F.when(F.col("_shown").isNotNull(), F.col("date_time"))).alias("shown"),
+
+    # One value at a time, as Spark has to sort rows to aggregate structs.
+    def values(pick, columns: list[str], at: str | Column) -> Column:
+        return F.struct(*[pick(c, at).alias(c) for c in columns])
+
+    row = ["date_time", "CO2", "VOC", "BLE", "tmp", "_kept"]
+    shown_at = F.when(F.col("_later") & F.col("_kept"), F.col("date_time"))
+    return marked.where(F.col("_kept").isNotNull()).groupBy("room_number", SEGMENT_COL).agg(
+        values(F.min_by, row, "date_time").alias("start"),
+        values(F.max_by, row, "date_time").alias("end"),
+        F.when(F.max(shown_at).isNotNull(), values(F.max_by, FROZEN_MEASURES, shown_at)).alias("shown"),
     )
 
 
@@ -202,14 +219,15 @@ def carry_over(days: DataFrame) -> DataFrame:
     )
 
 
-def judge_readings(marked: DataFrame, carried: DataFrame) -> DataFrame:
-    """The valid ones among marked rows, given what :func:`carry_over` says of their days."""
+def judge_readings(marked: DataFrame, carried: DataFrame, how: str = "left") -> DataFrame:
+    """The valid ones among marked rows, given what :func:`carry_over` says of their days.
+    With ``how="inner"``, only those of the days in ``carried``."""
     carried = carried.select("room_number", SEGMENT_COL, "_first_shown", "_carried")
-    joined = marked.join(carried, ["room_number", SEGMENT_COL], "left")  # each row has one
-    later = F.col("_prev").isNotNull()
-    last = F.coalesce("_last", F.when(later, F.col("_first_shown")), "_carried")
-    kept = F.when(later, F.col("_kept")).otherwise(F.col("_first_shown").isNotNull())
-    return joined.withColumn("_last", last).where(kept & ~frozen("_last.")).select(*VALID_COLUMNS)
+    joined = marked.where(F.col("_kept").isNotNull()).join(carried, ["room_number", SEGMENT_COL], how)
+    kept = F.when(F.col("_later"), F.col("_kept")).otherwise(F.col("_first_shown").isNotNull())
+    last = F.coalesce(F.when(F.col("_later"), F.col("_first_shown")), "_carried")
+    judged = joined.withColumn("_last", last).where(kept & ~F.coalesce("_frozen", frozen("_last.")))
+    return judged.select(*VALID_COLUMNS)
 
 
 def reading_fault_flags(deduped: DataFrame) -> DataFrame:

@@ -29,14 +29,21 @@ def hourly_room_means(
     only hours holding readings.  ``building_name`` is the hour's earliest row's.
     ``step_minutes`` gives other steps than hours, counted from midnight.
 
-    A hash aggregate with map-side partial aggregation: a busy room costs no more
-    than its number of hours after the partial step.
+    Readings are summed by hash aggregates with map-side partial aggregation: a busy room
+    costs no more than its number of hours after the partial step.  Building names are part
+    of their key, since Spark has to sort rows to pick a text per group.
     """
+    step = [F.to_date("date_time"), F.hour("date_time")] if step_minutes == 60 else [step_start("date_time", step_minutes)]
+    sums = valid.groupBy("room_number", "building_name", *[c.alias(f"_step{i}") for i, c in enumerate(step)]).agg(
+        F.min("date_time").alias("_time"),
+        *[F.sum(F.col(m).cast("double")).alias(f"_sum_{m}") for m in measures],
+        *[F.count(m).alias(f"_n_{m}") for m in measures],
+    )
     return (
-        valid.groupBy("room_number", step_start("date_time", step_minutes).alias("date_time"))
+        sums.groupBy("room_number", step_start("_time", step_minutes).alias("date_time"))
         .agg(
-            F.min_by("building_name", "date_time").alias("building_name"),
-            *[F.avg(m).alias(m) for m in measures],
+            F.min_by("building_name", "_time").alias("building_name"),
+            *[F.try_divide(F.sum(f"_sum_{m}"), F.sum(f"_n_{m}")).alias(m) for m in measures],
         )
         .select("date_time", "room_number", "building_name", *measures)
     )

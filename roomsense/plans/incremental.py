@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +28,18 @@ from roomsense.sources.merge import complete_tables, merge_upsert, read_merged
 DAY_COL = "day"
 
 
-def upsert_readings(spark: SparkSession, store_path: str, batch: DataFrame) -> DataFrame:
+def upsert_readings(
+    spark: SparkSession, store_path: str, batch: DataFrame,
+    derive: Callable[[DataFrame, list[str]], DataFrame] | None = None, counts: dict | None = None,
+) -> None:
     """Merges raw readings ``batch`` into the store by ``(room_number, date_time)``:
     a new row replaces the stored one only if its ``(src_file, src_line)`` is
-    smaller.  Returns the complete rows of the batch (with their day)."""
+    smaller.  ``derive`` may store more columns, computed from the merged rows of each room
+    and day; ``counts`` are the batch's rows per day, if known."""
     rows = cleaning.complete_readings(batch).withColumn(DAY_COL, F.to_date("date_time"))
-    merge_upsert(
-        spark, store_path, rows, ["room_number", "date_time"], DAY_COL, [F.col("src_file"), F.col("src_line")]
-    )
-    return rows
+    order = [F.col("src_file"), F.col("src_line")]
+    keys = ["room_number", "date_time"]
+    merge_upsert(spark, store_path, rows, keys, DAY_COL, order, ["room_number"], derive, counts)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:

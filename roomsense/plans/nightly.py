@@ -69,7 +69,7 @@ def _apply(spark: SparkSession, state_dir: str, runs: list[str]) -> None:
 
     def update_hours(changed: DataFrame, rehoured: DataFrame) -> None:
         days = changed.select(DAY_COL).distinct()
-        valid = live.of_days(spark, f"{state_dir}/valid/readings", days, [DAY_COL])
+        valid = live.valid_beside(spark, f"{state_dir}/store", f"{state_dir}/valid", changed)
         _replace(spark, f"{state_dir}/overview", hourly_overview(valid), days, [DAY_COL])
         months = [r[0] for r in rehoured.select(live.month_of(DAY_COL)).distinct().collect()]
         clean = read_merged(spark, f"{state_dir}/clean/hours", live.MONTH_COL, months)

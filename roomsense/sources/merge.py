@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BUCKETS = 64
+# A merge gives a task about this many rows of a partition at most.
+ROWS_PER_TASK = 500_000
 
 
 def bucket_of(*cols: str, buckets: int = BUCKETS) -> Column:
@@ -79,15 +81,16 @@ def _touched(updates: DataFrame, partition_col: str) -> list:
     return [r[0] for r in updates.select(partition_col).distinct().collect()]
 
 
-def _write(merged: DataFrame, path: str, partition_col: str, touched: Sequence) -> None:
-    """Publishes ``merged`` in place of all rows in the ``touched`` partitions."""
+def _write(merged: DataFrame, path: str, partition_col: str, touched: Sequence, gathered: bool = False) -> None:
+    """Publishes ``merged`` in place of all rows in the ``touched`` partitions.  If its rows
+    are ``gathered`` by partition already, they are written as they lie."""
     spark = merged.sparkSession
     current = _current(spark, path)
     number = int(current.name.split("-")[0]) + 1 if current else 0
     name = f"{number:09d}-{uuid.uuid4().hex[:8]}"
     # Rebalancing groups rows by partition value, so that a small partition is one file,
     # and splits a large one over several tasks.
-    rows = merged.hint("rebalance", F.col(partition_col))
+    rows = merged if gathered else merged.hint("rebalance", F.col(partition_col))
     rows.write.partitionBy(partition_col).parquet(f"{path}/data/version={name}")
     gone = {_part(partition_col, v) for v in touched}
     versions = {part: v for part, v in (current.versions.items() if current else ()) if part not in gone}
@@ -97,22 +100,47 @@ def _write(merged: DataFrame, path: str, partition_col: str, touched: Sequence)
     listed.coalesce(1).write.parquet(f"{path}/lists/{name}")
 
 
+def row_counts(rows: DataFrame, partition_col: str) -> dict:
+    """How many rows each partition value has."""
+    return {r[0]: r[1] for r in rows.groupBy(partition_col).count().collect()}
+
+
 def merge_upsert(
     spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], partition_col: str,
-    order: Sequence[Column],
+    order: Sequence[Column], series: Sequence[str] | None = None,
+    derive: Callable[[DataFrame, list[str]], DataFrame] | None = None, counts: dict | None = None,
 ) -> None:
     """Keeps, per key, the first row by ``order`` among the stored rows and the
-    updates.  ``updates`` must carry ``partition_col``, a function of the key."""
-    both, touched = updates, []
+    updates.  ``updates`` must carry ``partition_col``, a function of the key.
+
+    Rows are shuffled once, by partition; large partitions are split by ``series``, the part of
+    the key whose rows stay together (by default the whole key).  ``derive`` may add columns to
+    the merged rows from windows over a partition's series; it is given the columns that tell
+    these apart.  ``counts`` saves counting the updates per partition, where it is known."""
+    counts = dict(row_counts(updates, partition_col) if counts is None else counts)
+    touched, both = list(counts), updates
     if merged_exists(spark, path):
-        touched = _touched(updates, partition_col)
         if not touched:
             return
         stored = read_merged(spark, path, partition_col, touched)
-        both = stored.unionByName(updates.select(*stored.columns))
-    w = Window.partitionBy(*keys).orderBy(*order)
-    merged = both.withColumn("_w", F.row_number().over(w)).where("_w = 1").drop("_w")
-    _write(merged, path, partition_col, touched)
+        for value, n in row_counts(stored, partition_col).items():
+            counts[value] += n
+        columns = [c for c in stored.columns if c in updates.columns]
+        both = stored.select(*columns).unionByName(updates.select(*columns))
+    series = list(keys if series is None else series)
+    splits = 1 + max(counts.values(), default=0) // ROWS_PER_TASK
+    place = [partition_col, "_split"]
+    placed = both.withColumn("_split", bucket_of(*series, buckets=splits)).repartition(*place)
+    # One window per series instead of one per key: a key's first row follows another key's.
+    rest = [k for k in keys if k not in series]
+    w = Window.partitionBy(*place, *series).orderBy(*rest, *order)
+    new_key = F.lag(F.lit(1)).over(w).isNull()
+    for k in rest:
+        new_key |= ~F.col(k).eqNullSafe(F.lag(k).over(w))
+    merged = placed.withColumn("_first", new_key).where("_first").drop("_first")
+    if derive:
+        merged = derive(merged, [*place, *series])
+    _write(merged.drop("_split"), path, partition_col, touched, gathered=True)
 
 
 def replace_rows(
