@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from roomsense.operators import cleaning
 from roomsense.plans.cleaning import COMPLETE_COLUMNS
 from roomsense.plans.ingest import ingest
 from roomsense.schema import READING_COLUMNS
+from roomsense.sources.archives import unpack_archives
 from roomsense.sources.merge import complete_tables, merge_upsert, read_merged
 
 DAY_COL = "day"
@@ -60,10 +62,15 @@ def ingest_new_files(spark: SparkSession, landed: DataFrame, state_dir: str) ->
     if n == 0:
         return 0
     run = uuid.uuid4().hex
-    readings, failed = ingest(taken)
-    readings.write.parquet(f"{state_dir}/readings/{run}")
-    errors = failed.groupBy(F.col("archive_path").alias("path")).agg(F.first("error").alias("error"))
-    taken.select("path").join(errors, "path", "left").write.parquet(f"{state_dir}/paths/{run}")
+    # Both writes need the archives' members; they are unpacked for the first one only.
+    members = unpack_archives(taken, keep_landed_at=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        readings, failed = ingest(taken, members)
+        readings.write.parquet(f"{state_dir}/readings/{run}")
+        errors = failed.groupBy(F.col("archive_path").alias("path")).agg(F.first("error").alias("error"))
+        taken.select("path").join(errors, "path", "left").write.parquet(f"{state_dir}/paths/{run}")
+    finally:
+        members.unpersist()
     return n
 
 

@@ -75,16 +75,15 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     ``src_line`` is the 1-based line number, blank lines counted.
     """
     staged = with_lines(logs).where(F.col("_header").isNotNull())
+    # Where each column stands is looked up once per log, not once per line.
+    places = [(F.array_position("_header", F.lit(n)) - 1).cast("int").alias(f"_at_{n}") for n, _ in LOG_FIELDS]
     exploded = staged.select(
-        "src_file", "landed_at", "_header", F.posexplode("_lines").alias("_pos", "_line")
-    ).where((F.col("_pos") >= 2) & ~_blank(F.col("_line")))
-    fields = exploded.withColumn("_fields", F.split("_line", ";", -1)).where(
-        F.size("_fields") <= F.size("_header")
-    )
+        "src_file", "landed_at", F.size("_header").alias("_width"), *places, "_lines"
+    ).select("*", F.posexplode("_lines").alias("_pos", "_line")).where((F.col("_pos") >= 2) & ~_blank(F.col("_line")))
+    fields = exploded.withColumn("_fields", F.split("_line", ";", -1)).where(F.size("_fields") <= F.col("_width"))
     cols = {}
     for name, dtype in LOG_FIELDS:
-        idx = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        raw = F.when((idx > 0) & (idx <= F.size("_fields")), F.element_at(F.col("_fields"), F.greatest(idx, F.lit(1))))
+        raw = F.get("_fields", F.col(f"_at_{name}"))  # null outside the line
         raw = F.when(raw != "", raw)
         cols[name] = _typed(raw, name, dtype)
     return fields.select(

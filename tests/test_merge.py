@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomsense.plans import incremental
-from roomsense.sources import merge
+from roomsense.sources import archives, merge
 
 
 def _rows(spark, *rows):
@@ -63,3 +63,20 @@ def test_stopped_ingest_runs_leave_nothing(spark, data_root, tmp_path):
     incremental.ingest_new_files(spark, landed, whole)
     found, expected = (sorted(map(str, incremental.read_ingested(spark, p).collect())) for p in (state, whole))
     assert found == expected and found
+
+
+def test_an_ingest_run_unpacks_each_archive_once(spark, data_root, tmp_path, monkeypatch):
+    landed = spark.read.parquet(f"{data_root}/sf0.001/landed_files.parquet")
+    real, seen = archives._unpack, str(tmp_path / "unpacked")
+
+    def unpack(batches):
+        for pdf in batches:
+            with open(seen, "a") as f:
+                f.writelines(f"{path}\n" for path in pdf["path"])
+            yield from real([pdf])
+
+    monkeypatch.setattr(archives, "_unpack", unpack)
+    incremental.ingest_new_files(spark, landed, str(tmp_path / "state"))
+    with open(seen) as f:
+        unpacked = sorted(f.read().split("\n")[:-1])
+    assert unpacked == sorted(r.path for r in landed.where(archives.is_archive("path")).collect()) != []
