@@ -33,12 +33,13 @@ DAY_COL = "day"
 def upsert_readings(
     spark: SparkSession, store_path: str, batch: DataFrame,
     derive: Callable[[DataFrame, list[str]], DataFrame] | None = None, counts: dict | None = None,
+    columns: Sequence[str] = COMPLETE_COLUMNS,
 ) -> None:
     """Merges raw readings ``batch`` into the store by ``(room_number, date_time)``:
     a new row replaces the stored one only if its ``(src_file, src_line)`` is
     smaller.  ``derive`` may store more columns, computed from the merged rows of each room
-    and day; ``counts`` are the batch's rows per day, if known."""
-    rows = cleaning.complete_readings(batch).withColumn(DAY_COL, F.to_date("date_time"))
+    and day; ``counts`` are the batch's rows per day, if known.  Only ``columns`` are stored."""
+    rows = cleaning.complete_readings(batch).select(*columns, F.to_date("date_time").alias(DAY_COL))
     order = [F.col("src_file"), F.col("src_line")]
     keys = ["room_number", "date_time"]
     merge_upsert(spark, store_path, rows, keys, DAY_COL, order, ["room_number"], derive, counts)

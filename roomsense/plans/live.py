@@ -92,7 +92,7 @@ def changed_days(spark: SparkSession, store_path: str, days_path: str, batch: Da
     counts = {r[0]: r[1] for r in touched.groupBy(DAY_COL).agg(F.sum("_touched")).collect()}
     if not counts:
         return touched
-    upsert_readings(spark, store_path, batch, cleaning.mark_within_days, counts)
+    upsert_readings(spark, store_path, batch, cleaning.mark_within_days, counts, VALID_COLUMNS)
     found = cleaning.summarise_days(_days_of_all(spark, store_path, touched)).withColumnRenamed(SEGMENT_COL, DAY_COL)
     # A touched day may have lost its last plausible reading, so each one gets a summary.
     fresh = scratch_table(touched.select(*ROOM_DAY).join(found, ROOM_DAY, "left"), "day_summaries")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from roomsense.operators import cleaning
 from roomsense.plans import live
 from roomsense.plans.cleaning import clean_hourly
-from roomsense.schema import READINGS_SCHEMA
+from roomsense.schema import READINGS_SCHEMA, VALID_COLUMNS
 from roomsense.sources import merge
 from tests.oracle import assert_same_tables
 
@@ -52,3 +52,9 @@ def test_a_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
     rows, how = written[0]
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert how == {"gathered": True}
+
+
+def test_the_live_store_keeps_only_the_columns_of_valid_readings(spark, tmp_path):
+    store, state = str(tmp_path / "store"), str(tmp_path / "state")
+    live.refresh_valid_state(spark, store, state, _readings(spark, BATCHES[0]))
+    assert set(merge.read_merged(spark, store).columns) == {*VALID_COLUMNS, "day", "_kept", "_later", "_frozen"}
